@@ -28,3 +28,16 @@ def clean_code(col: Column | str, upper: bool = True, empty_as_null: bool = Fals
 def clean_label(col: Column | str) -> Column:
     """Trim and lower-case a free-text label; an empty label is null."""
     return F.nullif(F.lower(strip_space(col)), F.lit(""))
+
+
+def descending_text(col: Column | str) -> Column:
+    """An order-reversing key for text: the smaller the text, the larger the
+    key, with null (which sorts before all text) getting the largest key.
+
+    The key is the UTF-8 bytes in hexadecimal with every digit complemented
+    (0 <-> F), followed by 'Z', which sorts above every hexadecimal digit so
+    that a prefix ranks above its extensions.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    flipped = F.translate(F.hex(F.encode(c, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.coalesce(F.concat(flipped, F.lit("Z")), F.lit("ZZ"))
