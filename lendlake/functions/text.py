@@ -30,9 +30,10 @@ def clean_label(col: Column | str) -> Column:
     return F.nullif(F.lower(strip_space(col)), F.lit(""))
 
 
-def descending_text(col: Column | str) -> Column:
+def descending_text(col: Column | str, null_wins: bool = True) -> Column:
     """An order-reversing key for text: the smaller the text, the larger the
-    key, with null (which sorts before all text) getting the largest key.
+    key. Null gets the largest key when ``null_wins`` (null sorting before
+    all text) and the smallest otherwise (null sorting after all text).
 
     The key is the UTF-8 bytes in hexadecimal with every digit complemented
     (0 <-> F), followed by 'Z', which sorts above every hexadecimal digit so
@@ -40,4 +41,4 @@ def descending_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     flipped = F.translate(F.hex(F.encode(c, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210")
-    return F.coalesce(F.concat(flipped, F.lit("Z")), F.lit("ZZ"))
+    return F.coalesce(F.concat(flipped, F.lit("Z")), F.lit("ZZ" if null_wins else ""))

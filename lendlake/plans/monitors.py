@@ -311,29 +311,33 @@ WHERE {clean_sql('cc.status')} = 'PENDING' AND cc.applied_at <= (SELECT t FROM T
 
 
 def error_rate_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of process events that are errors per node and day, with the most
-    frequent error code. Repeated deliveries of an event count once."""
+    """Share of process events that are errors per node and day, with the
+    most frequent error code. Events are counted as distinct event_ids, so a
+    redelivered event counts once."""
     events = Extracts(spark, data_dir).flow_events.select(
         "event_id", F.to_date("event_at").alias("biz_date"), "node", clean_code("stage").alias("stage"), "error_code"
-    ).dropDuplicates(["event_id"])
+    )
     is_error = F.col("stage") == "ERROR"
     base = events.groupBy("biz_date", "node").agg(
-        F.count("*").alias("events"), F.count_if(is_error).alias("errors")
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct(F.when(is_error, F.col("event_id"))).alias("errors"),
     )
-    top = most_frequent(events.where(is_error), ["biz_date", "node"], "error_code", "top_error_code")
+    coded = events.where(is_error & F.col("error_code").isNotNull()).select(
+        "biz_date", "node", "error_code", "event_id"
+    ).distinct()
+    top = most_frequent(coded, ["biz_date", "node"], "error_code", "top_error_code")
     return base.join(top, ["biz_date", "node"], "left").withColumn(
         "error_rate", ratio(F.col("errors"), F.col("events"))
     ).select("biz_date", "node", "events", "errors", "error_rate", "top_error_code")
 
 
 ERROR_RATE_BY_NODE_SQL = f"""
-WITH e AS (SELECT DISTINCT ON (event_id) event_id, CAST(event_at AS DATE) AS biz_date, node,
-                  {clean_sql('stage')} AS stage, error_code FROM flow_events),
-b AS (SELECT biz_date, node, count(*)::BIGINT AS events, count(*) FILTER (WHERE stage = 'ERROR')::BIGINT AS errors
-      FROM e GROUP BY ALL),
-c AS (SELECT biz_date, node, error_code, count(*) AS n FROM e WHERE stage = 'ERROR' AND error_code IS NOT NULL
-      GROUP BY ALL),
+WITH e AS (SELECT event_id, CAST(event_at AS DATE) AS biz_date, node, {clean_sql('stage')} AS stage, error_code
+           FROM flow_events),
+b AS (SELECT biz_date, node, count(DISTINCT event_id)::BIGINT AS events,
+             count(DISTINCT event_id) FILTER (WHERE stage = 'ERROR')::BIGINT AS errors FROM e GROUP BY ALL),
+c AS (SELECT biz_date, node, error_code, count(DISTINCT event_id) AS n FROM e
+      WHERE stage = 'ERROR' AND error_code IS NOT NULL GROUP BY ALL),
 t AS (SELECT biz_date, node, arg_min(error_code, (-n, error_code)) AS top_error_code FROM c GROUP BY ALL)
 SELECT b.*, errors::DOUBLE / events AS error_rate, t.top_error_code
 FROM b LEFT JOIN t ON b.biz_date = t.biz_date AND b.node = t.node"""
-

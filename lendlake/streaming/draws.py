@@ -35,24 +35,54 @@ STATE_COLUMNS = [
     "draw_id", "app_id", "borrower_id", "amount", "term_months", "status", "requested_at", "biz_date",
     "ingested_at",
 ]
+ORDER_ONLY_COLUMNS = ["merchant_id", "fail_reason"]
 STATE_SCHEMA = T.StructType([DRAW_REQUESTS[c] for c in STATE_COLUMNS])
 CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType(), False), *STATE_SCHEMA.fields])
+STORED_SCHEMA = T.StructType([DRAW_REQUESTS[c] for c in STATE_COLUMNS + ORDER_ONLY_COLUMNS])
 
 
-def _order(row: dict) -> tuple:
-    """Order of candidate current rows: later requested_at, then later
-    ingested_at, then the smaller status (a null status sorting first)."""
-    return (row["requested_at"], row["ingested_at"])
+class _Smaller:
+    """Wraps a value so that a smaller value compares as larger; None is the
+    largest when ``none_wins`` and the smallest otherwise."""
 
+    __slots__ = ("value", "none_wins")
 
-def _beats(new: dict, cur: dict) -> bool:
-    if _order(new) != _order(cur):
-        return _order(new) > _order(cur)
+    def __init__(self, value, none_wins: bool):
+        self.value, self.none_wins = value, none_wins
+
+    def _key(self):
+        if self.value is None:
+            return (1,) if self.none_wins else (-1,)
+        return (0, self.value)
 
-    def status_key(s):
-        return (0, "") if s is None else (1, s)
+    def __lt__(self, other):
+        a, b = self._key(), other._key()
+        if a[0] != 0 or b[0] != 0:
+            return a[0] < b[0]
+        return a[1] > b[1]
 
-    return status_key(new["status"]) < status_key(cur["status"])
+    def __eq__(self, other):
+        return self._key() == other._key()
+
+
+def _order(row: dict) -> tuple:
+    """Sort key of a candidate current row, larger first, matching the batch
+    order of draws: later requested_at, later ingested_at, smaller status
+    (null first), then larger amount and smaller merchant, failure reason,
+    app, borrower, term and day (nulls last)."""
+    amount = row["amount"]
+    return (
+        row["requested_at"],
+        row["ingested_at"],
+        _Smaller(row["status"], True),
+        (amount is not None, amount if amount is not None else 0),
+        *[_Smaller(row.get(c), False) for c in ("merchant_id", "fail_reason", "app_id", "borrower_id",
+                                                 "term_months", "biz_date")],
+    )
+
+
+def _beats(new: dict, cur: dict) -> bool:
+    return _order(cur) < _order(new)
 
 
 def _plain(value):
@@ -67,39 +97,52 @@ def _plain(value):
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    columns = STATE_COLUMNS + ORDER_ONLY_COLUMNS
     best = None
     for pdf in batches:
-        for rec in pdf.itertuples(index=False):
-            row = {c: _plain(v) for c, v in zip(STATE_COLUMNS, rec)}
+        for rec in pdf[columns].itertuples(index=False):
+            row = {c: _plain(v) for c, v in zip(columns, rec)}
             if best is None or _beats(row, best):
                 best = row
     signs, out = [1], [best]
     if state.exists:
-        cur = dict(zip(STATE_COLUMNS, state.get))
+        cur = dict(zip(columns, state.get))
         if not _beats(best, cur):
             return
         signs, out = [-1, 1], [cur, best]
-    state.update(tuple(best[c] for c in STATE_COLUMNS))
-    frame = pd.DataFrame(out, columns=STATE_COLUMNS)
+    state.update(tuple(best[c] for c in columns))
+    frame = pd.DataFrame([{c: r[c] for c in STATE_COLUMNS} for r in out], columns=STATE_COLUMNS)
     frame.insert(0, "sign", signs)
     yield frame
 
 
 def current_row_changes(rows: DataFrame) -> DataFrame:
     """Stream of (sign, row) changes of each draw's current row."""
-    cleaned = rows.select(*[clean_code(c).alias(c) if c == "status" else F.col(c) for c in STATE_COLUMNS])
+    columns = STATE_COLUMNS + ORDER_ONLY_COLUMNS
+    cleaned = rows.select(*[clean_code(c).alias(c) if c == "status" else F.col(c) for c in columns])
     return cleaned.groupBy("draw_id").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _advance, CHANGE_SCHEMA, STORED_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """Streaming aggregation keeping each draw's current row in the state
-    store, entirely inside the JVM: ``max_by`` over an order key of
-    (requested_at, ingested_at, reversed status). In update mode every
-    micro-batch emits the current row of each draw it touched."""
+    store, entirely inside the JVM: ``max_by`` over an order key built so
+    that its maximum is the first row of the batch draw order (columns where
+    smaller wins are negated or reversed). In update mode every micro-batch
+    emits the current row of each draw it touched."""
     cleaned = rows.withColumn("status", clean_code("status"))
-    order = F.struct("requested_at", "ingested_at", descending_text("status"))
+    order = F.struct(
+        "requested_at",
+        "ingested_at",
+        descending_text("status"),
+        "amount",
+        *[descending_text(F.col(c).cast("string"), null_wins=False) for c in ORDER_ONLY_COLUMNS],
+        (-F.col("app_id")).alias("_app"),
+        (-F.col("borrower_id")).alias("_borrower"),
+        (-F.col("term_months")).alias("_term"),
+        (-F.unix_date("biz_date")).alias("_day"),
+    )
     latest = F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "draw_id"]), order)
     return cleaned.groupBy("draw_id").agg(latest.alias("_row")).select("draw_id", "_row.*")
 

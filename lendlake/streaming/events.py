@@ -20,16 +20,17 @@ from lendlake.streaming.common import (
 
 
 def hourly_stage_counts(events: DataFrame) -> DataFrame:
-    """Distinct events per one-hour event-time window and stage.
+    """Distinct event_ids per one-hour event-time window and stage.
 
-    A redelivered event_id is dropped by streaming deduplication, whose state
-    remembers every id seen. No watermark is set, so events arriving hours
-    late still update their own window.
+    Streaming deduplication on (event_id, stage, window) drops redeliveries;
+    its state remembers every triple seen. No watermark is set, so events
+    arriving hours late still update their own window.
     """
-    distinct = events.select("event_id", clean_code("stage").alias("stage"), "event_at").dropDuplicates(["event_id"])
-    return distinct.groupBy(F.window("event_at", "1 hour").alias("w"), "stage").agg(
-        F.count("*").alias("events")
-    ).select(F.col("w.start").alias("window_start"), "stage", "events")
+    windowed = events.select(
+        "event_id", clean_code("stage").alias("stage"), F.window("event_at", "1 hour").start.alias("window_start")
+    )
+    distinct = windowed.dropDuplicates(["event_id", "stage", "window_start"])
+    return distinct.groupBy("window_start", "stage").agg(F.count("*").alias("events"))
 
 
 def stream_stage_counts_hourly(

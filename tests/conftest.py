@@ -38,6 +38,11 @@ def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="lendlake-test-")
