@@ -20,10 +20,11 @@ from pyspark.errors import AnalysisException
 
 
 def read_landing(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``source_dir``."""
+    """Stream the Parquet files landing anywhere below ``source_dir``."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
 
