@@ -129,3 +129,32 @@ def zero_money(col: Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double; null on a zero or null denominator."""
     return F.try_divide(num.cast("double"), F.nullif(den, F.lit(0)).cast("double"))
+
+
+def previous_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    chunk: Column,
+    out: str,
+) -> DataFrame:
+    """``lag(value)`` within ``keys`` ordered by ``order_by`` (which must be a
+    unique order), computed without putting a whole key in one task.
+
+    ``chunk`` must be monotone in the order (for example the day of the first
+    order column). The lag is taken inside each (key, chunk); the first row of
+    a chunk takes the last value of the key's previous non-empty chunk, found
+    from a per-(key, chunk) summary whose size is bounded by the number of
+    chunks, not of rows.
+    """
+    order = [F.col(c) for c in order_by]
+    rows = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    rows = rows.withColumns({"_prev": F.lag(value).over(inner), "_pos": F.row_number().over(inner)})
+    last = rows.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    carried = last.select(*keys, "_chunk", F.lag("_last").over(across).alias("_carried"))
+    joined = rows.join(carried, [*keys, "_chunk"], "left")
+    prev = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+    return joined.withColumn(out, prev).drop("_chunk", "_prev", "_pos", "_carried")

@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.session import shared_dir
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -39,6 +41,10 @@ def exact_quantiles(
     g = list(group_cols)
     v = F.col(value_col)
     counted = df.where(v.isNotNull()).groupBy(*g, value_col).agg(F.count("*").alias("_n"))
+    # The counts feed four branches below; a reliable checkpoint in the shared
+    # folder computes the input once and cuts its lineage.
+    shared_dir(df.sparkSession)
+    counted = counted.checkpoint(eager=True)
 
     cut_points = [i / buckets for i in range(1, buckets)]
     cuts = counted.groupBy(*g).agg(

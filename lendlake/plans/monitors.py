@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import clean_code
 from lendlake.operators.funnel import STAGES, last_stage_reached, reach_column, stage_counts, stage_reach_times
-from lendlake.operators.ledger import current_credits, current_draws, latest_per_key, ratio
+from lendlake.operators.ledger import current_credits, current_draws, latest_per_key, previous_in_order, ratio
 from lendlake.operators.stats import exact_quantiles, most_frequent, seconds_between
 from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, clean_sql, with_ctes
 from lendlake.plans.ledger import latest_value
@@ -30,11 +30,14 @@ from lendlake.session import run_folder
 def quote_changes(rate_quotes: DataFrame) -> DataFrame:
     """Quotes with a rate, each with the previous rate of its borrower and
     product, the change and its direction (FIRST, UP, SAME, DOWN) by exact
-    decimal comparison."""
+    decimal comparison. The previous quote is found per quote day and carried
+    across days, so a borrower with a very long quote history is not sorted
+    in one task."""
     quotes = rate_quotes.where(F.col("annual_rate").isNotNull())
-    w = Window.partitionBy("borrower_id", "product").orderBy("quoted_at", "quote_id")
-    prev = F.lag("annual_rate").over(w)
-    out = quotes.withColumn("prev_rate", prev)
+    out = previous_in_order(
+        quotes, ["borrower_id", "product"], ["quoted_at", "quote_id"], "annual_rate", F.to_date("quoted_at"),
+        "prev_rate",
+    )
     change = F.col("annual_rate") - F.col("prev_rate")
     direction = (
         F.when(F.col("prev_rate").isNull(), F.lit("FIRST"))

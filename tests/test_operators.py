@@ -245,3 +245,21 @@ def test_quantile_rank_formula_is_exact_integer_arithmetic():
     for n in range(1, 200):
         for pct in (50, 90, 99):
             assert (pct * n + 99) // 100 == math.ceil(pct * n / 100 - 1e-12)
+
+
+def test_previous_in_order_equals_a_plain_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from lendlake.operators.ledger import previous_in_order
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(2000):
+        key = 1 if rng.random() < 0.5 else rng.randint(2, 40)
+        at = T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 20))
+        rows.append((i, key, at, rng.randint(0, 9)))
+    rows += [(5000, 1, T0, 3), (5001, 1, T0, 4)]
+    df = spark.createDataFrame(rows, "id long, k long, at timestamp_ntz, v int")
+    got = previous_in_order(df, ["k"], ["at", "id"], "v", F.to_date("at"), "prev")
+    plain = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("at", "id")))
+    assert sorted(got.select("id", "prev").collect()) == sorted(plain.select("id", "prev").collect())
