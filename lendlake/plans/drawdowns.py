@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import strip_space
-from lendlake.operators.ledger import current_draws, pending_as_one, ratio, zero_money
+from lendlake.operators.ledger import current_draws, pending_as_one, previous_in_order, ratio, zero_money
 from lendlake.operators.sketches import heavy_hitters
 from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, trim_sql, with_ctes
 from lendlake.plans.ledger import daily_calendar_counts
@@ -213,3 +213,37 @@ def approx_heavy_credit_lines(spark: SparkSession, data_dir: str, min_share: flo
     return heavy_hitters(rows, "app_id", min_share)
 
 
+
+
+def borrower_draw_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borrower and month of the draw: successful current draws, their
+    exact amount, and the mean and longest gap in hours since the borrower's
+    previous successful draw (the first draw of a borrower has no gap).
+
+    The previous draw is found per draw day and carried across days, so the
+    platform settlement line, which holds a large share of all draws, is
+    never sorted in one task.
+    """
+    draws = current_draws(Extracts(spark, data_dir).draw_requests).where(_status_is("SUCCESS"))
+    with_prev = previous_in_order(
+        draws.select("draw_id", "borrower_id", "requested_at", "biz_date", "amount"),
+        ["borrower_id"], ["requested_at", "draw_id"], "requested_at", F.to_date("requested_at"), "_prev_at",
+    )
+    gap = F.timestamp_diff("MICROSECOND", F.col("_prev_at"), F.col("requested_at")) / F.lit(3.6e9)
+    return with_prev.groupBy("borrower_id", F.trunc("biz_date", "month").alias("month")).agg(
+        F.count("*").alias("draws"),
+        zero_money(F.sum("amount")).alias("drawn_amount"),
+        F.avg(gap).alias("mean_gap_hours"),
+        F.max(gap).alias("max_gap_hours"),
+    )
+
+
+BORROWER_DRAW_FREQUENCY_SQL = with_ctes(CURRENT_DRAWS_SQL) + """
+, s AS (SELECT borrower_id, biz_date, amount, requested_at,
+               lag(requested_at) OVER (PARTITION BY borrower_id ORDER BY requested_at, draw_id) AS prev_at
+        FROM cd WHERE status = 'SUCCESS')
+SELECT borrower_id, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(*)::BIGINT AS draws,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS drawn_amount,
+       avg((epoch_us(requested_at) - epoch_us(prev_at)) / 3.6e9) AS mean_gap_hours,
+       max((epoch_us(requested_at) - epoch_us(prev_at)) / 3.6e9) AS max_gap_hours
+FROM s GROUP BY ALL"""

@@ -21,12 +21,14 @@ from lendlake.operators.ledger import (
     with_draw_totals,
     zero_money,
 )
-from lendlake.operators.profiles import assign_tier, attach_profile, list_members, active_on
+from lendlake.functions.text import clean_code
+from lendlake.operators.profiles import active_on, assign_tier, attach_profile
 from lendlake.plans.common_sql import (
     CURRENT_CREDITS_SQL,
     CURRENT_DRAWS_SQL,
     QUALIFYING_SQL,
     TIERS_SQL,
+    clean_sql,
     with_ctes,
 )
 from lendlake.sources.tables import Extracts
@@ -301,3 +303,65 @@ agg AS (
   FROM cc c LEFT JOIN l ON c.app_id = l.app_id LEFT JOIN qd q ON c.app_id = q.app_id GROUP BY ALL)
 SELECT *, approved::DOUBLE / nullif(applications, 0) AS approval_rate,
        drawn::DOUBLE / nullif(approved, 0) AS drawdown_rate FROM agg"""
+
+
+def list_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target list (id trimmed, upper-cased): the borrowers' current
+    credits applied for while they were on the list, against the same
+    borrowers' credits applied for before they were first added, with the
+    approval rate of each. A borrower listed twice counts each credit once
+    per list."""
+    x = Extracts(spark, data_dir)
+    credits = current_credits(x.credit_apps).select(
+        "app_id", "borrower_id", "status", F.to_date("applied_at").alias("_day")
+    )
+    memberships = x.target_lists.select(
+        "borrower_id", clean_code("list_id").alias("list_id"), "added_on", "removed_on"
+    ).distinct()
+    first_added = memberships.groupBy("borrower_id", "list_id").agg(F.min("added_on").alias("_first"))
+    pairs = credits.join(memberships, "borrower_id")
+    during = (
+        pairs.where((F.col("added_on") <= F.col("_day")) & (F.col("removed_on").isNull() | (F.col("removed_on") > F.col("_day"))))
+        .select("list_id", "app_id", "status")
+        .distinct()
+        .withColumn("period", F.lit("listed"))
+    )
+    before = (
+        credits.join(first_added, "borrower_id")
+        .where(F.col("_day") < F.col("_first"))
+        .select("list_id", "app_id", "status")
+        .withColumn("period", F.lit("before"))
+    )
+    both = during.unionByName(before)
+    out = both.groupBy("list_id").agg(
+        F.count_if(F.col("period") == "listed").alias("listed_applications"),
+        F.count_if((F.col("period") == "listed") & is_approved()).alias("listed_approved"),
+        F.count_if(F.col("period") == "before").alias("before_applications"),
+        F.count_if((F.col("period") == "before") & is_approved()).alias("before_approved"),
+    )
+    return out.withColumns(
+        {
+            "listed_approval_rate": ratio(F.col("listed_approved"), F.col("listed_applications")),
+            "before_approval_rate": ratio(F.col("before_approved"), F.col("before_applications")),
+        }
+    )
+
+
+LIST_CAMPAIGN_LIFT_SQL = with_ctes(CURRENT_CREDITS_SQL) + f"""
+, m AS (SELECT DISTINCT borrower_id, {clean_sql('list_id')} AS list_id, added_on, removed_on FROM target_lists),
+f AS (SELECT borrower_id, list_id, min(added_on) AS first_added FROM m GROUP BY ALL),
+d AS (SELECT DISTINCT m.list_id, c.app_id, c.status FROM cc c JOIN m ON c.borrower_id = m.borrower_id
+      WHERE m.added_on <= CAST(c.applied_at AS DATE)
+        AND (m.removed_on IS NULL OR m.removed_on > CAST(c.applied_at AS DATE))),
+b AS (SELECT f.list_id, c.app_id, c.status FROM cc c JOIN f ON c.borrower_id = f.borrower_id
+      WHERE CAST(c.applied_at AS DATE) < f.first_added),
+a AS (SELECT list_id, 'listed' AS period, status FROM d UNION ALL SELECT list_id, 'before', status FROM b)
+SELECT list_id, count(*) FILTER (WHERE period = 'listed')::BIGINT AS listed_applications,
+       count(*) FILTER (WHERE period = 'listed' AND status = 'APPROVED')::BIGINT AS listed_approved,
+       count(*) FILTER (WHERE period = 'before')::BIGINT AS before_applications,
+       count(*) FILTER (WHERE period = 'before' AND status = 'APPROVED')::BIGINT AS before_approved,
+       (count(*) FILTER (WHERE period = 'listed' AND status = 'APPROVED'))::DOUBLE
+         / nullif(count(*) FILTER (WHERE period = 'listed'), 0) AS listed_approval_rate,
+       (count(*) FILTER (WHERE period = 'before' AND status = 'APPROVED'))::DOUBLE
+         / nullif(count(*) FILTER (WHERE period = 'before'), 0) AS before_approval_rate
+FROM a GROUP BY list_id"""
