@@ -59,3 +59,15 @@ def iso_week_label(col: Column | str) -> Column:
     year = F.extract(F.lit("YEAROFWEEK"), c)
     week = F.weekofyear(c)
     return F.concat(year.cast("string"), F.lit("-W"), F.lpad(week.cast("string"), 2, "0"))
+
+
+def format_percent(df, rate_cols, digits: int = 2):
+    """Add ``<rate>_pct`` text beside each declared rate column: the rate
+    times 100, rounded half up on its decimal value to ``digits`` places,
+    with a trailing '%'. A null rate gives null text."""
+    out = df
+    for c in rate_cols:
+        scaled = F.round((F.col(c) * F.lit(100)).cast("decimal(38,10)"), digits)
+        text = F.concat(scaled.cast(f"decimal(38,{digits})").cast("string"), F.lit("%"))
+        out = out.withColumn(f"{c}_pct", F.when(F.col(c).isNotNull(), text))
+    return out

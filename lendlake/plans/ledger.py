@@ -19,6 +19,7 @@ from lendlake.operators.ledger import (
     ratio,
     with_draw_totals,
 )
+from lendlake.operators.relational import orphan_rows, outer_join
 from lendlake.operators.stats import exact_quantiles, seconds_between
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, clean_sql, with_ctes
 from lendlake.sources.tables import Extracts, read_table
@@ -173,12 +174,8 @@ def credit_success_draw_outer_join(spark: SparkSession, data_dir: str) -> DataFr
     credits = current_credits(x.credit_apps, clean=False).select(
         "app_id", "product", F.col("status").alias("credit_status")
     )
-    draws = current_draws(x.draw_requests).select(
-        F.col("app_id").alias("_draw_app"), "draw_id", F.col("amount").alias("draw_amount"), "status"
-    )
-    joined = credits.join(
-        draws, (credits.app_id == draws._draw_app) & (draws.status == F.lit("SUCCESS")), "left"
-    )
+    draws = current_draws(x.draw_requests).select("app_id", "draw_id", F.col("amount").alias("draw_amount"), "status")
+    joined = outer_join(credits, draws, ["app_id"], "left", draws["status"] == F.lit("SUCCESS"))
     return joined.select("app_id", "product", "credit_status", "draw_id", "draw_amount")
 
 
@@ -217,9 +214,8 @@ WHERE c.decided_at IS NULL OR d.requested_at < c.decided_at"""
 def orphan_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current draws whose app_id occurs in no credit ledger row."""
     x = Extracts(spark, data_dir)
-    known = x.credit_apps.select("app_id").distinct()
     draws = current_draws(x.draw_requests)
-    return draws.join(known, "app_id", "left_anti").select("draw_id", "app_id", "status", "amount", "biz_date")
+    return orphan_rows(draws, x.credit_apps, ["app_id"]).select("draw_id", "app_id", "status", "amount", "biz_date")
 
 
 ORPHAN_DRAWDOWNS_SQL = with_ctes(CURRENT_DRAWS_SQL) + """

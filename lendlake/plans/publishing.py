@@ -19,13 +19,14 @@ from lendlake.functions.presentation import percent_text
 from lendlake.functions.text import clean_code
 from lendlake.operators.funnel import stage_counts, stage_reach_times
 from lendlake.operators.ledger import current_credits
+from lendlake.operators.relational import orphan_rows
 from lendlake.plans import ingest, monitors, reconciliation
 from lendlake.plans.common_sql import clean_sql
 from lendlake.plans.ledger import latest_value
 from lendlake.plans.profiles import column_width_profile
 from lendlake.plans.reconciliation import _SIDES_SQL
 from lendlake.plans.reports import _risk_report_sql, risk_report
-from lendlake.sources.sinks import complete_snapshots, read_snapshots, snapshot_path, write_snapshot
+from lendlake.sources.sinks import complete_snapshots, read_snapshots, write_report, write_snapshot
 from lendlake.sources.tables import Extracts
 from lendlake.session import run_folder
 
@@ -54,10 +55,8 @@ def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     verdicts = reconciliation.reconcile_verdicts(spark, data_dir)
     recon = verdicts.agg(F.count_if(F.col("verdict") != "MATCH").alias("violations"))
-    orphans = (
-        x.draw_requests.select("draw_id", "app_id")
-        .join(x.credit_apps.select("app_id").distinct(), "app_id", "left_anti")
-        .agg(F.count_distinct("draw_id").alias("violations"))
+    orphans = orphan_rows(x.draw_requests.select("draw_id", "app_id"), x.credit_apps, ["app_id"]).agg(
+        F.count_distinct("draw_id").alias("violations")
     )
     core = code_map(x.status_codes, "core")
     status = clean_code("status")
@@ -207,16 +206,14 @@ def daily_report_workbook(
     Returns the width table (sheet, column_name, width)."""
     as_of = as_of or latest_value(Extracts(spark, data_dir).credit_apps, "biz_date")
     root = os.path.join(report_root or run_folder(spark, "reports"), "workbook")
-    day = snapshot_path(root, "as_of", as_of.isoformat())
+    sheets = workbook_sheets(spark, data_dir, as_of)
     widths = None
-    for name, sheet in workbook_sheets(spark, data_dir, as_of).items():
-        sheet.write.mode("overwrite").parquet(os.path.join(day, name))
-        stored = spark.read.parquet(os.path.join(day, name))
+    for name, path in zip(sheets, write_report(sheets, root, as_of.isoformat())):
+        stored = spark.read.parquet(path)
         text = stored.select([F.col(c).cast("string").alias(c) for c in stored.columns])
         w = column_width_profile(text, stored.columns).select(F.lit(name).alias("sheet"), "column_name", "width")
         widths = w if widths is None else widths.unionByName(w)
-    widths.write.mode("overwrite").parquet(os.path.join(day, "_widths"))
-    return spark.read.parquet(os.path.join(day, "_widths"))
+    return spark.read.parquet(write_snapshot(widths, os.path.join(root, "column_widths"), "as_of", as_of.isoformat()))
 
 
 def daily_batch_run(

@@ -80,3 +80,10 @@ def read_snapshots(spark: SparkSession, root: str, key: str, schema=None) -> Dat
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*[snapshot_path(root, key, v) for v in values])
+
+
+def write_report(sheets: dict[str, DataFrame], path: str, as_of: str) -> list[str]:
+    """Publish each sheet as its own table under ``<path>/<sheet>/as_of=<day>``;
+    a rerun for the same day replaces that day's sheets only. Returns the
+    written folders."""
+    return [write_snapshot(df, os.path.join(path, name), "as_of", as_of) for name, df in sheets.items()]
