@@ -158,3 +158,56 @@ def previous_in_order(
     joined = rows.join(carried, [*keys, "_chunk"], "left")
     prev = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev"))
     return joined.withColumn(out, prev).drop("_chunk", "_prev", "_pos", "_carried")
+
+
+def running_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    chunk: Column,
+    measures: dict[str, Column],
+) -> DataFrame:
+    """For each row, the sum of each measure over the earlier rows of its key
+    (in ``order_by``, a unique order), without putting a whole key in one
+    task: a running sum inside each (key, chunk) plus the totals of the key's
+    earlier chunks, taken from a per-(key, chunk) summary. ``chunk`` must be
+    monotone in the order."""
+    order = [F.col(c) for c in order_by]
+    rows = df.withColumn("_chunk", chunk).withColumns({f"_m_{n}": m for n, m in measures.items()})
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({f"_in_{n}": F.coalesce(F.sum(f"_m_{n}").over(inner), F.lit(0)) for n in measures})
+    totals = rows.groupBy(*keys, "_chunk").agg(*[F.sum(f"_m_{n}").alias(f"_t_{n}") for n in measures])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        *keys, "_chunk", *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in measures]
+    )
+    out = rows.join(totals, [*keys, "_chunk"]).withColumns(
+        {n: F.col(f"_in_{n}") + F.col(f"_b_{n}") for n in measures}
+    )
+    return out.drop("_chunk", *[f"_{p}_{n}" for p in ("m", "in", "b") for n in measures])
+
+
+def carry_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    chunk: Column,
+    out: str,
+) -> DataFrame:
+    """For each row, the last non-null ``value`` among the earlier rows of its
+    key (in ``order_by``, a unique order), computed per (key, chunk) and
+    carried across chunks from a per-(key, chunk) summary, so no key is
+    sorted in one task. ``chunk`` must be monotone in the order."""
+    order = [F.col(c) for c in order_by]
+    rows = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in", F.last(value, ignorenulls=True).over(inner))
+    last = rows.where(F.col(value).isNotNull()).groupBy(*keys, "_chunk").agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_last")
+    )
+    chunks = rows.select(*keys, "_chunk").distinct().join(last, [*keys, "_chunk"], "left")
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = rows.join(carried, [*keys, "_chunk"])
+    return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carried"))).drop("_chunk", "_in", "_carried")

@@ -20,10 +20,18 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.ledger import current_credits, current_draws, draw_totals, qualifying_draws
+from lendlake.operators.ledger import (
+    carry_forward,
+    current_credits,
+    current_draws,
+    draw_totals,
+    previous_in_order,
+    qualifying_draws,
+    running_before,
+)
 from lendlake.operators.profiles import profile_dimension
 from lendlake.plans.monitors import quote_changes
 from lendlake.sources.tables import Extracts
@@ -41,36 +49,36 @@ def _as_of_quotes(credits: DataFrame, quotes: DataFrame) -> DataFrame:
     per (borrower, product) and the last quote is carried forward."""
     q = quotes.select(
         "borrower_id", "product", F.col("quoted_at").alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("app_id"), F.col("annual_rate").alias("_qrate"),
-        (F.col("direction") == "UP").cast("double").alias("_qup"),
+        F.col("quote_id").alias("_id"), F.lit(None).cast("bigint").alias("app_id"),
+        F.struct(
+            F.col("annual_rate").cast("double").alias("rate"), (F.col("direction") == "UP").cast("double").alias("up")
+        ).alias("_quote"),
     )
     c = credits.select(
-        "borrower_id", "product", F.col("applied_at").alias("_t"), F.lit(1).alias("_kind"), "app_id",
-        F.lit(None).cast("decimal(9,6)").alias("_qrate"), F.lit(None).cast("double").alias("_qup"),
+        "borrower_id", "product", F.col("applied_at").alias("_t"), F.lit(1).alias("_kind"),
+        F.col("app_id").alias("_id"), "app_id", F.lit(None).cast("struct<rate:double,up:double>").alias("_quote"),
     )
-    w = Window.partitionBy("borrower_id", "product").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    line = q.unionByName(c).withColumns(
-        {
-            "last_quote_rate": F.last("_qrate", ignorenulls=True).over(w).cast("double"),
-            "last_quote_up": F.last("_qup", ignorenulls=True).over(w),
-        }
+    line = carry_forward(
+        q.unionByName(c), ["borrower_id", "product"], ["_t", "_kind", "_id"], "_quote", F.to_date("_t"), "_last"
+    )
+    return line.where(F.col("_kind") == 1).select(
+        "app_id", F.col("_last.rate").alias("last_quote_rate"), F.col("_last.up").alias("last_quote_up")
     )
-    return line.where(F.col("_kind") == 1).select("app_id", "last_quote_rate", "last_quote_up")
 
 
 def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
-    """One row per approved, decided current credit with features and label."""
+    """One row per approved, decided current credit with features and label.
+    Per-borrower history is computed per application day and carried across
+    days, so a borrower with a very long history is not sorted in one task."""
     credits = current_credits(x.credit_apps)
-    history_w = Window.partitionBy("borrower_id").orderBy("applied_at", "app_id")
-    earlier = history_w.rowsBetween(Window.unboundedPreceding, -1)
-    credits = credits.withColumns(
-        {
-            "prior_apps": F.count("*").over(earlier),
-            "prior_approved": F.coalesce(F.sum((F.col("status") == "APPROVED").cast("int")).over(earlier), F.lit(0)),
-            "rate_change": F.coalesce(
-                (F.col("annual_rate") - F.lag("annual_rate").over(history_w)).cast("double"), F.lit(0.0)
-            ),
-        }
+    day = F.to_date("applied_at")
+    credits = running_before(
+        credits, ["borrower_id"], ["applied_at", "app_id"], day,
+        {"prior_apps": F.lit(1), "prior_approved": (F.col("status") == "APPROVED").cast("int")},
+    )
+    credits = previous_in_order(credits, ["borrower_id"], ["applied_at", "app_id"], "annual_rate", day, "_prev_rate")
+    credits = credits.withColumn(
+        "rate_change", F.coalesce((F.col("annual_rate") - F.col("_prev_rate")).cast("double"), F.lit(0.0))
     )
     approved = credits.where((F.col("status") == "APPROVED") & F.col("decided_at").isNotNull())
     first = draw_totals(qualifying_draws(approved, current_draws(x.draw_requests))).select("app_id", "first_draw_at")

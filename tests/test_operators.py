@@ -263,3 +263,31 @@ def test_previous_in_order_equals_a_plain_lag_with_a_hot_key(spark):
     got = previous_in_order(df, ["k"], ["at", "id"], "v", F.to_date("at"), "prev")
     plain = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("at", "id")))
     assert sorted(got.select("id", "prev").collect()) == sorted(plain.select("id", "prev").collect())
+
+
+def test_running_before_and_carry_forward_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from lendlake.operators.ledger import carry_forward, running_before
+
+    rng = random.Random(13)
+    rows = []
+    for i in range(1500):
+        key = 1 if rng.random() < 0.5 else rng.randint(2, 30)
+        at = T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 15))
+        value = rng.choice([None, None, 1.5, 2.5, 3.5])
+        rows.append((i, key, at, value))
+    df = spark.createDataFrame(rows, "id long, k long, at timestamp_ntz, v double")
+    got = running_before(df, ["k"], ["at", "id"], F.to_date("at"),
+                         {"n": F.lit(1), "nv": F.col("v").isNotNull().cast("int")})
+    got = carry_forward(got, ["k"], ["at", "id"], "v", F.to_date("at"), "last_v")
+    w = Window.partitionBy("k").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.select(
+        "id",
+        F.coalesce(F.count("*").over(w), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.col("v").isNotNull().cast("int")).over(w), F.lit(0)).alias("nv"),
+        F.last("v", ignorenulls=True).over(w).alias("last_v"),
+    )
+    assert sorted(tuple(r) for r in got.select("id", "n", "nv", "last_v").collect()) == sorted(
+        tuple(r) for r in plain.collect()
+    )
