@@ -247,3 +247,54 @@ SELECT borrower_id, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(
        avg((epoch_us(requested_at) - epoch_us(prev_at)) / 3.6e9) AS mean_gap_hours,
        max((epoch_us(requested_at) - epoch_us(prev_at)) / 3.6e9) AS max_gap_hours
 FROM s GROUP BY ALL"""
+
+
+def merchant_concentration(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Per month of business date, how concentrated successful drawdown
+    volume is on merchants: merchants with volume, total amount, the largest
+    merchant (ties by smaller id) and its share, the share of the ``top``
+    largest, and the Herfindahl index (sum of squared shares). Draws without a
+    merchant are not merchant volume and are left out.
+
+    Amounts are summed per (month, merchant) first, so the ranking window
+    sees one row per merchant, never individual draws.
+    """
+    draws = current_draws(Extracts(spark, data_dir).draw_requests).where(
+        _status_is("SUCCESS") & F.col("merchant_id").isNotNull()
+    )
+    per = draws.groupBy(F.trunc("biz_date", "month").alias("month"), "merchant_id").agg(
+        zero_money(F.sum("amount")).alias("_amount")
+    )
+    w = Window.partitionBy("month").orderBy(F.col("_amount").desc(), F.col("merchant_id").asc())
+    ranked = per.withColumn("_rank", F.row_number().over(w))
+    out = ranked.groupBy("month").agg(
+        F.count("*").alias("merchants"),
+        F.sum("_amount").alias("drawn_amount"),
+        F.min_by("merchant_id", "_rank").alias("top_merchant"),
+        F.sum(F.when(F.col("_rank") == 1, F.col("_amount"))).alias("_top1"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("_amount"))).alias("_topn"),
+        F.sum(F.col("_amount").cast("double") * F.col("_amount").cast("double")).alias("_sq"),
+    )
+    total = F.col("drawn_amount").cast("double")
+    return out.select(
+        "month",
+        "merchants",
+        "drawn_amount",
+        "top_merchant",
+        ratio(F.col("_top1"), F.col("drawn_amount")).alias("top_share"),
+        ratio(F.col("_topn"), F.col("drawn_amount")).alias("top5_share"),
+        F.try_divide(F.col("_sq"), F.nullif(total * total, F.lit(0.0))).alias("hhi"),
+    )
+
+
+MERCHANT_CONCENTRATION_SQL = with_ctes(CURRENT_DRAWS_SQL) + """
+, m AS (SELECT CAST(date_trunc('month', biz_date) AS DATE) AS month, merchant_id,
+               CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amt
+        FROM cd WHERE status = 'SUCCESS' AND merchant_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY amt DESC, merchant_id ASC) AS rk FROM m)
+SELECT month, count(*)::BIGINT AS merchants, CAST(sum(amt) AS DECIMAL(28,2)) AS drawn_amount,
+       arg_min(merchant_id, rk) AS top_merchant,
+       (sum(amt) FILTER (WHERE rk = 1))::DOUBLE / nullif(sum(amt)::DOUBLE, 0) AS top_share,
+       (sum(amt) FILTER (WHERE rk <= 5))::DOUBLE / nullif(sum(amt)::DOUBLE, 0) AS top5_share,
+       sum(amt::DOUBLE * amt::DOUBLE) / nullif(sum(amt)::DOUBLE * sum(amt)::DOUBLE, 0) AS hhi
+FROM r GROUP BY month"""

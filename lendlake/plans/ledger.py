@@ -14,7 +14,6 @@ from lendlake.operators.ledger import (
     current_credits,
     current_draws,
     draw_totals,
-    latest_per_key,
     qualifying_draws,
     ratio,
     with_draw_totals,
