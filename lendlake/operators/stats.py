@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.text import micros_between
 from lendlake.session import shared_dir
 
 
@@ -95,6 +96,4 @@ def most_frequent(df: DataFrame, group_cols: Sequence[str], value_col: str, out:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """(end - start) in seconds, with microseconds, as a double."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)

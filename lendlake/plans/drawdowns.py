@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import strip_space
+from lendlake.functions.text import micros_between, strip_space
 from lendlake.operators.ledger import current_draws, pending_as_one, previous_in_order, ratio, zero_money
 from lendlake.operators.sketches import heavy_hitters
 from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, trim_sql, with_ctes
@@ -92,7 +92,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     midnight after their business day on, and the worst delay in hours."""
     rows = Extracts(spark, data_dir).draw_requests
     late = F.col("ingested_at") >= F.date_add("biz_date", 2).cast("timestamp_ntz")
-    delay_hours = F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("ingested_at")) / F.lit(3.6e9)
+    delay_hours = micros_between("requested_at", "ingested_at") / F.lit(3.6e9)
     out = rows.groupBy("biz_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(late).alias("late_rows"),
@@ -229,7 +229,7 @@ def borrower_draw_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         draws.select("draw_id", "borrower_id", "requested_at", "biz_date", "amount"),
         ["borrower_id"], ["requested_at", "draw_id"], "requested_at", F.to_date("requested_at"), "_prev_at",
     )
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev_at"), F.col("requested_at")) / F.lit(3.6e9)
+    gap = micros_between("_prev_at", "requested_at") / F.lit(3.6e9)
     return with_prev.groupBy("borrower_id", F.trunc("biz_date", "month").alias("month")).agg(
         F.count("*").alias("draws"),
         zero_money(F.sum("amount")).alias("drawn_amount"),

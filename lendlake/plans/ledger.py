@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import clean_code
+from lendlake.functions.text import clean_code, micros_between, wall_clock
 from lendlake.operators.ledger import (
     current_credits,
     current_draws,
@@ -199,7 +199,7 @@ def draws_before_decision(spark: SparkSession, data_dir: str) -> DataFrame:
         "app_id",
         "requested_at",
         "decided_at",
-        F.timestamp_diff("SECOND", F.col("requested_at"), F.col("decided_at")).cast("bigint").alias("lead_seconds"),
+        (micros_between("requested_at", "decided_at") / F.lit(1_000_000)).cast("bigint").alias("lead_seconds"),
     )
 
 
@@ -418,7 +418,7 @@ FROM r GROUP BY ALL"""
 
 def snapshot_rows(credit_apps: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Credit rows changed strictly before ``cutoff``, repeats kept."""
-    return credit_apps.where(F.col("updated_at") < F.lit(cutoff))
+    return credit_apps.where(F.col("updated_at") < wall_clock(cutoff))
 
 
 def snapshot_extract(

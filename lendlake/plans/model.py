@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.text import wall_clock
 from lendlake.operators.ledger import (
     carry_forward,
     current_credits,
@@ -124,8 +125,8 @@ def fit_and_score(rows: DataFrame, train_share: float, labelled_until) -> DataFr
     cut = rows.select(F.percentile_approx("decided_at", train_share, 10000)).first()[0]
     rows = rows.withColumn(
         "split",
-        F.when(F.col("decided_at") <= F.lit(cut), F.lit("train"))
-        .when(F.col("_label_end") <= F.lit(labelled_until), F.lit("holdout"))
+        F.when(F.col("decided_at") <= wall_clock(cut), F.lit("train"))
+        .when(F.col("_label_end") <= wall_clock(labelled_until), F.lit("holdout"))
         .otherwise(F.lit("unlabelled")),
     )
     fitted = _pipeline().fit(rows.where(F.col("split") == "train"))

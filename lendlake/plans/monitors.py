@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import clean_code
+from lendlake.functions.text import clean_code, micros_between, wall_clock
 from lendlake.operators.funnel import STAGES, last_stage_reached, reach_column, stage_counts, stage_reach_times
 from lendlake.operators.ledger import current_credits, current_draws, latest_per_key, previous_in_order, ratio
 from lendlake.operators.stats import exact_quantiles, most_frequent, seconds_between
@@ -282,7 +282,7 @@ def stuck_cases(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None =
     x = Extracts(spark, data_dir)
     credits = x.credit_apps
     cutoff = cutoff or latest_value(credits, "updated_at")
-    t = F.lit(cutoff)
+    t = wall_clock(cutoff)
     current = latest_per_key(
         credits.where(F.col("updated_at") <= t), ["app_id"], [F.col("version").desc(), F.col("updated_at").desc()]
     ).withColumn("status", clean_code("status"))
@@ -295,7 +295,7 @@ def stuck_cases(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None =
         "borrower_id",
         "product",
         "applied_at",
-        (F.timestamp_diff("MICROSECOND", F.col("applied_at"), t) / F.lit(3.6e9)).alias("hours_waiting"),
+        (micros_between(F.col("applied_at"), t) / F.lit(3.6e9)).alias("hours_waiting"),
         last_stage_reached().alias("last_stage"),
     )
 

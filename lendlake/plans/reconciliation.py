@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.lookup import code_map, map_code
-from lendlake.functions.text import clean_code
+from lendlake.functions.text import clean_code, wall_clock
 from lendlake.operators.reconcile import compare_sides, daily_totals, pair_matrix, side_summary, verdict_table
 from lendlake.plans.common_sql import clean_sql, trim_sql
 from lendlake.sources.tables import Extracts
@@ -66,8 +66,8 @@ def status_reconciliation_job(
     target = out_dir or run_folder(spark, "status_reconciliation")
     core, mirror = x.status_core, x.status_mirror
     if cutoff is not None:
-        core = core.where(F.col("snapshot_at") <= F.lit(cutoff))
-        mirror = mirror.where(F.col("synced_at") <= F.lit(cutoff))
+        core = core.where(F.col("snapshot_at") <= wall_clock(cutoff))
+        mirror = mirror.where(F.col("synced_at") <= wall_clock(cutoff))
     core.write.mode("overwrite").parquet(os.path.join(target, "extract_a"))
     mirror.write.mode("overwrite").parquet(os.path.join(target, "extract_b"))
     core = spark.read.schema(core.schema).parquet(os.path.join(target, "extract_a"))

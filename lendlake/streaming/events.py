@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import clean_code
+from lendlake.functions.text import clean_code, micros_between
 from lendlake.schemas import FLOW_EVENTS
 from lendlake.streaming.common import (
     batch_log_writer,
@@ -51,7 +51,7 @@ def stream_stage_counts_hourly(
 
 def late_deliveries(events: DataFrame, max_delay_hours: float = 1.0) -> DataFrame:
     """Deliveries that arrived more than ``max_delay_hours`` after the event."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("event_at"), F.col("ingested_at")) / F.lit(3.6e9)
+    delay = micros_between("event_at", "ingested_at") / F.lit(3.6e9)
     return events.select(
         "event_id", clean_code("stage").alias("stage"), "event_at", "ingested_at", delay.alias("delay_hours")
     ).where(F.col("delay_hours") > F.lit(max_delay_hours))
@@ -64,7 +64,7 @@ def stream_late_event_quarantine(
     the main event table. Returns the quarantine."""
     quarantine_root = os.path.join(work_dir, "quarantine")
     main_root = os.path.join(work_dir, "events")
-    delay = F.timestamp_diff("MICROSECOND", F.col("event_at"), F.col("ingested_at")) / F.lit(3.6e9)
+    delay = micros_between("event_at", "ingested_at") / F.lit(3.6e9)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch_log_writer(quarantine_root)(late_deliveries(batch, max_delay_hours), batch_id)

@@ -76,3 +76,19 @@ def test_funnel_counts_never_rise(spark, sf_small):
     for stages in by_product.values():
         counts = [c for _, c in sorted(stages)]
         assert len(counts) == 4 and counts == sorted(counts, reverse=True)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    from lendlake.plans import drawdowns as dd
+
+    queries = (monitors.stuck_cases, dd.late_arrival_report, ledger.decision_latency, ledger.snapshot_extract,
+               ledger.approval_cohort_draw_curve)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for zone in ("UTC", "Asia/Shanghai", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [rows_of_spark(q(spark, sf_small)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["Asia/Shanghai"] == results["America/New_York"]
