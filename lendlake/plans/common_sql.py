@@ -1,5 +1,5 @@
 """SQL fragments that state, independently of the DataFrame code, what the
-shared building blocks compute. Queries' reference SQL (written for DuckDB over
+shared building blocks compute. The SQL statement of each query (written for DuckDB over
 the extracts registered as views under their table names) composes these."""
 
 # Trim white space (ASCII and ideographic) at both ends of text.

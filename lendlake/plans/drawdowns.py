@@ -249,10 +249,14 @@ SELECT borrower_id, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(
 FROM s GROUP BY ALL"""
 
 
-def merchant_concentration(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+# Number of largest merchants whose combined share is reported.
+TOP_MERCHANTS = 5
+
+
+def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of business date, how concentrated successful drawdown
     volume is on merchants: merchants with volume, total amount, the largest
-    merchant (ties by smaller id) and its share, the share of the ``top``
+    merchant (ties by smaller id) and its share, the share of the five
     largest, and the Herfindahl index (sum of squared shares). Draws without a
     merchant are not merchant volume and are left out.
 
@@ -272,7 +276,7 @@ def merchant_concentration(spark: SparkSession, data_dir: str, top: int = 5) ->
         F.sum("_amount").alias("drawn_amount"),
         F.min_by("merchant_id", "_rank").alias("top_merchant"),
         F.sum(F.when(F.col("_rank") == 1, F.col("_amount"))).alias("_top1"),
-        F.sum(F.when(F.col("_rank") <= top, F.col("_amount"))).alias("_topn"),
+        F.sum(F.when(F.col("_rank") <= TOP_MERCHANTS, F.col("_amount"))).alias("_topn"),
         F.sum(F.col("_amount").cast("double") * F.col("_amount").cast("double")).alias("_sq"),
     )
     total = F.col("drawn_amount").cast("double")
