@@ -1,0 +1 @@
+"""Column expressions: cleaning, parsing, lookups and report formatting."""

@@ -1,0 +1 @@
+"""Reading extracts (Parquet, JDBC) and writing job output."""
