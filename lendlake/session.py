@@ -54,7 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     then registered as its checkpoint folder; a cluster session without one is
     an error, because a machine-local folder would not survive losing a node.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
+    configured = configured or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
