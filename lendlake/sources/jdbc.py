@@ -51,16 +51,28 @@ class Split:
     num_partitions: int
 
 
-def _read(spark: SparkSession, source: Source, dbtable: str, split: Split | None, schema: StructType | None):
-    reader = spark.read.format("jdbc").options(**source.reader_options()).option("dbtable", dbtable)
+def jdbc_options(source: Source, dbtable: str, split: Split | None = None) -> dict[str, str]:
+    """All options of one JDBC read."""
+    opts = {**source.reader_options(), "dbtable": dbtable}
     if split is not None:
-        reader = reader.options(
+        if split.num_partitions < 1 or split.lower > split.upper:
+            raise ValueError("a split needs lower <= upper and at least one partition")
+        opts.update(
             partitionColumn=split.column,
             lowerBound=str(split.lower),
             upperBound=str(split.upper),
             numPartitions=str(split.num_partitions),
         )
-    df = reader.load()
+    return opts
+
+
+def derived_table(sql: str) -> str:
+    """A source-dialect query as a derived table Spark can split into ranges."""
+    return f"({sql.strip().rstrip(';')}) extract_q"
+
+
+def _read(spark: SparkSession, source: Source, dbtable: str, split: Split | None, schema: StructType | None):
+    df = spark.read.format("jdbc").options(**jdbc_options(source, dbtable, split)).load()
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
@@ -91,4 +103,4 @@ def extract_query(
     into parallel ranges on one of its output columns (Spark's ``query``
     option cannot be partitioned).
     """
-    return _read(spark, source, f"({sql}) extract_q", split, schema)
+    return _read(spark, source, derived_table(sql), split, schema)
