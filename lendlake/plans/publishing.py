@@ -24,8 +24,8 @@ from lendlake.plans import ingest, monitors, reconciliation
 from lendlake.plans.common_sql import clean_sql
 from lendlake.plans.ledger import latest_value
 from lendlake.plans.profiles import column_width_profile
-from lendlake.plans.reconciliation import _SIDES_SQL
-from lendlake.plans.reports import _risk_report_sql, risk_report
+from lendlake.plans.reconciliation import VERDICTS_SQL
+from lendlake.plans.reports import risk_report_sql, risk_report
 from lendlake.sources.sinks import complete_snapshots, read_snapshots, write_report, write_snapshot
 from lendlake.sources.tables import Extracts
 from lendlake.session import run_folder
@@ -92,7 +92,7 @@ def report_publication_gate(
     return checks
 
 
-REPORT_PUBLICATION_GATE_SQL = _SIDES_SQL + f"""
+REPORT_PUBLICATION_GATE_SQL = VERDICTS_SQL + f"""
 , cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY version DESC, updated_at DESC) AS rn
                          FROM credit_apps) WHERE rn = 1),
 checks AS (
@@ -156,7 +156,7 @@ def _backfill_sql(offsets: range) -> str:
     for k in offsets:
         day = f"CAST({last} - INTERVAL {k} DAY AS DATE)"
         parts.append(
-            "(" + _risk_report_sql(
+            "(" + risk_report_sql(
                 where_credit=f"WHERE biz_date <= {day}", where_draw=f"WHERE biz_date <= {day}",
                 extra_cols=f"{day} AS as_of, ",
             ) + ")"

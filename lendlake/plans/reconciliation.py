@@ -83,7 +83,8 @@ def status_reconciliation_job(
     return verdicts
 
 
-_SIDES_SQL = f"""
+# Per-key verdicts of the two status systems, as CTEs ending in `vt` (verdict table).
+VERDICTS_SQL = f"""
 WITH ca AS (SELECT DISTINCT code, std_status FROM status_codes WHERE src_system = 'core'),
 cb AS (SELECT DISTINCT code, std_status FROM status_codes WHERE src_system = 'mirror'),
 ra AS (SELECT s.app_id, s.biz_date, s.amount, coalesce(ca.std_status, {clean_sql('s.status')}) AS st
@@ -108,7 +109,7 @@ vt AS (SELECT app_id, verdict, status_a, status_b, amount_a, amount_b, rows_a, r
        UNION ALL SELECT NULL, 'NULL_KEY', NULL, NULL, NULL, NULL, 0, rows_b::BIGINT FROM sb WHERE app_id IS NULL)
 """
 
-STATUS_RECONCILIATION_JOB_SQL = _SIDES_SQL + "SELECT * FROM vt"
+STATUS_RECONCILIATION_JOB_SQL = VERDICTS_SQL + "SELECT * FROM vt"
 
 
 def missing_keys_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def status_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_matrix(reconcile_verdicts(spark, data_dir))
 
 
-STATUS_PAIR_MATRIX_SQL = _SIDES_SQL + """
+STATUS_PAIR_MATRIX_SQL = VERDICTS_SQL + """
 SELECT verdict, status_a, status_b, count(*)::BIGINT AS key_count FROM vt GROUP BY ALL"""
 
 
@@ -168,7 +169,7 @@ def reconciliation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy(day.alias("biz_date"), "verdict").agg(F.count("*").alias("key_count"))
 
 
-RECONCILIATION_TREND_SQL = _SIDES_SQL + """
+RECONCILIATION_TREND_SQL = VERDICTS_SQL + """
 SELECT least(day_a, day_b) AS biz_date, verdict, count(*)::BIGINT AS key_count FROM v GROUP BY ALL"""
 
 
@@ -186,6 +187,6 @@ def amount_difference_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-AMOUNT_DIFFERENCE_DETAIL_SQL = _SIDES_SQL + """
+AMOUNT_DIFFERENCE_DETAIL_SQL = VERDICTS_SQL + """
 SELECT app_id, day_a AS biz_date, amount_a, amount_b, CAST(amount_a - amount_b AS DECIMAL(19,2)) AS diff
 FROM v WHERE rows_a = 1 AND rows_b = 1 AND status_a IS NOT DISTINCT FROM status_b AND amount_a <> amount_b"""

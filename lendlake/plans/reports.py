@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.text import clean_code
 from lendlake.operators.ledger import (
     current_credits,
     current_draws,
@@ -21,7 +22,6 @@ from lendlake.operators.ledger import (
     with_draw_totals,
     zero_money,
 )
-from lendlake.functions.text import clean_code
 from lendlake.operators.profiles import active_on, assign_tier, attach_profile
 from lendlake.plans.common_sql import (
     CURRENT_CREDITS_SQL,
@@ -34,7 +34,6 @@ from lendlake.plans.common_sql import (
 from lendlake.sources.tables import Extracts
 
 
-
 def is_approved() -> Column:
     """Current credit status is APPROVED."""
     return F.col("status") == "APPROVED"
@@ -82,7 +81,7 @@ def daily_risk_report(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return risk_report(x.credit_apps, x.draw_requests, x.borrowers, x.risk_bands, as_of)
 
 
-def _risk_report_sql(where_credit: str = "", where_draw: str = "", extra_cols: str = "") -> str:
+def risk_report_sql(where_credit: str = "", where_draw: str = "", extra_cols: str = "") -> str:
     return with_ctes(
         CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, TIERS_SQL, QUALIFYING_SQL,
         where_credit=where_credit, where_draw=where_draw,
@@ -100,7 +99,7 @@ FROM cc c LEFT JOIN tiers t ON c.borrower_id = t.borrower_id LEFT JOIN qd q ON c
 GROUP BY ALL"""
 
 
-DAILY_RISK_REPORT_SQL = _risk_report_sql()
+DAILY_RISK_REPORT_SQL = risk_report_sql()
 
 
 def credit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

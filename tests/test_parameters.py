@@ -30,7 +30,7 @@ def test_daily_risk_report_as_of_cuts_both_ledgers(spark, sf_small, con):
     day = dt.date(2026, 4, 15)
     got = reports.daily_risk_report(spark, sf_small, as_of=day)
     where = f"WHERE biz_date <= DATE '{day}'"
-    assert_same(got, con, reports._risk_report_sql(where_credit=where, where_draw=where))
+    assert_same(got, con, reports.risk_report_sql(where_credit=where, where_draw=where))
 
 
 def test_link_drawdowns_as_of_limits_draw_days_only(spark, sf_small, con):
