@@ -17,6 +17,7 @@ def outer_join(
     on: Sequence[str],
     how: str = "left",
     match_filter: Column | None = None,
+    skewed_optional_side: bool = False,
 ) -> DataFrame:
     """Join keeping unmatched rows, with the meaning of an Oracle ``(+)``
     outer join: ``match_filter`` (a condition on the optional side) restricts
@@ -24,6 +25,12 @@ def outer_join(
     after the join as a WHERE it would drop exactly those rows.
 
     ``on`` names equal-named key columns; the output has one column per key.
+
+    Adaptive execution can split a skewed partition only on the preserved
+    side of an outer join. With ``skewed_optional_side`` a left join is run as
+    an inner join (which can be split on either side) plus the preserved rows
+    without a match, so a key holding a large share of the optional side is
+    spread over many tasks. The result is the same.
     """
     if how not in ("left", "right", "full"):
         raise ValueError("how must be left, right or full")
@@ -34,10 +41,18 @@ def outer_join(
         cond = eq if cond is None else cond & eq
     if match_filter is not None:
         cond = cond & match_filter
-    joined = left.join(r, cond, how)
-    keys = [F.coalesce(left[k], r[f"_r_{k}"]).alias(k) if how != "left" else left[k] for k in on]
     rest_left = [left[c] for c in left.columns if c not in on]
     rest_right = [r[c] for c in r.columns if not c.startswith("_r_")]
+    if skewed_optional_side and how == "left":
+        matched = left.join(r, cond, "inner").select(*[left[k] for k in on], *rest_left, *rest_right)
+        unmatched = left.join(r, cond, "left_anti").select(
+            *[F.col(k) for k in on],
+            *[F.col(c) for c in left.columns if c not in on],
+            *[F.lit(None).cast(r.schema[c].dataType).alias(c) for c in r.columns if not c.startswith("_r_")],
+        )
+        return matched.unionByName(unmatched)
+    joined = left.join(r, cond, how)
+    keys = [F.coalesce(left[k], r[f"_r_{k}"]).alias(k) if how != "left" else left[k] for k in on]
     return joined.select(*keys, *rest_left, *rest_right)
 
 

@@ -168,13 +168,17 @@ FROM c LEFT JOIN q ON c.app_id = q.app_id"""
 def credit_success_draw_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current credit with its successful draws, keeping credits that
     have none. The SUCCESS test sits in the join condition, so it restricts
-    matches and never removes a credit."""
+    matches and never removes a credit. Draws are heavily skewed toward a few
+    credit lines, which sit on the optional side, so the join runs in its
+    skew-splittable form."""
     x = Extracts(spark, data_dir)
     credits = current_credits(x.credit_apps, clean=False).select(
         "app_id", "product", F.col("status").alias("credit_status")
     )
     draws = current_draws(x.draw_requests).select("app_id", "draw_id", F.col("amount").alias("draw_amount"), "status")
-    joined = outer_join(credits, draws, ["app_id"], "left", draws["status"] == F.lit("SUCCESS"))
+    joined = outer_join(
+        credits, draws, ["app_id"], "left", draws["status"] == F.lit("SUCCESS"), skewed_optional_side=True
+    )
     return joined.select("app_id", "product", "credit_status", "draw_id", "draw_amount")
 
 

@@ -24,6 +24,8 @@ def test_outer_join_condition_on_optional_side_keeps_every_left_row(spark):
                                   "app_id long, status string, amount int")
     got = outer_join(credits, draws, ["app_id"], "left", draws["status"] == "SUCCESS")
     assert sorted(tuple(r) for r in got.select("app_id", "amount").collect()) == [(1, 5), (2, None), (3, None)]
+    split = outer_join(credits, draws, ["app_id"], "left", draws["status"] == "SUCCESS", skewed_optional_side=True)
+    assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in got.collect())
     full = outer_join(credits, draws, ["app_id"], "full", draws["status"] == "SUCCESS")
     assert sorted((r.app_id, r.amount) for r in full.collect() if r.product is None) == [(1, 6), (2, 7), (9, 8)]
 
