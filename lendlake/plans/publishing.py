@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.lookup import code_map, map_code
-from lendlake.functions.presentation import percent_text
+from lendlake.functions.presentation import format_percent, percent_text
 from lendlake.functions.text import clean_code
 from lendlake.operators.funnel import stage_counts, stage_reach_times
-from lendlake.operators.ledger import current_credits
+from lendlake.operators.ledger import current_credits, ratio
 from lendlake.operators.relational import orphan_rows
 from lendlake.plans import ingest, monitors, reconciliation
 from lendlake.plans.common_sql import clean_sql
@@ -183,10 +183,21 @@ def workbook_sheets(spark: SparkSession, data_dir: str, as_of: dt.date) -> dict[
     pairs = reconciliation.status_pair_matrix(spark, data_dir)
     totals = reconciliation.reconcile_daily_totals(spark, data_dir)
     quotes = monitors.quote_changes(x.rate_quotes).where(F.to_date("quoted_at") == F.lit(as_of))
-    price = quotes.groupBy("product", "direction").agg(F.count("*").alias("quotes"))
+    per_direction = quotes.groupBy("product", "direction").agg(F.count("*").alias("quotes"))
+    per_product = quotes.groupBy("product").agg(F.count("*").alias("_product_quotes"))
+    price = with_percent_text(
+        per_direction.join(per_product, "product").withColumn(
+            "quote_share", ratio(F.col("quotes"), F.col("_product_quotes"))
+        ),
+        {"quote_share": ("quotes", "_product_quotes")},
+    ).drop("_product_quotes")
     reach = stage_reach_times(x.flow_events)
-    process = stage_counts(
-        reach.withColumn("biz_date", F.to_date("apply_at")).where(F.col("biz_date") == F.lit(as_of)), ["biz_date"]
+    process = format_percent(
+        stage_counts(
+            reach.withColumn("biz_date", F.to_date("apply_at")).where(F.col("biz_date") == F.lit(as_of)),
+            ["biz_date"],
+        ),
+        ["step_rate"],
     )
     return {
         "risk_report": risk,

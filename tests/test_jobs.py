@@ -117,3 +117,21 @@ def test_schemas_match_the_extracts(spark, sf_tiny):
     assert STATUS_CORE and STATUS_MIRROR and STATUS_CODES
 
 
+
+
+def test_workbook_publishes_every_sheet_with_percent_text_and_widths(spark, sf_tiny, scratch):
+    day = dt.date(2026, 3, 2)
+    widths = publishing.daily_report_workbook(spark, sf_tiny, day, scratch).collect()
+    root = os.path.join(scratch, "workbook")
+    sheets = {r.sheet for r in widths}
+    assert sheets == {"risk_report", "status_pairs", "daily_totals", "price_monitor", "process_monitor"}
+    for sheet in sheets:
+        assert complete_snapshots(spark, os.path.join(root, sheet), "as_of") == [day.isoformat()]
+    risk = spark.read.parquet(os.path.join(root, "risk_report", f"as_of={day}"))
+    assert {"approval_rate_pct", "drawdown_rate_pct"} <= set(risk.columns)
+    process = spark.read.parquet(os.path.join(root, "process_monitor", f"as_of={day}"))
+    assert "step_rate_pct" in process.columns
+    by_column = {(r.sheet, r.column_name): r.width for r in widths}
+    assert by_column[("risk_report", "approval_rate_pct")] >= len("approval_rate_pct") + 2
+    again = publishing.daily_report_workbook(spark, sf_tiny, day, scratch)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in widths)
