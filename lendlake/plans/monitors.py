@@ -344,3 +344,31 @@ c AS (SELECT biz_date, node, error_code, count(DISTINCT event_id) AS n FROM e
 t AS (SELECT biz_date, node, arg_min(error_code, (-n, error_code)) AS top_error_code FROM c GROUP BY ALL)
 SELECT b.*, errors::DOUBLE / events AS error_rate, t.top_error_code
 FROM b LEFT JOIN t ON b.biz_date = t.biz_date AND b.node = t.node"""
+
+
+def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage funnel per acquisition channel and week of application (the
+    Monday on or before the APPLY reach day): cases reaching each stage and
+    step conversion. The channel is that of the borrower of the case's
+    current credit, null when either is unknown."""
+    x = Extracts(spark, data_dir)
+    reach = stage_reach_times(x.flow_events)
+    credits = current_credits(x.credit_apps, clean=False).select("app_id", "borrower_id")
+    channels = x.borrowers.select("borrower_id", "channel")
+    cases = reach.join(credits, "app_id", "left").join(channels, "borrower_id", "left").withColumn(
+        "week", F.to_date(F.date_trunc("week", reach_column(STAGES[0])))
+    )
+    return stage_counts(cases, ["channel", "week"]).select("channel", "week", "stage", "cases", "step_rate")
+
+
+FUNNEL_BY_CHANNEL_SQL = with_ctes(_REACH_SQL) + """
+, cr AS (SELECT app_id, borrower_id FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY version DESC,
+                updated_at DESC) AS rn FROM credit_apps) WHERE rn = 1),
+c AS (SELECT b.channel, CAST(date_trunc('week', reach.apply_at) AS DATE) AS week, count(apply_at) AS a,
+             count(review_at) AS r, count(approve_at) AS p, count(draw_at) AS d
+      FROM reach LEFT JOIN cr ON reach.app_id = cr.app_id LEFT JOIN borrowers b ON cr.borrower_id = b.borrower_id
+      GROUP BY ALL)
+SELECT channel, week, 'APPLY' AS stage, a::BIGINT AS cases, NULL::DOUBLE AS step_rate FROM c
+UNION ALL SELECT channel, week, 'REVIEW', r, r::DOUBLE / nullif(a, 0) FROM c
+UNION ALL SELECT channel, week, 'APPROVE', p, p::DOUBLE / nullif(r, 0) FROM c
+UNION ALL SELECT channel, week, 'DRAW', d, d::DOUBLE / nullif(p, 0) FROM c"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lendlake.functions.lookup import code_map, map_code
 from lendlake.functions.text import clean_code, wall_clock
 from lendlake.operators.reconcile import compare_sides, daily_totals, pair_matrix, side_summary, verdict_table
-from lendlake.plans.common_sql import clean_sql, trim_sql
+from lendlake.operators.ledger import current_credits
+from lendlake.operators.profiles import assign_tier, attach_profile
+from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, TIERS_SQL, clean_sql, trim_sql, with_ctes
 from lendlake.sources.tables import Extracts
 
 
@@ -190,3 +192,44 @@ def amount_difference_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 AMOUNT_DIFFERENCE_DETAIL_SQL = VERDICTS_SQL + """
 SELECT app_id, day_a AS biz_date, amount_a, amount_b, CAST(amount_a - amount_b AS DECIMAL(19,2)) AS diff
 FROM v WHERE rows_a = 1 AND rows_b = 1 AND status_a IS NOT DISTINCT FROM status_b AND amount_a <> amount_b"""
+
+
+def reconciliation_breaks_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation breaks per product and risk tier of the credit: keys
+    compared, matches, status and amount differences, one-sided and
+    duplicated keys, and the absolute amount difference of the amount breaks.
+    Keys without a credit ledger row fall under a null product and the
+    UNKNOWN tier. Null keys are left out."""
+    x = Extracts(spark, data_dir)
+    keyed = compare_sides(*summaries(x.status_core, x.status_mirror, x.status_codes), "app_id")
+    credits = current_credits(x.credit_apps).select("app_id", "borrower_id", "product")
+    tiers = assign_tier(x.borrowers.select("borrower_id", "risk_score"), x.risk_bands)
+    rows = attach_profile(keyed.join(credits, "app_id", "left"), tiers, [], tier_col="risk_tier")
+    verdict = F.col("verdict")
+    return rows.groupBy("product", "risk_tier").agg(
+        F.count("*").alias("keys"),
+        F.count_if(verdict == "MATCH").alias("matched"),
+        F.count_if(verdict == "STATUS_DIFF").alias("status_diffs"),
+        F.count_if(verdict == "AMOUNT_DIFF").alias("amount_diffs"),
+        F.count_if(verdict.isin("ONLY_A", "ONLY_B")).alias("one_sided"),
+        F.count_if(verdict == "DUPLICATE_KEY").alias("duplicates"),
+        F.coalesce(
+            F.sum(F.when(verdict == "AMOUNT_DIFF", F.abs(F.col("amount_a") - F.col("amount_b")))),
+            F.lit(0).cast("decimal(29,2)"),
+        ).cast("decimal(29,2)").alias("abs_amount_diff"),
+    )
+
+
+RECONCILIATION_BREAKS_BY_PRODUCT_SQL = VERDICTS_SQL + with_ctes(CURRENT_CREDITS_SQL, TIERS_SQL).replace(
+    "WITH ", ", ", 1
+) + """
+SELECT cc.product, coalesce(t.risk_tier, 'UNKNOWN') AS risk_tier, count(*)::BIGINT AS keys,
+       count(*) FILTER (WHERE verdict = 'MATCH')::BIGINT AS matched,
+       count(*) FILTER (WHERE verdict = 'STATUS_DIFF')::BIGINT AS status_diffs,
+       count(*) FILTER (WHERE verdict = 'AMOUNT_DIFF')::BIGINT AS amount_diffs,
+       count(*) FILTER (WHERE verdict IN ('ONLY_A', 'ONLY_B'))::BIGINT AS one_sided,
+       count(*) FILTER (WHERE verdict = 'DUPLICATE_KEY')::BIGINT AS duplicates,
+       CAST(coalesce(sum(abs(amount_a - amount_b)) FILTER (WHERE verdict = 'AMOUNT_DIFF'), 0) AS DECIMAL(29,2))
+         AS abs_amount_diff
+FROM v LEFT JOIN cc ON v.app_id = cc.app_id LEFT JOIN tiers t ON cc.borrower_id = t.borrower_id
+GROUP BY ALL"""
