@@ -48,13 +48,14 @@ def exact_quantiles(
     counted = counted.checkpoint(eager=True)
 
     cut_points = [i / buckets for i in range(1, buckets)]
-    cuts = counted.groupBy(*g).agg(
-        F.percentile_approx(value_col, cut_points, 10 * buckets).alias("_cuts"),
-        F.sum("_n").alias("_total"),
-    )
-    bucketed = counted.join(cuts, g).withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda c: c < v))
-    ).drop("_cuts")
+    totals = [F.sum("_n").alias("_total")]
+    if cut_points:
+        cuts = counted.groupBy(*g).agg(F.percentile_approx(value_col, cut_points, 10 * buckets).alias("_cuts"), *totals)
+        bucket = F.size(F.filter("_cuts", lambda c: c < v))
+    else:
+        cuts = counted.groupBy(*g).agg(*totals)
+        bucket = F.lit(0)
+    bucketed = counted.join(cuts, g).withColumn("_bucket", bucket).drop("_cuts")
 
     per_bucket = bucketed.groupBy(*g, "_bucket", "_total").agg(F.sum("_n").alias("_bn"))
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ symmetry hold for any input, hot groups and ties included."""
 import datetime as dt
 from decimal import Decimal
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ GROUPED_VALUES = st.lists(
 
 @settings(max_examples=8, deadline=None)
 @given(rows=GROUPED_VALUES, buckets=st.integers(1, 12))
+@example(rows=[("a", 0.0)], buckets=1)
 def test_exact_quantiles_for_any_input(spark, rows, buckets):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: (r.p50, r.p90) for r in exact_quantiles(df, ["g"], "v", {"p50": 50, "p90": 90}, buckets).collect()}
