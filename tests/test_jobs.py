@@ -135,3 +135,14 @@ def test_workbook_publishes_every_sheet_with_percent_text_and_widths(spark, sf_t
     assert by_column[("risk_report", "approval_rate_pct")] >= len("approval_rate_pct") + 2
     again = publishing.daily_report_workbook(spark, sf_tiny, day, scratch)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in widths)
+
+
+def test_ingest_accounts_for_every_odd_row(spark, odd_dir, scratch):
+    credits = read_table(spark, odd_dir, "credit_apps")
+    day = credits.groupBy("biz_date").count().orderBy(F.desc("count")).first()[0]
+    valid = ingest.credit_ledger_ingest(spark, odd_dir, day, scratch).count()
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine")).where(F.col("biz_date") == day).count()
+    assert valid + quarantined == credits.where(F.col("biz_date") == day).distinct().count()
+    legacy = ingest.legacy_credit_ingest(spark, odd_dir, os.path.join(scratch, "legacy")).count()
+    rejected = spark.read.parquet(os.path.join(scratch, "legacy", "quarantine")).count()
+    assert legacy + rejected == read_table(spark, odd_dir, "legacy_credits").distinct().count()

@@ -47,12 +47,14 @@ def test_no_whole_table_single_partition_window(spark, sf_small):
 
 
 def test_results_do_not_depend_on_shuffle_partitions(spark, odd_dir):
+    queries = (reports.daily_risk_report, reconciliation.reconcile_verdicts, monitors.process_funnel_by_product,
+               ledger.decision_latency, monitors.price_changes, drawdowns.approx_heavy_credit_lines)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        few = rows_of_spark(reports.daily_risk_report(spark, odd_dir))
+        few = [rows_of_spark(q(spark, odd_dir)) for q in queries]
         spark.conf.set("spark.sql.shuffle.partitions", "17")
-        many = rows_of_spark(reports.daily_risk_report(spark, odd_dir))
+        many = [rows_of_spark(q(spark, odd_dir)) for q in queries]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
