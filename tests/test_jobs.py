@@ -146,3 +146,13 @@ def test_ingest_accounts_for_every_odd_row(spark, odd_dir, scratch):
     legacy = ingest.legacy_credit_ingest(spark, odd_dir, os.path.join(scratch, "legacy")).count()
     rejected = spark.read.parquet(os.path.join(scratch, "legacy", "quarantine")).count()
     assert legacy + rejected == read_table(spark, odd_dir, "legacy_credits").distinct().count()
+
+
+def test_credit_state_keeps_each_merged_day_readable(spark, sf_small, scratch):
+    state = os.path.join(scratch, "state")
+    early, late = dt.date(2026, 1, 20), dt.date(2026, 1, 25)
+    ingest.credit_state_upsert(spark, sf_small, late, state, day_by_day=True)
+    again_early = rows_of_spark(ingest.credit_state_upsert(spark, sf_small, early, state))
+    direct_early = rows_of_spark(ingest.credit_state_upsert(spark, sf_small, early, os.path.join(scratch, "d")))
+    assert again_early == direct_early
+    assert early.isoformat() in complete_snapshots(spark, state, "merged_through")
