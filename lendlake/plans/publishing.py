@@ -22,6 +22,7 @@ from lendlake.operators.ledger import current_credits, ratio
 from lendlake.operators.relational import orphan_rows
 from lendlake.plans import ingest, monitors, reconciliation
 from lendlake.plans.common_sql import clean_sql
+from lendlake.plans.quality import validation_summary
 from lendlake.plans.ledger import latest_value
 from lendlake.plans.profiles import column_width_profile
 from lendlake.plans.reconciliation import VERDICTS_SQL
@@ -230,10 +231,11 @@ def daily_report_workbook(
 def daily_batch_run(
     spark: SparkSession, data_dir: str, day: dt.date | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """One business day end to end: ingest both ledgers, reconcile the two
-    status systems, run the gate, then publish the report and the monitors,
-    or withhold them when a check fails. Returns one row per step with its
-    outcome and the number of rows or violations it produced."""
+    """One business day end to end: ingest both ledgers, write the
+    data-quality table, reconcile the two status systems, run the gate, then
+    publish the report and the monitors, or withhold them when a check fails.
+    Returns one row per step with its outcome and the number of rows,
+    failing rules or violations it produced."""
     day = day or latest_value(Extracts(spark, data_dir).credit_apps, "biz_date")
     root = work_dir or run_folder(spark, "daily_batch")
     steps: list[tuple[str, str, int]] = []
@@ -242,6 +244,11 @@ def daily_batch_run(
     steps.append(("credit_ledger_ingest", "done", credits.count()))
     draws = ingest.drawdown_ledger_ingest(spark, data_dir, day, os.path.join(root, "ledger"))
     steps.append(("drawdown_ledger_ingest", "done", draws.count()))
+    quality_path = write_snapshot(
+        validation_summary(spark, data_dir), os.path.join(root, "quality"), "as_of", day.isoformat()
+    )
+    failing_rules = spark.read.parquet(quality_path).agg(F.count_if(F.col("failures") > 0)).first()[0]
+    steps.append(("validation_summary", "written", int(failing_rules)))
     verdicts = reconciliation.status_reconciliation_job(spark, data_dir, None, os.path.join(root, "reconciliation"))
     steps.append(("status_reconciliation", "done", verdicts.count()))
 
