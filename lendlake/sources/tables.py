@@ -33,3 +33,16 @@ class Extracts:
         if name in TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
+    """Register every extract below ``data_dir`` that exists as a temporary
+    view (named ``<prefix><table>``) with its declared schema, so analysts can
+    query them with ``spark.sql``. Returns the view names."""
+    names = []
+    for name in TABLES:
+        if os.path.exists(table_path(data_dir, name)) or "://" in data_dir:
+            view = f"{prefix}{name}"
+            read_table(spark, data_dir, name).createOrReplaceTempView(view)
+            names.append(view)
+    return names

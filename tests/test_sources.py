@@ -35,3 +35,14 @@ def test_command_line_lists_and_runs_jobs(spark, sf_tiny, scratch, capsys):
     out = os.path.join(scratch, "slice")
     assert main(["daily_slice", "--data", sf_tiny, "--out", out, "--start", "2026-03-01", "--end", "2026-03-08"]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_extracts_can_be_queried_with_spark_sql(spark, sf_tiny):
+    from lendlake.plans import reports
+    from lendlake.sources.tables import register_views
+
+    views = register_views(spark, sf_tiny, prefix="x_")
+    assert "x_credit_apps" in views and "x_draw_requests" in views
+    apps = spark.sql("SELECT count(DISTINCT app_id) FROM x_credit_apps").first()[0]
+    total = reports.credit_summary(spark, sf_tiny).agg({"applications": "sum"}).first()[0]
+    assert apps == total
