@@ -7,17 +7,52 @@ the whole table and returns one row per document, conversation or page.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import chat, quality, repeats, simhash
-from lendlake.llm.common import read_table
+from lendlake.llm import (
+    chat, decontamination, language, licenses, quality, repeats, simhash, tokencount, warc, wordpieces,
+)
+from lendlake.llm.common import packed, read_table
+
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer file in ``tokenizer_dir``, or in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def encoding_digests(encoded: DataFrame) -> DataFrame:
+    """Token count, and SHA-256 of the ids as little-endian 32-bit integers and of the decoded text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+        for batch in batches:
+            lists, (text, ends) = batch.column("ids"), packed(batch.column("decoded"))
+            ids, at = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
+            columns = [
+                batch.column("doc_id"),
+                pa.array(np.diff(at), pa.int64()),
+                pa.array([digest(ids[i:j]) for i, j in zip(at[:-1], at[1:])], pa.string()),
+                pa.array([digest(text[i:j]) for i, j in zip(ends[:-1], ends[1:])], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encoded.select("doc_id", "ids", "decoded").mapInArrow(run, schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -57,3 +92,58 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encoding_digests(wordpieces.encode_texts(docs, tokenizer_path(tokenizer_dir)))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, exactly or reworded."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels of every document, with the places of three fixed phrases."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    places, finds = F.col("license.places"), F.col("license.finds")
+    words = F.transform(places, lambda p: p["word"])
+    base = F.transform(places, lambda p: p["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    surest = F.array_max(F.concat(F.array(F.lit(0.0)), F.transform(finds, lambda f: f["confidence"])))
+    return licenses.scan_licenses(docs).select(
+        "doc_id",
+        F.col("license.n_words").alias("n_words"),
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, F.transform(finds, lambda f: f["label"]))).alias("labels"),
+        F.greatest(surest, F.when(F.size(places) > 0, 0.5).otherwise(0.0)).alias("score"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokencount.count_tokens(docs, tokenizer_path(tokenizer_dir)).select("doc_id", "n_words", "n_tokens")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them, chosen by id, is kept out of the training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    model = language.train(docs.where(fold != 2))
+    return language.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "trusted"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the web archives written for it."""
+    index = warc.write_archives(read_table(spark, data_dir, "pages"))
+    return warc.read_records(index).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    )

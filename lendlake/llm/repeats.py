@@ -25,7 +25,7 @@ from lendlake.llm.common import packed, saved, text_slices
 from lendlake.llm.suffixes import permuted_prefixes, suffix_array
 
 GRAM = 32
-SHARD_BYTES = 1 << 16
+SHARD_BYTES = 1 << 15
 #: An anchor with more differing pieces than this is settled window by window.
 PIECE_LIMIT = 2048
 LAST_ID = (1 << 63) - 1
@@ -256,24 +256,35 @@ def _later(rows: DataFrame, match: int) -> DataFrame:
     return rows.join(first, ["anchor", "digest"]).where(F.struct("doc", "place") > F.col("first")).select(*_span(match=match))
 
 
+def _differing(pieces: DataFrame) -> DataFrame:
+    """The anchors that have pieces with different bytes, and how many."""
+    return (
+        pieces.select("anchor", "digest").distinct()
+        .groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    )
+
+
 def repeated_spans(rows: DataFrame, match: int) -> DataFrame:
     """Byte spans ``start`` to ``end`` of each document (doc, tie) that occur earlier; they may overlap."""
-    repeated = _anchors(rows, match).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Saved, so that the joins can split an anchor that holds many rows.
+    repeated = saved(
+        _anchors(rows, match).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+        "repeated-anchors",
+    )
     pieces = saved(_pieces(rows, match).join(repeated, "anchor", "left_semi"), "repeated-pieces")
-    distinct = pieces.groupBy("anchor", "digest").agg(F.min(F.struct("doc", "place")).alias("first"))
-    differing = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     asks = (
-        distinct.join(differing, "anchor")
+        pieces.join(_differing(pieces), "anchor")
+        .groupBy("anchor", "digest", "n").agg(F.min(F.struct("doc", "place")).alias("first"))
         .select("first.*", "anchor", (F.col("n") > PIECE_LIMIT).alias("crowded"))
         .groupBy("doc", F.shiftright("place", 40).alias("tie"))
         .agg(F.collect_list(F.struct("place", "anchor", "crowded")).alias("asks"))
     )
     halves = saved(_cut(rows.select("doc", "tie", "text").join(asks, ["doc", "tie"]), match), "differing-pieces")
-    distinct = halves.groupBy("anchor", "digest").agg(F.min(F.struct("doc", "place", "piece")).alias("first"))
-    differing = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (
-        distinct.join(differing, "anchor").select("anchor", "first.*")
+        halves.join(_differing(halves), "anchor", "left_semi")
+        .groupBy("anchor", "digest").agg(F.min(F.struct("doc", "place", "piece")).alias("first"))
+        .select("anchor", "first.*")
         .repartition(parts, "anchor").sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _shard_spans(batches, match), SPAN_SCHEMA)
     )

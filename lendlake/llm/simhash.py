@@ -48,7 +48,7 @@ def text_fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row.
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed long) of every row.
 
     A-Z are lower-cased and words split at ASCII white space. A text of fewer
     words than a shingle counts as one shingle; null and blank texts get 0.
@@ -60,10 +60,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
             raw = data.tobytes()
             values = [text_fingerprint(raw[a:b], shingle_words) for a, b in zip(offsets[:-1], offsets[1:])]
             signed = np.array(values, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(signed)], ["doc_id", "fingerprint"])
+            columns = [part.column("doc_id"), part.column("text_hash"), pa.array(signed)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -213,9 +215,9 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document with its fingerprint and near-duplicate component.
 
-    Returns ``doc_id``, ``fingerprint`` (long), ``component_id`` (the smallest
-    doc_id reachable over links, itself included) and ``component_root`` (the
-    component's least fingerprint). Repeated rows give repeated results; a null
+    Returns ``doc_id``, ``text_hash``, ``fingerprint`` (long), ``component_id``
+    (the smallest doc_id reachable over links, itself included) and
+    ``component_root`` (the component's least fingerprint). Repeated rows give repeated results; a null
     id takes part but is never a component's smallest id, unless it has no other.
     """
     rows = saved(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
@@ -226,4 +228,6 @@ def near_duplicates(
     )
     named = member.groupBy("component_root").agg(F.min("first_id").alias("component_id"))
     classes = saved(member.join(named, "component_root").select("fingerprint", "component_root", "component_id"), "classes")
-    return rows.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", "component_root")
+    return rows.join(classes, "fingerprint", "left").select(
+        "doc_id", "text_hash", "fingerprint", "component_id", "component_root"
+    )
