@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ RANK = 126
 #: Passages are taken in blocks of at most so many, and so many characters, which bounds what tasks
 #: receive. With at most twice RANK passages, half of what tells them apart stays in the latent space.
 BLOCK_PASSAGES, BLOCK_CHARS = 2 * RANK, 4 << 20
-#: Terms in more than this share of all documents tell nothing and weigh nothing.
-COMMON_SHARE = 0.1
+#: Terms in more than this share of all documents, and in more than so many, tell nothing and weigh nothing.
+COMMON_SHARE, COMMON_DOCUMENTS = 0.1, 20
 MIN_WINDOW = 16
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
@@ -78,7 +79,7 @@ def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.n
             data, offsets = packed(part.column("text"))
             raw = data.tobytes()
             for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
-                seen[[known[w] for w in known.keys() & set(words_of(raw[a:b]))]] += 1
+                seen[[known[w] for w in known.keys() & words_of(raw[a:b])]] += 1
             documents += part.num_rows
         seen[-1] = documents
         some = np.flatnonzero(seen)
@@ -119,8 +120,9 @@ def prepare(docs: DataFrame, passages: list[tuple[int | None, str]]) -> Block:
     split = [words_of(text.encode()) for _, text in passages]
     terms = {w: i for i, w in enumerate(sorted({w for words in split for w in words}))}
     seen, documents = document_frequencies(docs, terms)
-    weight = np.where(seen > COMMON_SHARE * documents, 0, np.log((documents + 1) / (seen + 1)))
-    if documents < 1 / COMMON_SHARE or not weight.any():
+    common = seen > max(COMMON_SHARE * documents, COMMON_DOCUMENTS)
+    weight = np.where(common, 0, np.log((documents + 2) / (seen + 1)))
+    if not weight.any():
         weight = np.ones(len(terms))
     coded = [[terms[w] for w in words] for words in split]
     item = np.repeat(np.arange(len(coded)), [len(c) for c in coded])
@@ -223,9 +225,9 @@ def find_leaks(
             for part in text_slices(batches, limit=1 << 19):
                 data, offsets = packed(part.column("text"))
                 raw = data.tobytes()
-                coded = [[code(w, -1) for w in words_of(raw[a:b])] for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
+                coded = [list(map(code, words_of(raw[a:b]), repeat(-1))) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 ends = np.r_[0, np.cumsum([len(c) for c in coded])]
-                words = np.fromiter((w for c in coded for w in c), np.int64, ends[-1])
+                words = np.fromiter(chain.from_iterable(coded), np.int64, ends[-1])
                 ids, found = part.column("doc_id").to_pylist(), []
                 for text, item, start, end, cosine in search(words, ends, known, min_cosine):
                     passage, answer = known.passages[item], known.answers[item]
