@@ -115,4 +115,5 @@ def quality_rules(
         F.filter(F.split(text, SPACE + "+"), lambda w: w != "").alias("words"),
         F.split(text, "\n").alias("lines"),
     )
-    return docs.withColumn("quality", bound(bound(parts, measures), verdict))
+    # A generator is evaluated once; a filter on the verdict would repeat a plain expression.
+    return docs.withColumn("quality", F.explode(F.transform(F.array(bound(parts, measures)), verdict)))
