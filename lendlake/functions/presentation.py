@@ -31,9 +31,11 @@ def percent_text(numerator: Column, denominator: Column, digits: int = 2) -> Col
     a trailing '%'. Integer arithmetic keeps the rounding exact; a zero or
     null denominator gives null text."""
     scale = 10 ** digits
-    num = numerator.cast("decimal(38,0)")
-    den = F.nullif(denominator, F.lit(0)).cast("decimal(38,0)")
-    units = F.floor((num * F.lit(200 * scale) + den) / (den * F.lit(2))).cast("bigint")
+    num = numerator.cast("decimal(28,0)")
+    den = F.nullif(denominator, F.lit(0)).cast("decimal(28,0)")
+    doubled = num * F.lit(200 * scale) + den
+    # Division of decimals rounds its quotient, so take the remainder off and divide evenly.
+    units = F.call_function("div", doubled - F.pmod(doubled, den * F.lit(2)), den * F.lit(2))
     whole = F.floor(units / F.lit(scale)).cast("bigint").cast("string")
     frac = F.lpad(F.pmod(units, F.lit(scale)).cast("string"), digits, "0")
     text = F.concat(whole, F.lit("."), frac, F.lit("%")) if digits else F.concat(whole, F.lit("%"))

@@ -431,18 +431,18 @@ def snapshot_extract(
     cutoff: dt.datetime | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Save the core credit ledger as of ``cutoff`` (default: the latest
-    change time, exclusive) partitioned by biz_date, and return the saved copy
+    """Save the core credit ledger as of ``cutoff`` (exclusive; default: just
+    after the latest change, so every row) partitioned by biz_date, and return the saved copy
     so every later comparison reads the same rows."""
     from lendlake.session import run_folder
 
     credits = read_table(spark, data_dir, "credit_apps")
     if cutoff is None:
-        cutoff = latest_value(credits, "updated_at")
+        cutoff = latest_value(credits, "updated_at") + dt.timedelta(microseconds=1)
     target = out_dir or run_folder(spark, "snapshot_extract")
     snapshot_rows(credits, cutoff).write.mode("overwrite").partitionBy("biz_date").parquet(target)
     saved = spark.read.parquet(target)
     return saved.select(*[F.col(c).cast(credits.schema[c].dataType) for c in CREDIT_COLUMNS])
 
 
-SNAPSHOT_EXTRACT_SQL = "SELECT * FROM credit_apps WHERE updated_at < (SELECT max(updated_at) FROM credit_apps)"
+SNAPSHOT_EXTRACT_SQL = "SELECT * FROM credit_apps WHERE updated_at IS NOT NULL"

@@ -43,6 +43,16 @@ def publish_daily_risk_report(
     return spark.read.parquet(path)
 
 
+def risk_report_snapshot(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, report_root: str | None = None
+) -> DataFrame:
+    """Publish the daily risk report under ``as_of`` (default: the latest
+    business day of either ledger) and return the stored snapshot."""
+    x = Extracts(spark, data_dir)
+    as_of = as_of or max(latest_value(x.credit_apps, "biz_date"), latest_value(x.draw_requests, "biz_date"))
+    return publish_daily_risk_report(spark, data_dir, as_of, report_root or run_folder(spark, "risk_reports"))
+
+
 # Names of the consistency checks, in reporting order.
 GATE_CHECKS = ["recon_not_matched", "orphan_draws", "unknown_credit_status", "repeated_draw_rows"]
 

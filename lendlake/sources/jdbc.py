@@ -25,7 +25,7 @@ class Source:
 
     url: str
     user: str | None = None
-    password: str | None = None
+    password: str | None = field(default=None, repr=False)
     driver: str | None = None
     fetch_size: int = 10_000
     options: dict[str, str] = field(default_factory=dict)

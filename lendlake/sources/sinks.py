@@ -27,6 +27,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Write ``df`` as the one partition ``column=value``, replacing it even when
+    ``df`` is empty."""
+    df.drop(column).write.mode("overwrite").parquet(snapshot_path(path, column, str(value)))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
