@@ -2,10 +2,10 @@
 
 A case reaches its first stage at the earliest event of that stage, and each
 later stage at its earliest event strictly after the previous stage was
-reached; an unreached stage ends the case. Each step is a join of that
-stage's events with the previous reach times on the case key followed by a
-grouped minimum, so no case's events are ever gathered into one list and a
-case with very many events is reduced by partial aggregation.
+reached; an unreached stage ends the case. The reach times found so far are
+carried along: each further stage is one left join with its events on the
+case key and a grouped minimum, which needs no shuffle of its own. No case's
+events are ever gathered into one list.
 """
 
 from __future__ import annotations
@@ -38,20 +38,17 @@ def stage_reach_times(
     ev = events.select(case_col, clean_code(stage_col).alias("_stage"), F.col(time_col).alias("_t")).where(
         F.col("_stage").isin(list(stages))
     )
-    first = reach_column(stages[0])
-    reach = ev.where(F.col("_stage") == stages[0]).groupBy(case_col).agg(F.min("_t").alias(first))
-    previous = first
+    reached = [reach_column(stages[0])]
+    reach = ev.where(F.col("_stage") == stages[0]).groupBy(case_col).agg(F.min("_t").alias(reached[0]))
     for stage in stages[1:]:
-        col = reach_column(stage)
-        step = (
-            ev.where(F.col("_stage") == stage)
-            .join(reach.select(case_col, previous).where(F.col(previous).isNotNull()), case_col)
-            .where(F.col("_t") > F.col(previous))
-            .groupBy(case_col)
-            .agg(F.min("_t").alias(col))
+        step = ev.where(F.col("_stage") == stage).select(case_col, "_t")
+        after = F.when(F.col("_t") > F.col(reached[-1]), F.col("_t"))
+        reach = (
+            reach.join(step, case_col, "left")
+            .groupBy(case_col, *reached)
+            .agg(F.min(after).alias(reach_column(stage)))
         )
-        reach = reach.join(step, case_col, "left")
-        previous = col
+        reached.append(reach_column(stage))
     return reach
 
 

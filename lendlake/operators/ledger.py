@@ -88,33 +88,32 @@ def pending_as_one(status: Column) -> Column:
     return F.when(status == "PROCESSING", F.lit("PENDING")).otherwise(status)
 
 
-def qualifying_draws(credits: DataFrame, draws: DataFrame) -> DataFrame:
-    """Successful current draws made on or after their credit's decision.
-
-    Joins on app_id. The drawdown side is heavily skewed toward a few credit
-    lines; the credit side has one row per key, so adaptive execution may
-    split the hot partitions of the drawdown side (skew join) or broadcast the
-    credit side when its measured size is small. A null ``decided_at`` lets no
-    draw qualify.
+def draw_totals(credits: DataFrame, draws: DataFrame) -> DataFrame:
+    """Per app_id: count, exact amount and first time of the successful
+    current draws made on or after the credit's decision.
+
+    A few credit lines hold a large share of all draws, so draws are reduced
+    to one row per credit and day before they meet the credits. The time of
+    day matters only on the decision day, whose draws are compared one by one
+    under the key (app_id, day). A null ``decided_at`` lets no draw qualify.
     """
-    decided = credits.where(F.col("decided_at").isNotNull()).select("app_id", "decided_at")
+    decided = credits.where(F.col("decided_at").isNotNull()).select(
+        "app_id", "decided_at", F.to_date("decided_at").alias("_day")
+    )
     success = draws.where(F.col("status") == "SUCCESS").select(
-        "draw_id", "app_id", F.col("borrower_id").alias("draw_borrower_id"), "amount", "requested_at", "biz_date"
+        "app_id", "amount", "requested_at", F.to_date("requested_at").alias("_day")
     )
-    return success.join(decided, "app_id").where(F.col("requested_at") >= F.col("decided_at"))
-
-
-def draw_totals(qualified: DataFrame) -> DataFrame:
-    """Per app_id: qualifying draw count, exact drawn amount, first draw time.
-
-    The aggregation is partial (map-side) before the shuffle, so a credit
-    line holding a large share of all draws is reduced to one row per task
-    before it moves.
-    """
-    return qualified.groupBy("app_id").agg(
-        F.count("*").alias("draws"),
-        F.sum("amount").alias("drawn_amount"),
-        F.min("requested_at").alias("first_draw_at"),
+    daily = (
+        success.join(decided, ["app_id", "_day"], "left")
+        .where(F.col("decided_at").isNull() | (F.col("requested_at") >= F.col("decided_at")))
+        .groupBy("app_id", "_day")
+        .agg(F.count("*").alias("_n"), F.sum("amount").alias("_amount"), F.min("requested_at").alias("_first"))
+    )
+    decision_days = decided.select("app_id", F.col("_day").alias("_decided_on"))
+    return daily.join(decision_days, "app_id").where(F.col("_day") >= F.col("_decided_on")).groupBy("app_id").agg(
+        F.sum("_n").alias("draws"),
+        F.sum("_amount").cast("decimal(28,2)").alias("drawn_amount"),
+        F.min("_first").alias("first_draw_at"),
     )
 
 

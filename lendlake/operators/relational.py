@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", chunks: int = 256
+) -> DataFrame:
+    """Join ``rows`` to ``lookup`` (inner, left_semi or left_anti) where one
+    key may hold a large share of ``rows``.
+
+    The rows of a key are dealt into ``chunks`` by their hash. ``lookup``
+    first meets the distinct (key, chunk) pairs, then each pair meets its own
+    rows, so no task receives all rows of a key. A null key matches nothing.
+    """
+    dealt = rows.withColumn("_chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks)))
+    pairs = dealt.select(*on, "_chunk").distinct().join(lookup, list(on), "inner" if how == "inner" else "left_semi")
+    return dealt.join(pairs, [*on, "_chunk"], how).drop("_chunk")
+
+
 def outer_join(
     left: DataFrame,
     right: DataFrame,
@@ -28,12 +43,21 @@ def outer_join(
 
     Adaptive execution can split a skewed partition only on the preserved
     side of an outer join. With ``skewed_optional_side`` a left join is run as
-    an inner join (which can be split on either side) plus the preserved rows
-    without a match, so a key holding a large share of the optional side is
-    spread over many tasks. The result is the same.
+    a ``spread_join`` plus the preserved rows whose key is not among the
+    distinct matching keys, so a key holding a large share of the optional
+    side is spread over many tasks. The result is the same.
     """
     if how not in ("left", "right", "full"):
         raise ValueError("how must be left, right or full")
+    if skewed_optional_side and how == "left":
+        matching = right if match_filter is None else right.where(match_filter)
+        own, optional = ([c for c in side.columns if c not in on] for side in (left, right))
+        packed = left.select(*on, F.struct(*left.columns).alias("_left"))
+        matched = spread_join(matching, packed, on).select(*on, *[F.col(f"_left.{c}") for c in own], *optional)
+        unmatched = left.join(matching.select(*on).distinct(), list(on), "left_anti").select(
+            *on, *own, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in optional]
+        )
+        return matched.union(unmatched)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in on], *[c for c in right.columns if c not in on])
     cond = None
     for k in on:
@@ -43,14 +67,6 @@ def outer_join(
         cond = cond & match_filter
     rest_left = [left[c] for c in left.columns if c not in on]
     rest_right = [r[c] for c in r.columns if not c.startswith("_r_")]
-    if skewed_optional_side and how == "left":
-        matched = left.join(r, cond, "inner").select(*[left[k] for k in on], *rest_left, *rest_right)
-        unmatched = left.join(r, cond, "left_anti").select(
-            *[F.col(k) for k in on],
-            *[F.col(c) for c in left.columns if c not in on],
-            *[F.lit(None).cast(r.schema[c].dataType).alias(c) for c in r.columns if not c.startswith("_r_")],
-        )
-        return matched.unionByName(unmatched)
     joined = left.join(r, cond, how)
     keys = [F.coalesce(left[k], r[f"_r_{k}"]).alias(k) if how != "left" else left[k] for k in on]
     return joined.select(*keys, *rest_left, *rest_right)
@@ -72,8 +88,9 @@ def whitelist_filter(df: DataFrame, members: DataFrame, key: str, mode: str, fla
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``child`` whose key occurs in no row of ``parent``."""
-    return child.join(parent.select(*keys).distinct(), list(keys), "left_anti")
+    """Rows of ``child`` whose key occurs in no row of ``parent``; one key may
+    hold a large share of ``child``."""
+    return spread_join(child, parent.select(*keys).distinct(), keys, "left_anti")
 
 
 def multi_dim_aggregate(

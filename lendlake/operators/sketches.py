@@ -1,64 +1,30 @@
-"""One-pass frequency sketch for heavy keys.
-
-``heavy_hitters`` runs a Misra-Gries summary inside every task (vectorised
-over Arrow batches), so each task ships at most ``capacity`` counters instead
-of one row per distinct key. Summed summaries undercount any key by at most
-``rows / (capacity + 1)``, which bounds both the reported counts and which
-keys can cross the share threshold.
-"""
+"""One-pass frequency sketch for heavy keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _summary_schema(key_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("key", key_type, True),
-            T.StructField("count", T.LongType(), False),
-            T.StructField("is_total", T.BooleanType(), False),
-        ]
-    )
-
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            rows += len(keys)
-            if keys.empty:
-                continue
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index, "count": counters.values.astype("int64"), "is_total": False})
-        total = pd.DataFrame({"key": [None], "count": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
 
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-null rows of ``key``.
 
-    Returns ``key`` and ``approx_rows`` (an undercount by at most
-    ``rows / (capacity + 1)``). Every key at or above ``min_share`` is
-    reported; no key below ``min_share - 1 / (capacity + 1)`` is.
+    Returns ``key`` and ``approx_rows``, which overcounts by at most a
+    twentieth of ``min_share`` of the rows. Every key at or above
+    ``min_share`` is reported; no key below 95% of it is. Each task keeps a
+    frequent-items sketch whose size follows from ``min_share``, not from the
+    data; Spark's largest sketch allows a ``min_share`` down to 0.00006.
     """
-    key_type = df.schema[key].dataType
-    summaries = df.select(F.col(key).alias("key")).mapInPandas(_misra_gries(capacity), _summary_schema(key_type))
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    rows = merged.where("is_total").agg(F.sum("count")).scalar()
-    slack = 1.0 / (capacity + 1)
-    return merged.where(
-        ~F.col("is_total") & (F.col("count") >= F.lit(min_share - slack) * rows)
-    ).select(F.col("key").alias(key), F.col("count").alias("approx_rows"))
+    tracked = math.ceil(60 / min_share)
+    longest = math.ceil(1.1 / min_share)
+    name = key.replace("`", "``")
+    sketch = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{name}`, {longest}, {tracked})").alias("top"), F.count("*").alias("rows")
+    )
+    return (
+        sketch.select("rows", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= F.col("rows") * F.lit(min_share))
+        .select(F.col("top.item").alias(key), F.col("top.count").alias("approx_rows"))
+    )

@@ -14,11 +14,10 @@ from lendlake.operators.ledger import (
     current_credits,
     current_draws,
     draw_totals,
-    qualifying_draws,
     ratio,
     with_draw_totals,
 )
-from lendlake.operators.relational import orphan_rows, outer_join
+from lendlake.operators.relational import orphan_rows, outer_join, spread_join
 from lendlake.operators.stats import exact_quantiles, seconds_between
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, clean_sql, with_ctes
 from lendlake.sources.tables import Extracts, read_table
@@ -147,8 +146,7 @@ def link_drawdowns(spark: SparkSession, data_dir: str, as_of: dt.date | None = N
     draws = current_draws(x.draw_requests)
     if as_of is not None:
         draws = draws.where(F.col("biz_date") <= F.lit(as_of))
-    totals = draw_totals(qualifying_draws(credits, draws))
-    return with_draw_totals(credits, totals).select(
+    return with_draw_totals(credits, draw_totals(credits, draws)).select(
         "app_id", "status", "credit_limit", "draws", "drawn_amount", "first_draw_at"
     )
 
@@ -195,7 +193,7 @@ def draws_before_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     credits = current_credits(x.credit_apps, clean=False).select("app_id", "decided_at")
     draws = current_draws(x.draw_requests).select("draw_id", "app_id", "requested_at")
-    joined = draws.join(credits, "app_id").where(
+    joined = spread_join(draws, credits, ["app_id"]).where(
         F.col("decided_at").isNull() | (F.col("requested_at") < F.col("decided_at"))
     )
     return joined.select(
@@ -217,8 +215,8 @@ WHERE c.decided_at IS NULL OR d.requested_at < c.decided_at"""
 def orphan_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current draws whose app_id occurs in no credit ledger row."""
     x = Extracts(spark, data_dir)
-    draws = current_draws(x.draw_requests)
-    return orphan_rows(draws, x.credit_apps, ["app_id"]).select("draw_id", "app_id", "status", "amount", "biz_date")
+    draws = current_draws(x.draw_requests).select("draw_id", "app_id", "status", "amount", "biz_date")
+    return orphan_rows(draws, x.credit_apps, ["app_id"]).select(*draws.columns)
 
 
 ORPHAN_DRAWDOWNS_SQL = with_ctes(CURRENT_DRAWS_SQL) + """
@@ -255,7 +253,7 @@ def _first_success_after_decision(x: Extracts) -> DataFrame:
     """APPROVED current credits with the time of their first current SUCCESS
     draw at or after the decision (null when none)."""
     credits = current_credits(x.credit_apps).where(F.col("status") == "APPROVED")
-    totals = draw_totals(qualifying_draws(credits, current_draws(x.draw_requests)))
+    totals = draw_totals(credits, current_draws(x.draw_requests))
     return credits.join(totals.select("app_id", "first_draw_at"), "app_id", "left")
 
 

@@ -10,8 +10,8 @@ before the credit's own application, so no label leaks into the features.
 
 The split is by decision time: credits decided in the earliest share of the
 period train a logistic regression (Spark ML, distributed), the rest are held
-out. Held-out credits decided within 30 days of the last observed draw are
-left unlabelled, because their window is not yet complete.
+out. Credits decided within 30 days of the last observed draw do neither and
+are left unlabelled, because their window is not yet complete.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ from lendlake.operators.ledger import (
     current_draws,
     draw_totals,
     previous_in_order,
-    qualifying_draws,
     running_before,
 )
 from lendlake.operators.profiles import profile_dimension
 from lendlake.plans.monitors import quote_changes
+from lendlake.session import run_folder
 from lendlake.sources.tables import Extracts
 
 CATEGORICAL = ["product", "segment", "channel"]
@@ -73,16 +73,21 @@ def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
     days, so a borrower with a very long history is not sorted in one task."""
     credits = current_credits(x.credit_apps)
     day = F.to_date("applied_at")
-    credits = running_before(
-        credits, ["borrower_id"], ["applied_at", "app_id"], day,
-        {"prior_apps": F.lit(1), "prior_approved": (F.col("status") == "APPROVED").cast("int")},
+    # An approval counts from its decision on: before that, an applicant's later success is not known.
+    applications = credits.withColumns({"_t": F.col("applied_at"), "_approval": F.lit(0)})
+    approvals = credits.where((F.col("status") == "APPROVED") & F.col("decided_at").isNotNull()).withColumns(
+        {"_t": F.greatest("applied_at", "decided_at"), "_approval": F.lit(1)}
     )
+    credits = running_before(
+        applications.unionByName(approvals), ["borrower_id"], ["_t", "_approval", "app_id"], F.to_date("_t"),
+        {"prior_apps": F.lit(1) - F.col("_approval"), "prior_approved": F.col("_approval")},
+    ).where(F.col("_approval") == 0).drop("_t", "_approval")
     credits = previous_in_order(credits, ["borrower_id"], ["applied_at", "app_id"], "annual_rate", day, "_prev_rate")
     credits = credits.withColumn(
         "rate_change", F.coalesce((F.col("annual_rate") - F.col("_prev_rate")).cast("double"), F.lit(0.0))
     )
     approved = credits.where((F.col("status") == "APPROVED") & F.col("decided_at").isNotNull())
-    first = draw_totals(qualifying_draws(approved, current_draws(x.draw_requests))).select("app_id", "first_draw_at")
+    first = draw_totals(approved, current_draws(x.draw_requests)).select("app_id", "first_draw_at")
     within = F.col("first_draw_at") <= F.col("decided_at") + F.make_interval(days=F.lit(horizon_days))
     dims = profile_dimension(x.borrowers, x.risk_bands).select(
         "borrower_id", "city_tier", "segment", "channel", "risk_score"
@@ -111,23 +116,26 @@ def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_oh" for c in CATEGORICAL]], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_and_score(rows: DataFrame, train_share: float, labelled_until) -> DataFrame:
     """Train on the earliest ``train_share`` of ``rows`` by decision time and
-    score every row. Rows decided after the training cut are held out when
-    their label window ends by ``labelled_until`` and unlabelled otherwise."""
+    score every row. Rows decided after the training cut are held out. Rows
+    whose label window ends after ``labelled_until`` are unlabelled and do
+    neither."""
     cut = rows.select(F.percentile_approx("decided_at", train_share, 10000)).first()[0]
     rows = rows.withColumn(
         "split",
-        F.when(F.col("decided_at") <= wall_clock(cut), F.lit("train"))
-        .when(F.col("_label_end") <= wall_clock(labelled_until), F.lit("holdout"))
-        .otherwise(F.lit("unlabelled")),
+        F.when(F.col("_label_end") > wall_clock(labelled_until), F.lit("unlabelled"))
+        .when(F.col("decided_at") <= wall_clock(cut), F.lit("train"))
+        .otherwise(F.lit("holdout")),
     )
     fitted = _pipeline().fit(rows.where(F.col("split") == "train"))
     return fitted.transform(rows).withColumn("score", vector_to_array("probability")[1])
@@ -143,6 +151,10 @@ def draw_propensity_model(
     rows = propensity_features(x, horizon_days).withColumn(
         "_label_end", F.col("decided_at") + F.make_interval(days=F.lit(horizon_days))
     )
+    # Written once: the cut, the indexer, the fit and the scores all read them.
+    features = run_folder(spark, "propensity_features")
+    rows.write.mode("overwrite").parquet(features)
+    rows = spark.read.parquet(features)
     last_draw = x.draw_requests.agg(F.max("requested_at")).first()[0]
     scored = fit_and_score(rows, train_share, last_draw)
     return scored.select(

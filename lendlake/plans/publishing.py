@@ -27,7 +27,14 @@ from lendlake.plans.ledger import latest_value
 from lendlake.plans.profiles import column_width_profile
 from lendlake.plans.reconciliation import VERDICTS_SQL
 from lendlake.plans.reports import risk_report_sql, risk_report
-from lendlake.sources.sinks import complete_snapshots, read_snapshots, write_report, write_snapshot
+from lendlake.sources.sinks import (
+    complete_snapshots,
+    is_complete,
+    read_snapshots,
+    snapshot_path,
+    write_report,
+    write_snapshot,
+)
 from lendlake.sources.tables import Extracts
 from lendlake.session import run_folder
 
@@ -74,7 +81,8 @@ def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown = current_credits(x.credit_apps, clean=False).agg(
         F.count_if(F.coalesce(map_code(status, core).isNull(), F.lit(True))).alias("violations")
     )
-    draws = x.draw_requests
+    # Failure texts can be long; their digest tells repeats apart just as well.
+    draws = x.draw_requests.withColumn("fail_reason", F.sha2("fail_reason", 256))
     repeated = draws.agg(F.count("*").alias("_n")).select(
         (F.col("_n") - draws.distinct().agg(F.count("*")).scalar()).alias("violations")
     )
@@ -91,7 +99,9 @@ def report_publication_gate(
 ) -> DataFrame:
     """Run the consistency checks, always write the check table, and publish
     the daily risk report for ``as_of`` (default: the latest business day)
-    only when every check passed. Returns the stored check table."""
+    only when every check passed. If an earlier run for the day published a
+    report and this one fails, that report is emptied. Returns the stored
+    check table."""
     as_of = as_of or latest_value(Extracts(spark, data_dir).credit_apps, "biz_date")
     root = report_root or run_folder(spark, "reports")
     path = write_snapshot(
@@ -100,6 +110,12 @@ def report_publication_gate(
     checks = spark.read.parquet(path)
     if all(row.passed for row in checks.select("passed").collect()):
         publish_daily_risk_report(spark, data_dir, as_of, root)
+        return checks
+    reports = os.path.join(root, "daily_risk_report")
+    earlier = snapshot_path(reports, "as_of", as_of.isoformat())
+    if is_complete(spark, earlier):
+        nothing = spark.createDataFrame([], spark.read.parquet(earlier).schema)
+        write_snapshot(nothing, reports, "as_of", as_of.isoformat())
     return checks
 
 
@@ -271,7 +287,7 @@ def daily_batch_run(
         steps.append(("daily_risk_report", "withheld", 0))
         steps.append(("monitors", "withheld", 0))
     else:
-        published = read_snapshots(spark, os.path.join(reports, "daily_risk_report"), "as_of")
+        published = spark.read.parquet(snapshot_path(os.path.join(reports, "daily_risk_report"), "as_of", day.isoformat()))
         steps.append(("daily_risk_report", "published", published.count()))
         price = monitors.price_increase_monitor(spark, data_dir, day, os.path.join(reports, "price_monitor"))
         process = monitors.process_monitor(spark, data_dir, day, os.path.join(reports, "process_monitor"))

@@ -57,8 +57,9 @@ def status_reconciliation_job(
     """The daily two-way reconciliation.
 
     Both extracts are first saved as of one cutoff (rows captured at or
-    before it; all rows when None), so the comparison and every figure beside
-    it read one consistent copy. Then the per-key verdict table, the per-day
+    before it; default: the latest capture time on either side, taken before
+    either extract is read), so the comparison and every figure beside it read
+    one consistent copy. Then the per-key verdict table, the per-day
     totals and the status pair matrix are written next to each other, and
     the stored verdict table is returned.
     """
@@ -67,6 +68,9 @@ def status_reconciliation_job(
     x = Extracts(spark, data_dir)
     target = out_dir or run_folder(spark, "status_reconciliation")
     core, mirror = x.status_core, x.status_mirror
+    if cutoff is None:
+        captured = core.agg(F.max("snapshot_at").alias("at")).union(mirror.agg(F.max("synced_at")))
+        cutoff = captured.agg(F.max("at")).first()[0]
     if cutoff is not None:
         core = core.where(F.col("snapshot_at") <= wall_clock(cutoff))
         mirror = mirror.where(F.col("synced_at") <= wall_clock(cutoff))

@@ -17,7 +17,6 @@ from lendlake.operators.ledger import (
     current_credits,
     current_draws,
     draw_totals,
-    qualifying_draws,
     ratio,
     with_draw_totals,
     zero_money,
@@ -44,8 +43,7 @@ def linked_credits(credit_apps: DataFrame, draw_requests: DataFrame, as_of: dt.d
     can have draws counted)."""
     credits = current_credits(credit_apps, as_of)
     draws = current_draws(draw_requests, as_of)
-    totals = draw_totals(qualifying_draws(credits.where(is_approved()), draws))
-    return with_draw_totals(credits, totals)
+    return with_draw_totals(credits, draw_totals(credits.where(is_approved()), draws))
 
 
 def risk_report(

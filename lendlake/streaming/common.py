@@ -1,7 +1,7 @@
 """Structured Streaming plumbing shared by the stream jobs.
 
-Sources are folders that extract files land in; each micro-batch takes up to
-``files_per_batch`` new files. Sinks are batch logs: every micro-batch writes
+Sources are folders that extract files land in; a micro-batch takes all new
+files, or up to ``files_per_batch`` of them. Sinks are batch logs: every micro-batch writes
 its output under ``batch_id=<n>`` with overwrite, so a batch replayed after a
 failure rewrites the same folder and nothing is counted twice. Progress and
 operator state live in the query's checkpoint folder, so a restarted query
@@ -19,14 +19,14 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
-def read_landing(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(
+    spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files landing anywhere below ``source_dir``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def batch_log_writer(root: str, only: Callable[[DataFrame], DataFrame] | None = None):

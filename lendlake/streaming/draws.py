@@ -152,7 +152,9 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return cleaned.groupBy("draw_id").agg(latest.alias("_row")).select("draw_id", "_row.*")
 
 
-def stream_draw_state(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_draw_state(
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Maintain the table of each draw's current row from the files landing in
     ``source_dir``; ``work_dir`` holds the checkpoint and the change log.
     Returns the table after everything available has been processed."""
@@ -182,7 +184,7 @@ def day_deltas(changes: DataFrame) -> DataFrame:
 
 
 def stream_daily_draw_totals(
-    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running per-day totals of current draws, updated after each batch.
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import clean_code, micros_between, wall_clock_micros
+from lendlake.functions.text import clean_code, micros_between
 from lendlake.schemas import FLOW_EVENTS
 from lendlake.streaming.common import (
     batch_log_writer,
@@ -19,44 +19,26 @@ from lendlake.streaming.common import (
 )
 
 
-def hourly_stage_counts(events: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+def hourly_stage_counts(events: DataFrame) -> DataFrame:
     """Distinct event_ids per one-hour event-time window and stage.
 
     Streaming deduplication on (event_id, stage, window) drops redeliveries.
-    By default no watermark is set, so events arriving hours late still update
-    their own window, and the state keeps every window and key it has seen.
-    With ``allowed_lateness`` (for example ``"72 hours"``) a watermark on
-    event time bounds that state: windows and keys older than the watermark
-    are evicted, and events later than that are no longer counted.
+    Events always update their own window, however late they arrive, so the
+    state keeps every window and key it has seen.
     """
     windowed = events.select("event_id", clean_code("stage").alias("stage"), "event_at").withColumn(
         "window_start", F.window("event_at", "1 hour").start
     )
-    keys = ["event_id", "stage", "window_start"]
-    groups = ["window_start", "stage"]
-    if allowed_lateness:
-        # Watermarks need a zoned timestamp: the wall clock read as UTC is
-        # monotone in event time and independent of the session time zone.
-        windowed = windowed.withColumn(
-            "_event_ts", F.timestamp_micros(wall_clock_micros("event_at"))
-        ).withWatermark("_event_ts", allowed_lateness)
-        windowed = windowed.withColumn("_w", F.window("_event_ts", "1 hour")).drop("_event_ts")
-        keys = [*keys, "_w"]
-        groups = ["_w", *groups]
-    distinct = windowed.dropDuplicates(keys)
-    return distinct.groupBy(*groups).agg(F.count("*").alias("events")).select("window_start", "stage", "events")
+    distinct = windowed.dropDuplicates(["event_id", "stage", "window_start"])
+    return distinct.groupBy("window_start", "stage").agg(F.count("*").alias("events"))
 
 
 def stream_stage_counts_hourly(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str,
-    files_per_batch: int = 1,
-    allowed_lateness: str | None = None,
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain hourly stage counts from event files landing in ``source_dir``;
     each batch logs the windows it updated. Returns the current counts."""
-    counts = hourly_stage_counts(read_landing(spark, source_dir, FLOW_EVENTS, files_per_batch), allowed_lateness)
+    counts = hourly_stage_counts(read_landing(spark, source_dir, FLOW_EVENTS, files_per_batch))
     log_root = os.path.join(work_dir, "updated_windows")
     run_until_caught_up(counts, batch_log_writer(log_root), os.path.join(work_dir, "checkpoint"))
     log = read_batch_log(spark, log_root)
@@ -76,7 +58,11 @@ def late_deliveries(events: DataFrame, max_delay_hours: float = 1.0) -> DataFram
 
 
 def stream_late_event_quarantine(
-    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1, max_delay_hours: float = 1.0
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    files_per_batch: int | None = None,
+    max_delay_hours: float = 1.0,
 ) -> DataFrame:
     """Divert late deliveries to a quarantine table and pass on-time ones to
     the main event table. Returns the quarantine."""

@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lendlake.operators.funnel import stage_counts, stage_reach_times
-from lendlake.operators.ledger import current_credits, current_draws
+from lendlake.operators.ledger import current_credits, current_draws, draw_totals
 from lendlake.operators.profiles import list_members, profile_filter
 from lendlake.operators.reconcile import side_summary, verdict_table
+from lendlake.operators.relational import spread_join
 from lendlake.operators.sketches import heavy_hitters
 from lendlake.operators.stats import exact_quantiles, most_frequent
 from lendlake.operators.validate import split_valid, tag_failures
@@ -58,18 +59,49 @@ def test_heavy_hitters_meet_their_bounds_on_skewed_keys(spark):
     keys = [1] * 3000 + [2] * 400 + [3] * 95 + [None] * 50 + [rng.randint(10, 5000) for _ in range(6500)]
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "app_id long").repartition(7)
-    got = {r.app_id: r.approx_rows for r in heavy_hitters(df, "app_id", 0.01, capacity=50).collect()}
     total = sum(1 for k in keys if k is not None)
     exact = {}
     for k in keys:
         if k is not None:
             exact[k] = exact.get(k, 0) + 1
-    slack = total / 51
-    for k, n in exact.items():
-        if n >= 0.01 * total:
-            assert k in got and n - slack <= got[k] <= n
-        if n < (0.01 - 1 / 51) * total:
-            assert k not in got
+    for share in (0.2, 0.03, 0.01, 0.0004):
+        got = {r.app_id: r.approx_rows for r in heavy_hitters(df, "app_id", share).collect()}
+        for k, n in exact.items():
+            if n >= share * total:
+                assert k in got and n <= got[k] <= n + share / 20 * total
+            if n < 0.95 * share * total:
+                assert k not in got
+
+
+def test_draw_totals_match_brute_force_with_a_hot_line(spark):
+    rng = random.Random(5)
+    hour = dt.timedelta(hours=1)
+    decided = {app: T0 + rng.randint(0, 240) * hour for app in range(1, 30)} | {30: None}
+    credits = spark.createDataFrame(list(decided.items()), "app_id long, decided_at timestamp_ntz")
+    draws = []
+    for _ in range(3000):
+        app = 1 if rng.random() < 0.5 else rng.randint(2, 33)
+        amount = None if rng.random() < 0.1 else Decimal(rng.randint(1, 9999)) / 100
+        draws.append((app, rng.choice(["SUCCESS", "SUCCESS", "FAILED"]), amount, T0 + rng.randint(0, 300) * hour))
+    rows = spark.createDataFrame(draws, "app_id long, status string, amount decimal(18,2), requested_at timestamp_ntz")
+    expected = {}
+    for app, status, amount, at in draws:
+        if status == "SUCCESS" and decided.get(app) and at >= decided[app]:
+            n, total, first = expected.get(app, (0, Decimal(0), at))
+            expected[app] = n + 1, total + (amount or 0), min(first, at)
+    got = {r.app_id: (r.draws, r.drawn_amount or 0, r.first_draw_at) for r in draw_totals(credits, rows).collect()}
+    assert got == expected
+
+
+def test_spread_join_equals_plain_joins_with_hot_repeated_and_null_keys(spark):
+    rng = random.Random(6)
+    rows = [(i, 1 if rng.random() < 0.5 else rng.randint(2, 20)) for i in range(1500)] + [(9000, None), (7, 3), (7, 3)]
+    left = spark.createDataFrame(rows, "id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in (1, 1, 3, 5, 8, 99, None)], "k long, v string")
+    for how in ("inner", "left_semi", "left_anti"):
+        plain = left.join(right, ["k"], how)
+        got = spread_join(left, right, ["k"], how, chunks=8).select(*plain.columns)
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0, how
 
 
 def credit_rows(spark, rows):

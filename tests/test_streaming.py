@@ -99,23 +99,18 @@ def test_late_events_go_to_quarantine_and_on_time_ones_pass(spark, scratch):
     assert sorted(r.event_id for r in main.collect()) == [1, 3]
 
 
-def test_bounded_lateness_evicts_old_windows_and_drops_later_events(spark, scratch):
-    # Late rows are judged against the previous batch's watermark, so the
-    # late file arrives two batches after the watermark has moved past T0.
+def test_events_count_however_late_and_whatever_the_batches(spark, scratch):
     files = [
         [event(1, "APPLY", T0, T0)],
         [event(2, "APPLY", T0 + 10 * H, T0 + 10 * H)],
         [event(4, "APPLY", T0 + 11 * H, T0 + 11 * H)],
-        # made-up event two days late, after the watermark has passed its window
+        # made-up event two days late
         [event(3, "APPLY", T0, T0 + 48 * H)],
     ]
-    results = {}
-    for mode in (None, "2 hours"):
-        landing, work = os.path.join(scratch, f"l{mode}"), os.path.join(scratch, f"w{mode}")
+    for per_batch in (None, 1):
+        landing, work = os.path.join(scratch, f"l{per_batch}"), os.path.join(scratch, f"w{per_batch}")
         for i, rows in enumerate(files):
             land(spark, landing, f"f{i}", rows, FLOW_EVENTS)
-        got = events.stream_stage_counts_hourly(spark, landing, work, allowed_lateness=mode)
-        results[mode] = {(r.window_start, r.stage): r.events for r in got.collect()}
-    later = {(T0 + 10 * H, "APPLY"): 1, (T0 + 11 * H, "APPLY"): 1}
-    assert results[None] == {(T0, "APPLY"): 2, **later}
-    assert results["2 hours"] == {(T0, "APPLY"): 1, **later}
+        got = events.stream_stage_counts_hourly(spark, landing, work, files_per_batch=per_batch)
+        counts = {(r.window_start, r.stage): r.events for r in got.collect()}
+        assert counts == {(T0, "APPLY"): 2, (T0 + 10 * H, "APPLY"): 1, (T0 + 11 * H, "APPLY"): 1}
