@@ -56,7 +56,7 @@ def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sample_features(labelled: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Bucket shares of at most ``rows`` labelled texts: text number, bucket, share; and the labels."""
+    """Bucket shares of at most ``rows`` different labelled texts: text number, bucket, share; and the labels."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -65,7 +65,11 @@ def sample_features(labelled: DataFrame, rows: int) -> tuple[np.ndarray, np.ndar
             columns = [pa.array([x[k].tolist() for x in found], pa.list_(pa.int64())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([part.column("lang"), *columns], ["lang", "buckets", "counts"])
 
-    chosen = labelled.select("text", "lang", F.xxhash64("text").alias("h")).orderBy("h", "lang").limit(rows)
+    # Only texts with a hash low enough for about twice the sample are sorted, so no task reads more than that.
+    hashed = labelled.select("text", "lang", F.xxhash64("text", "lang").alias("h"))
+    share = 2 * rows / max(hashed.agg(F.approx_count_distinct("h")).first()[0], 1)
+    highest = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+    chosen = hashed.where(F.col("h") <= highest).dropDuplicates(["h"]).orderBy("h").limit(rows)
     table = chosen.select("text", "lang").mapInArrow(run, "lang string, buckets array<long>, counts array<long>").toArrow()
     sizes = np.array([len(x) for x in table.column("buckets")], np.int64)
     flat = lambda name: np.array([v for chunk in table.column(name).chunks for v in chunk.flatten().to_numpy()], np.int64)
