@@ -26,6 +26,8 @@ from lendlake.llm.suffixes import permuted_prefixes, suffix_array
 
 GRAM = 32
 SHARD_BYTES = 1 << 15
+#: Text hashed at a time; its arrays fit in a core's cache.
+SLICE_BYTES = 1 << 16
 #: An anchor with more differing pieces than this is settled window by window.
 PIECE_LIMIT = 2048
 LAST_ID = (1 << 63) - 1
@@ -112,7 +114,7 @@ def _span(doc: str = "doc", place: str = "place", match: int = 0) -> list:
 
 def _anchors(rows: DataFrame, match: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=1 << 19):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             anchor = anchor_runs(*packed(part.column("text")), match)[3]
             yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
 
@@ -123,7 +125,7 @@ def _pieces(rows: DataFrame, match: int) -> DataFrame:
     """Every piece with its anchor, a digest of its bytes, and its place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=1 << 19):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             data, offsets = packed(part.column("text"))
             doc, start, windows, anchor = anchor_runs(data, offsets, match)
             raw, begin, digest = data.tobytes(), start + offsets[doc], xxhash.xxh3_64_intdigest
@@ -157,7 +159,7 @@ def _cut(asked: DataFrame, match: int) -> DataFrame:
     digest = xxhash.xxh3_64_intdigest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             data, offsets = packed(part.column("text"))
             raw = data.tobytes()
             asks = part.column("asks")
