@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import micros_between, strip_space
-from lendlake.operators.ledger import current_draws, pending_as_one, previous_in_order, ratio, zero_money
+from lendlake.functions.text import clean_code, micros_between, strip_space
+from lendlake.operators.ledger import (
+    current_draws,
+    draw_order,
+    latest_per_key,
+    pending_as_one,
+    previous_in_order,
+    ratio,
+    zero_money,
+)
 from lendlake.operators.sketches import heavy_hitters
-from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, trim_sql, with_ctes
+from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, clean_sql, trim_sql, with_ctes
 from lendlake.plans.ledger import daily_calendar_counts
 from lendlake.sources.tables import Extracts
 
@@ -302,3 +310,54 @@ SELECT month, count(*)::BIGINT AS merchants, CAST(sum(amt) AS DECIMAL(28,2)) AS
        (sum(amt) FILTER (WHERE rk <= 5))::DOUBLE / nullif(sum(amt)::DOUBLE, 0) AS top5_share,
        sum(amt::DOUBLE * amt::DOUBLE) / nullif(sum(amt)::DOUBLE * sum(amt)::DOUBLE, 0) AS hhi
 FROM r GROUP BY month"""
+
+
+def drawn_amount_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business day, successful draws and their amount as first reported
+    (from the rows that had arrived by the end of the next day) and as known
+    now, with the change between the two."""
+    draws = Extracts(spark, data_dir).draw_requests
+    rows = draws.withColumns({"status": clean_code("status"), "_fail_key": F.md5("fail_reason")})
+    # A draw can only count for days on which one of its rows is a success.
+    candidates = rows.where(_status_is("SUCCESS")).select("draw_id", F.col("biz_date").alias("_day")).distinct()
+    known = rows.join(candidates, "draw_id").where(F.to_date("ingested_at") <= F.date_add("_day", 1))
+    first = latest_per_key(known, ["draw_id", "_day"], draw_order()).where(F.col("biz_date") == F.col("_day"))
+
+    def totals(current: DataFrame, name: str) -> DataFrame:
+        return current.where(_status_is("SUCCESS")).groupBy("biz_date").agg(
+            F.count("*").alias(f"{name}_draws"), F.sum("amount").alias(f"{name}_amount")
+        )
+
+    out = (
+        draws.select("biz_date").distinct()
+        .join(totals(first, "first"), "biz_date", "left")
+        .join(totals(current_draws(draws), "final"), "biz_date", "left")
+    )
+    return out.select(
+        "biz_date",
+        *[
+            column
+            for name in ("first", "final")
+            for column in (
+                F.coalesce(f"{name}_draws", F.lit(0).cast("bigint")).alias(f"{name}_draws"),
+                zero_money(F.col(f"{name}_amount")).alias(f"{name}_amount"),
+            )
+        ],
+        (zero_money(F.col("final_amount")) - zero_money(F.col("first_amount"))).alias("change"),
+    )
+
+
+DRAWN_AMOUNT_RESTATEMENTS_SQL = with_ctes(CURRENT_DRAWS_SQL) + f"""
+, days AS (SELECT DISTINCT biz_date AS day FROM draw_requests),
+k AS (SELECT days.day, d.biz_date, {clean_sql('d.status')} AS status, d.amount,
+             row_number() OVER (PARTITION BY days.day, d.draw_id
+                                ORDER BY requested_at DESC, ingested_at DESC, {clean_sql('d.status')} ASC,
+                                         amount DESC NULLS LAST, merchant_id ASC NULLS LAST) AS rn
+      FROM days JOIN draw_requests d ON d.ingested_at < days.day + INTERVAL 2 DAY),
+a AS (SELECT day, count(*) AS n, sum(amount) AS amt FROM k
+      WHERE rn = 1 AND status = 'SUCCESS' AND biz_date = day GROUP BY day),
+b AS (SELECT biz_date AS day, count(*) AS n, sum(amount) AS amt FROM cd WHERE status = 'SUCCESS' GROUP BY biz_date)
+SELECT days.day AS biz_date, coalesce(a.n, 0)::BIGINT AS first_draws, CAST(coalesce(a.amt, 0) AS DECIMAL(28,2)) AS first_amount,
+       coalesce(b.n, 0)::BIGINT AS final_draws, CAST(coalesce(b.amt, 0) AS DECIMAL(28,2)) AS final_amount,
+       CAST(coalesce(b.amt, 0) - coalesce(a.amt, 0) AS DECIMAL(29,2)) AS change
+FROM days LEFT JOIN a ON a.day = days.day LEFT JOIN b ON b.day = days.day"""

@@ -128,6 +128,26 @@ LEGACY_CREDITS = _schema(
     ("load_file", T.StringType()),
 )
 
+MIGRATED_CREDITS = _schema(
+    ("app_id", T.LongType()),
+    ("borrower_id", T.LongType()),
+    ("product", T.StringType()),
+    ("status", T.StringType()),
+    ("apply_amount", MONEY),
+    ("applied_at", TS),
+    ("loaded_at", TS),
+)
+
+REPAYMENTS = _schema(
+    ("repayment_id", T.LongType()),
+    ("app_id", T.LongType()),
+    ("due_date", T.DateType()),
+    ("paid_at", TS),
+    ("principal", MONEY),
+    ("interest", MONEY),
+    ("status", T.StringType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "borrowers": BORROWERS,
     "credit_apps": CREDIT_APPS,
@@ -140,4 +160,6 @@ TABLES: dict[str, T.StructType] = {
     "flow_events": FLOW_EVENTS,
     "rate_quotes": RATE_QUOTES,
     "legacy_credits": LEGACY_CREDITS,
+    "migrated_credits": MIGRATED_CREDITS,
+    "repayments": REPAYMENTS,
 }
