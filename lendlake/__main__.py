@@ -25,11 +25,12 @@ from lendlake.plans import (
     publishing,
     quality,
     reconciliation,
+    repayments,
     reports,
 )
 from lendlake.session import build_session
 
-MODULES = [reports, ledger, profiles, drawdowns, reconciliation, quality, ingest, monitors, publishing, model]
+MODULES = [reports, ledger, profiles, drawdowns, reconciliation, quality, ingest, monitors, repayments, publishing, model]
 
 
 def jobs() -> dict:
