@@ -196,8 +196,35 @@ def _cut(asked: DataFrame, match: int) -> DataFrame:
     return asked.mapInArrow(run, "anchor long, digest long, doc long, place long, piece binary")
 
 
+def trim_pieces(pieces: list[bytes], match: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Pieces cut to their first and last window whose hash occurs twice; their rows, and the bytes cut in front.
+
+    A window that occurs twice always stays. The hash decides nothing else.
+    """
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    begin = np.cumsum(sizes) - sizes
+    hashes = gram_hashes(np.frombuffer(b"".join(pieces), np.uint8), match)
+    owner = np.repeat(np.arange(len(pieces)), sizes - match + 1)
+    before = np.cumsum(sizes - match + 1) - (sizes - match + 1)
+    offset = np.arange(len(owner)) - before[owner]
+    hashes = hashes[begin[owner] + offset]
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    twice = np.zeros(len(hashes), bool)
+    twice[order[1:][equal]] = twice[order[:-1][equal]] = True
+    found = np.flatnonzero(twice)
+    rows, first = np.unique(owner[found], return_index=True)
+    last = np.append(first[1:], len(found))[: len(first)] - 1
+    start, stop = offset[found[first]], offset[found[last]] + match
+    return [pieces[r][a:b] for r, a, b in zip(rows.tolist(), start.tolist(), stop.tolist())], rows, start
+
+
 def shared_windows(pieces: list[bytes], doc: np.ndarray, place: np.ndarray, match: int) -> tuple[np.ndarray, ...]:
     """Spans of the windows in ``pieces`` that also start at an earlier place among them."""
+    pieces, rows, cut = trim_pieces(pieces, match)
+    if not pieces:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    doc, place = doc[rows], place[rows]
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     text = b"\0".join(pieces) + b"\0"
     begin = np.cumsum(sizes + 1) - sizes - 1
@@ -208,7 +235,7 @@ def shared_windows(pieces: list[bytes], doc: np.ndarray, place: np.ndarray, matc
     owner = np.repeat(np.arange(len(pieces)), sizes + 1)
     offset = np.arange(len(text)) - begin[owner]
     full = offset <= sizes[owner] - match
-    tie, start = place >> 40, ((place >> 8) & ((1 << 32) - 1))
+    tie, start = place >> 40, ((place >> 8) & ((1 << 32) - 1)) + cut
     shared = permuted_prefixes(text, order, match)
     order = order[full[order]]
     at = start[owner[order]] + offset[order]
@@ -250,20 +277,20 @@ def _shard_spans(batches: Iterator[pa.RecordBatch], match: int) -> Iterator[pa.R
         yield spans(held)
 
 
-def _later(rows: DataFrame, match: int) -> DataFrame:
+def _first_places(pieces: DataFrame) -> DataFrame:
+    """Each different piece of an anchor with its first place and its number of copies."""
+    return pieces.groupBy("anchor", "digest").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
+
+
+def _later(rows: DataFrame, first: DataFrame, match: int) -> DataFrame:
     """Spans of the rows whose anchor and digest also stand at an earlier place."""
-    first = rows.groupBy("anchor", "digest").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")
-    ).where("n > 1")
-    return rows.join(first, ["anchor", "digest"]).where(F.struct("doc", "place") > F.col("first")).select(*_span(match=match))
+    joined = rows.join(first.where("n > 1"), ["anchor", "digest"])
+    return joined.where(F.struct("doc", "place") > F.col("first")).select(*_span(match=match))
 
 
-def _differing(pieces: DataFrame) -> DataFrame:
+def _differing(first: DataFrame) -> DataFrame:
     """The anchors that have pieces with different bytes, and how many."""
-    return (
-        pieces.select("anchor", "digest").distinct()
-        .groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    )
+    return first.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
 
 
 def repeated_spans(rows: DataFrame, match: int) -> DataFrame:
@@ -274,23 +301,24 @@ def repeated_spans(rows: DataFrame, match: int) -> DataFrame:
         "repeated-anchors",
     )
     pieces = saved(_pieces(rows, match).join(repeated, "anchor", "left_semi"), "repeated-pieces")
+    first = saved(_first_places(pieces), "first-pieces")
     asks = (
-        pieces.join(_differing(pieces), "anchor")
-        .groupBy("anchor", "digest", "n").agg(F.min(F.struct("doc", "place")).alias("first"))
-        .select("first.*", "anchor", (F.col("n") > PIECE_LIMIT).alias("crowded"))
+        first.join(_differing(first), "anchor")
+        .select("first.*", "anchor", (F.col("pieces") > PIECE_LIMIT).alias("crowded"))
         .groupBy("doc", F.shiftright("place", 40).alias("tie"))
         .agg(F.collect_list(F.struct("place", "anchor", "crowded")).alias("asks"))
     )
     halves = saved(_cut(rows.select("doc", "tie", "text").join(asks, ["doc", "tie"]), match), "differing-pieces")
+    first_halves = saved(_first_places(halves), "first-halves")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (
-        halves.join(_differing(halves), "anchor", "left_semi")
+        halves.join(_differing(first_halves), "anchor", "left_semi")
         .groupBy("anchor", "digest").agg(F.min(F.struct("doc", "place", "piece")).alias("first"))
         .select("anchor", "first.*")
         .repartition(parts, "anchor").sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _shard_spans(batches, match), SPAN_SCHEMA)
     )
-    return _later(pieces, match).union(_later(halves, match)).union(shards)
+    return _later(pieces, first, match).union(_later(halves, first_halves, match)).union(shards)
 
 
 def remove_repeats(docs: DataFrame, match: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -85,6 +85,13 @@ def brute_force(docs, match):
     return left
 
 
+def test_trimmed_pieces_keep_every_shared_window():
+    pieces = [b"xxabcdefyy", b"abcdefz", b"0123456789", b"qqqqqq"]
+    trimmed, rows, cut = repeats.trim_pieces(pieces, 5)
+    assert (trimmed, rows.tolist(), cut.tolist()) == ([b"abcdef", b"abcdef", b"qqqqqq"], [0, 1, 3], [2, 0, 0])
+    assert repeats.trim_pieces([b"0123456789"], 5)[0] == []
+
+
 def test_repeats_match_brute_force(spark, monkeypatch):
     draw = random.Random(3)
     words = ["".join(draw.choice("aeionrst é") for _ in range(draw.randrange(2, 9))) for _ in range(400)]
