@@ -153,6 +153,7 @@ def _cut(asked: DataFrame, match: int) -> DataFrame:
 
     A window reaches further to the right or to the left of its anchor's gram.
     The gram with half of the remaining bytes on that side becomes its anchor.
+    A single window is its own anchor: it has no differing pieces, so its bytes are left out.
     """
     gram = gram_size(match)
     side = (match - gram) // 2
@@ -189,6 +190,7 @@ def _cut(asked: DataFrame, match: int) -> DataFrame:
                 part.column("doc").to_numpy()[owner],
                 _place(part.column("tie").to_numpy()[owner], start - offsets[owner], stop - start),
             ]
+            texts[len(texts) - len(single) :] = [None] * len(single)
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, columns), pa.array(texts, pa.binary())], ["anchor", "digest", "doc", "place", "piece"]
             )
@@ -312,7 +314,7 @@ def repeated_spans(rows: DataFrame, match: int) -> DataFrame:
     first_halves = saved(_first_places(halves), "first-halves")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (
-        halves.join(_differing(first_halves), "anchor", "left_semi")
+        halves.where("piece is not null").join(_differing(first_halves), "anchor", "left_semi")
         .groupBy("anchor", "digest").agg(F.min(F.struct("doc", "place", "piece")).alias("first"))
         .select("anchor", "first.*")
         .repartition(parts, "anchor").sortWithinPartitions("anchor")
