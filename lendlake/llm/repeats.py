@@ -186,7 +186,7 @@ def _cut(asked: DataFrame, match: int) -> DataFrame:
             anchors = [digest(raw[a:b], s) for a, b, s in zip(core.tolist(), core_end.tolist(), left.tolist())]
             columns = [
                 np.array(anchors, np.uint64).view(np.int64),
-                np.array([digest(t) for t in texts], np.uint64).view(np.int64),
+                np.array([digest(t, 2) for t in texts], np.uint64).view(np.int64),
                 part.column("doc").to_numpy()[owner],
                 _place(part.column("tie").to_numpy()[owner], start - offsets[owner], stop - start),
             ]
