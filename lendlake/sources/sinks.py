@@ -14,6 +14,10 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Folder value that Spark gives to rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -33,6 +37,17 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object) -> N
     df.drop(column).write.mode("overwrite").parquet(snapshot_path(path, column, str(value)))
 
 
+def replace_loads(df: DataFrame, loads: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing the partition of every
+    value in ``loads``. One that ``df`` has no rows for is left empty."""
+    spark = df.sparkSession
+    overwrite_partitions(df, path, [column])
+    name = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)).alias("name")
+    for row in loads.select(name).distinct().join(df.select(name).distinct(), "name", "left_anti").collect():
+        if exists(spark, snapshot_path(path, column, row.name)):
+            replace_partition(df.limit(0), path, column, row.name)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
@@ -55,10 +70,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a committed write left its ``_SUCCESS`` marker in ``path``."""
-    fs, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))))
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def complete_snapshots(spark: SparkSession, root: str, key: str) -> list[str]:

@@ -41,6 +41,22 @@ def test_ingest_rerun_leaves_nothing_stale(spark, sf_small, tmp_path):
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == rows
 
 
+def test_legacy_rerun_replaces_files_that_lost_their_valid_rows(spark, sf_tiny, tmp_path):
+    out, bad = str(tmp_path / "out"), str(tmp_path / "bad")
+    before = ingest.legacy_credit_ingest(spark, sf_tiny, out).count()
+    export = read_table(spark, sf_tiny, "legacy_credits")
+    file = export.agg(F.min("load_file")).first()[0]
+    # An amount made up for the test, so that no row of this file parses.
+    spoiled = export.withColumn("amt", F.when(F.col("load_file") == file, "none").otherwise(F.col("amt")))
+    spoiled.write.parquet(os.path.join(bad, "legacy_credits.parquet"))
+    read_table(spark, sf_tiny, "status_codes").write.parquet(os.path.join(bad, "status_codes.parquet"))
+    after = ingest.legacy_credit_ingest(spark, bad, out)
+    assert 0 < after.count() < before
+    assert after.where(F.col("load_file") == file).isEmpty()
+    rejected = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert after.count() + rejected == spoiled.distinct().count()
+
+
 def test_risk_report_is_stored_under_its_day(spark, sf_tiny, tmp_path):
     days = dt.date(2026, 3, 1), dt.date(2026, 6, 30)
     for day in (*days, days[0]):
