@@ -19,6 +19,7 @@ from lendlake.functions.presentation import format_percent, percent_text
 from lendlake.functions.text import clean_code
 from lendlake.operators.funnel import stage_counts, stage_reach_times
 from lendlake.operators.ledger import current_credits, ratio
+from lendlake.operators.reconcile import compare_sides, pair_matrix
 from lendlake.operators.relational import orphan_rows
 from lendlake.plans import ingest, monitors, reconciliation
 from lendlake.plans.common_sql import clean_sql
@@ -201,14 +202,17 @@ def with_percent_text(df: DataFrame, rates: dict[str, tuple[str, str]]) -> DataF
 
 
 def workbook_sheets(spark: SparkSession, data_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
-    """The sheets of the day's report workbook."""
+    """The sheets of the day's report workbook. The reconciliation sheets cover
+    the day's rows, and the keys that either system first saw on it."""
     x = Extracts(spark, data_dir)
     risk = with_percent_text(
         risk_report(x.credit_apps, x.draw_requests, x.borrowers, x.risk_bands, as_of),
         {"approval_rate": ("approved", "applications"), "drawdown_rate": ("drawn", "approved")},
     )
-    pairs = reconciliation.status_pair_matrix(spark, data_dir)
-    totals = reconciliation.reconcile_daily_totals(spark, data_dir)
+    first_day = F.least("first_biz_date_a", "first_biz_date_b")
+    keyed = compare_sides(*reconciliation.summaries(x.status_core, x.status_mirror, x.status_codes), "app_id")
+    pairs = pair_matrix(keyed.where(first_day == F.lit(as_of)))
+    totals = reconciliation.reconcile_daily_totals(spark, data_dir).where(F.col("biz_date") == F.lit(as_of))
     quotes = monitors.quote_changes(x.rate_quotes).where(F.to_date("quoted_at") == F.lit(as_of))
     per_direction = quotes.groupBy("product", "direction").agg(F.count("*").alias("quotes"))
     per_product = quotes.groupBy("product").agg(F.count("*").alias("_product_quotes"))

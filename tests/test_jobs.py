@@ -129,6 +129,10 @@ def test_workbook_publishes_every_sheet_with_percent_text_and_widths(spark, sf_t
         assert complete_snapshots(spark, os.path.join(root, sheet), "as_of") == [day.isoformat()]
     risk = spark.read.parquet(os.path.join(root, "risk_report", f"as_of={day}"))
     assert {"approval_rate_pct", "drawdown_rate_pct"} <= set(risk.columns)
+    totals = spark.read.parquet(os.path.join(root, "daily_totals", f"as_of={day}"))
+    sides = [read_table(spark, sf_tiny, t).select("biz_date") for t in ("status_core", "status_mirror")]
+    wanted = sides[0].union(sides[1]).where(F.col("biz_date") == F.lit(day)).distinct()
+    assert totals.select("biz_date").collect() == wanted.collect()
     process = spark.read.parquet(os.path.join(root, "process_monitor", f"as_of={day}"))
     assert "step_rate_pct" in process.columns
     by_column = {(r.sheet, r.column_name): r.width for r in widths}
