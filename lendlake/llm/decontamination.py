@@ -28,8 +28,6 @@ RANK = 126
 #: Passages are taken in blocks of at most so many, and so many characters, which bounds what tasks
 #: receive. With at most twice RANK passages, half of what tells them apart stays in the latent space.
 BLOCK_PASSAGES, BLOCK_CHARS = 2 * RANK, 4 << 20
-#: Terms in more than this share of all documents, and in more than so many, tell nothing and weigh nothing.
-COMMON_SHARE, COMMON_DOCUMENTS = 0.1, 20
 MIN_WINDOW = 16
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
@@ -120,10 +118,8 @@ def prepare(docs: DataFrame, passages: list[tuple[int | None, str]]) -> Block:
     split = [words_of(text.encode()) for _, text in passages]
     terms = {w: i for i, w in enumerate(sorted({w for words in split for w in words}))}
     seen, documents = document_frequencies(docs, terms)
-    common = seen > max(COMMON_SHARE * documents, COMMON_DOCUMENTS)
-    weight = np.where(common, 0, np.log((documents + 2) / (seen + 1)))
-    if not weight.any():
-        weight = np.ones(len(terms))
+    # At least 1 for every term: a passage copied into every document still has its full vector.
+    weight = 1 + np.log((documents + 1) / (seen + 1))
     coded = [[terms[w] for w in words] for words in split]
     item = np.repeat(np.arange(len(coded)), [len(c) for c in coded])
     pair, count = np.unique(np.stack([item, np.array([t for c in coded for t in c], np.int64)]), axis=1, return_counts=True)
@@ -138,7 +134,7 @@ def prepare(docs: DataFrame, passages: list[tuple[int | None, str]]) -> Block:
     items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
     last = [[terms[w] for w in words_of(re.split(r"(?<=[.!?:])\s+", text.strip())[-1].encode())] for _, text in passages]
     return Block(
-        [i for i, _ in passages], coded, last, terms, weight.astype(np.float32), float(np.median(weight[weight > 0])),
+        [i for i, _ in passages], coded, last, terms, weight.astype(np.float32), float(np.median(weight)) if len(weight) else 1.0,
         (vectors * weight[:, None]).astype(np.float32), items.astype(np.float32),
     )
 

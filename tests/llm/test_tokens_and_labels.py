@@ -109,6 +109,18 @@ def test_leaks_exact_and_reworded(spark):
     assert decontamination.find_leaks(rows.limit(0), benchmark).collect() == []
 
 
+def test_leaks_copied_into_many_documents(spark):
+    draw = random.Random(9)
+    words = ["".join(draw.choices("bcdfglmnprst", k=3)) + draw.choice("aeiou") for _ in range(3000)]
+    prose = lambda n: draw.choices(words, k=n)
+    items = [(i, prose(30)) for i in range(8)]
+    docs = [(i, " ".join(prose(40) + (items[0][1] if i % 3 == 0 else items[i % 8][1] if i < 8 else []) + prose(40))) for i in range(90)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, benchmark).collect()}
+    assert found == {(i, 0) for i in range(0, 90, 3)} | {(i, i) for i in range(8) if i % 3}
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(3, "http://a b/", "<p>é</p>\r\n\r\n"), (1, None, "<p>é</p>\r\n\r\n"), (2, "u", None), (4, "u", ""), (None, "u", "x"), (5, "u", "y" * 200_000)]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
