@@ -2,14 +2,15 @@
 
 Passages are TF-IDF vectors whose inverse document frequencies come from the
 whole corpus. A distributed randomised SVD of them gives each term a latent
-vector. Windows of every document are projected into that space and compared
-with all passages by cosine; candidates are then checked word by word: the
-longest common subsequence with the passage, and with its last sentence, which
-holds the answer.
+vector, and its product with a passage's vector is what the term adds to their
+likeness. Windows of every document that reach the least sum a held passage can
+have are checked word by word: the longest common subsequence with the passage,
+and with its last sentence, which holds the answer.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.common import packed, text_slices
 
-#: Latent dimensions; the signs that project a term come from the bits of two hashes.
-RANK = 126
+#: Latent dimensions; the signs that project a term come from the bits of four hashes.
+RANK = 252
 #: Passages are taken in blocks of at most so many, and so many characters, which bounds what tasks
-#: receive. With at most twice RANK passages, half of what tells them apart stays in the latent space.
-BLOCK_PASSAGES, BLOCK_CHARS = 2 * RANK, 4 << 20
-MIN_WINDOW = 16
+#: receive. With at most RANK passages, the latent space keeps all that tells them apart.
+BLOCK_PASSAGES, BLOCK_CHARS = RANK, 1 << 20
+#: Windows start every so many words, and hold any stretch of SPREAD times the passage's length.
+PIECE, SPREAD = 8, 2
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
 RESULT = "doc_id long, item_id long, start_word long, end_word long, cosine double, common_share double, answer_share double"
@@ -50,6 +52,10 @@ class Block:
     other_weight: float
     term_vectors: np.ndarray
     item_vectors: np.ndarray
+    scores: np.ndarray
+    needed: np.ndarray
+    telling: np.ndarray
+    widths: np.ndarray
 
 
 def passage_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int | None, str]]]:
@@ -103,8 +109,8 @@ def latent_terms(entries: DataFrame, items: int, terms: int) -> np.ndarray:
         out[table.column(key).to_numpy()] = np.stack([table.column(n).to_numpy() for n in names], axis=1)
         return out
 
-    hashed = entries.select("*", F.xxhash64("term").alias("h0"), F.xxhash64("term", F.lit(1)).alias("h1"))
-    signs = [1 - 2 * F.shiftright(f"h{j % 2}", j // 2).bitwiseAND(F.lit(1)) for j in range(RANK)]
+    hashed = entries.select("*", *(F.xxhash64("term", F.lit(i)).alias(f"h{i}") for i in range(4)))
+    signs = [1 - 2 * F.shiftright(f"h{j % 4}", j // 4).bitwiseAND(F.lit(1)) for j in range(RANK)]
     basis, _ = np.linalg.qr(product(hashed, "item", signs, items))
     columns = pa.table({"item": np.arange(items), **{f"q{j}": basis[:, j] if j < basis.shape[1] else np.zeros(items) for j in range(RANK)}})
     based = entries.join(entries.sparkSession.createDataFrame(columns), "item")
@@ -113,8 +119,25 @@ def latent_terms(entries: DataFrame, items: int, terms: int) -> np.ndarray:
     return left * (strength > 1e-9 * max(strength.max(), 1e-300))
 
 
-def prepare(docs: DataFrame, passages: list[tuple[int | None, str]]) -> Block:
-    """Weights and latent vectors of one block of passages."""
+def probes(scores: np.ndarray, seen: np.ndarray, passages: list[list[int]], min_common: float) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of each passage's rarest words, and the least sum in a window that holds the passage.
+
+    Such a window lacks at most a share 1 - min_common of the passage's words.
+    Of the rarest, half as many more than it may lack, it thus has that half.
+    """
+    rarest, needed = np.zeros(scores.shape, np.float32), np.zeros(len(passages))
+    for k, passage in enumerate(passages):
+        if passage:
+            lacking = len(passage) - max(1, math.ceil(min_common * len(passage) - 1e-9))
+            some = sorted(passage, key=lambda t: (seen[t], t))[: lacking + max(1, (lacking + 1) // 2)]
+            rarest[some, k] = np.maximum(scores[some, k], 0)
+            needed[k] = np.sort(rarest[some, k])[: len(some) - lacking].sum(dtype=np.float64) * (1 - 1e-6)
+    return rarest, needed
+
+
+def prepare(docs: DataFrame, passages: list[tuple[int | None, str]], min_common: float) -> Block:
+    """Weights, latent vectors and scores of one block of passages, ordered by length."""
+    passages = sorted(passages, key=lambda p: len(words_of(p[1].encode())))
     split = [words_of(text.encode()) for _, text in passages]
     terms = {w: i for i, w in enumerate(sorted({w for words in split for w in words}))}
     seen, documents = document_frequencies(docs, terms)
@@ -133,9 +156,12 @@ def prepare(docs: DataFrame, passages: list[tuple[int | None, str]]) -> Block:
     np.add.at(items, pair[0], values[:, None] * vectors[pair[1]])
     items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
     last = [[terms[w] for w in words_of(re.split(r"(?<=[.!?:])\s+", text.strip())[-1].encode())] for _, text in passages]
+    vectors *= weight[:, None]
+    scores, needed = probes(vectors @ items.T, seen, coded, min_common)
+    widths = np.array([-(-(SPREAD * len(c) + PIECE - 1) // PIECE) if c else 0 for c in coded])
     return Block(
         [i for i, _ in passages], coded, last, terms, weight.astype(np.float32), float(np.median(weight)) if len(weight) else 1.0,
-        (vectors * weight[:, None]).astype(np.float32), items.astype(np.float32),
+        vectors.astype(np.float32), items.astype(np.float32), scores, needed, np.r_[scores.any(axis=1), False], widths,
     )
 
 
@@ -152,58 +178,58 @@ def common_subsequence(passage: list[int], words: list[int]) -> int:
     return len(passage) - row.bit_count()
 
 
-def window_size(words: int) -> int:
-    """The window for a passage: a power of two, at least twice its length, so that half-steps cover it."""
-    return max(MIN_WINDOW, 1 << (2 * words - 1).bit_length())
+def search(words: np.ndarray, offsets: np.ndarray, block: Block) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+    """Candidates in texts laid end to end: text, passage, and neighbouring windows by first and last word.
 
-
-def search(words: np.ndarray, offsets: np.ndarray, block: Block, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
-    """Candidates in texts laid end to end: text, passage, first and last word of the window, cosine."""
-    groups: dict[int, list[int]] = {}
-    for k, passage in enumerate(block.passages):
-        if passage:
-            groups.setdefault(window_size(len(passage)), []).append(k)
-    weight = block.weight[words]
-    energy = np.where(words >= 0, weight**2, block.other_weight**2)
-    known = (words >= 0) & (weight > 0)
-    informative = np.flatnonzero(known)
-    sizes = np.diff(offsets)
-    for size, items in groups.items():
-        step = size // 2
-        steps = -(-sizes // step)
-        text = np.repeat(np.arange(len(sizes)), steps)
-        start = offsets[text] + (np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)) * step
-        if not len(start):
-            continue
-        # Half-windows first; a window is two neighbours of one text.
-        follows = np.r_[text[1:] == text[:-1], False]
-        join = lambda part: part + np.where(follows.reshape(-1, *[1] * (part.ndim - 1)), np.roll(part, -1, axis=0), 0)
-        total = join(np.add.reduceat(energy, start))
-        inside = join(np.add.reduceat(np.where(known, energy, 0), start))
-        # The part of a window outside the passages' terms bounds its cosine from above.
-        likely = np.flatnonzero((inside > 0) & (inside >= min_cosine**2 * total))
-        for at in np.array_split(likely, len(likely) // 2048 + 1):
-            if not len(at):
+    No window that holds enough of a passage is left out: see ``probes``.
+    """
+    pieces = -(-np.diff(offsets) // PIECE)
+    ends = np.cumsum(pieces)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    start = np.r_[offsets[text] + (np.arange(len(text)) - (ends - pieces)[text]) * PIECE, offsets[-1]]
+    longest = int(block.widths.max(initial=0))
+    slab = max(4096, longest)
+    groups = np.flatnonzero(np.diff(block.widths, prepend=-1, append=-1))
+    for low in range(0, len(text), slab):
+        high = min(low + slab + longest, len(text))
+        part = words[start[low] : start[high]]
+        telling = np.flatnonzero(block.telling[part])
+        sums = np.zeros((high - low + 1, len(block.passages)))
+        if len(telling):
+            piece = np.searchsorted(start[low : high + 1], telling + start[low], "right")
+            first = np.flatnonzero(np.diff(piece, prepend=-1))
+            sums[piece[first]] = np.add.reduceat(block.scores[part[telling]], first, axis=0)
+        np.cumsum(sums, axis=0, out=sums)
+        at = np.arange(low, min(low + slab, len(text)))
+        for a, b in zip(groups, groups[1:]):
+            if not block.widths[a]:
                 continue
-            end = np.minimum(start[at] + size, offsets[text[at] + 1])
-            first, last = np.searchsorted(informative, start[at]), np.searchsorted(informative, end)
-            width = last - first
-            place = np.repeat(first - np.cumsum(width) + width, width) + np.arange(width.sum())
-            latent = np.add.reduceat(block.term_vectors[words[informative[place]]], np.cumsum(width) - width, axis=0)
-            cosine = latent @ block.item_vectors[items].T / np.sqrt(total[at])[:, None]
-            for w, k in zip(*np.nonzero(cosine >= min_cosine)):
-                yield int(text[at[w]]), items[k], int(start[at[w]]), int(end[w]), float(cosine[w, k])
+            end = np.minimum(at + block.widths[a], ends[text[at]])
+            some = sums[:, a:b]
+            item, window = np.nonzero((some[end - low] - some[at - low] >= block.needed[a:b]).T)
+            # Neighbouring windows of one text and passage are handed on together.
+            new = (np.diff(item, prepend=-1) != 0) | (np.diff(window, prepend=-2) != 1) | (np.diff(text[at[window]], prepend=-1) != 0)
+            for near in np.split(np.arange(len(item)), np.flatnonzero(new)[1:]) if len(item) else []:
+                w = window[near]
+                yield int(text[at[w[0]]]), int(a + item[near[0]]), list(zip(start[at[w]].tolist(), np.minimum(start[end[w]], offsets[text[at[w]] + 1]).tolist()))
+
+
+def cosine_of(window: list[int], item: int, block: Block) -> float:
+    """Cosine of a window and a passage in the latent space."""
+    known = np.array([w for w in window if w >= 0], np.int64)
+    energy = (block.weight[known] ** 2).sum() + (len(window) - len(known)) * block.other_weight**2
+    return float(block.term_vectors[known].sum(axis=0) @ block.item_vectors[item] / np.sqrt(energy))
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.25, min_common: float = 0.7, min_answer: float = 0.5,
+    docs: DataFrame, benchmark: DataFrame, min_common: float = 0.7, min_answer: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """One row per document and benchmark passage that it holds, exactly or reworded.
 
     Returns ``doc_id``, ``item_id``, the words ``start_word`` to ``end_word``
     where it was found, ``cosine``, and the shares of the passage and of its
-    last sentence that occur in order. Case and punctuation do not count. Null
+    last sentence that occur in order, within about twice the passage's length. Case and punctuation do not count. Null
     and empty texts on either side match nothing, repeated passages count once,
     and repeated documents give one row. An empty benchmark gives no rows.
     """
@@ -225,22 +251,26 @@ def find_leaks(
                 ends = np.r_[0, np.cumsum([len(c) for c in coded])]
                 words = np.fromiter(chain.from_iterable(coded), np.int64, ends[-1])
                 ids, found = part.column("doc_id").to_pylist(), []
-                for text, item, start, end, cosine in search(words, ends, known, min_cosine):
-                    passage, answer = known.passages[item], known.answers[item]
-                    first = max(start - ends[text] - len(passage), 0)
-                    near = coded[text][first : end - ends[text] + len(passage)]
-                    common = common_subsequence(passage, near) / len(passage)
-                    if common >= min_common:
-                        answered = common_subsequence(answer, near) / len(answer) if answer else 1.0
-                        if answered >= min_answer:
-                            found.append((ids[text], known.item_ids[item], start - ends[text], end - ends[text], cosine, common, answered))
+                for text, item, windows in search(words, ends, known):
+                    passage, answer, base = known.passages[item], known.answers[item], int(ends[text])
+                    # What all windows together do not hold, none of them does.
+                    if common_subsequence(passage, coded[text][windows[0][0] - base : windows[-1][1] - base]) < min_common * len(passage) - 1e-9:
+                        continue
+                    for start, end in windows:
+                        near = coded[text][start - base : end - base]
+                        common = common_subsequence(passage, near) / len(passage)
+                        if common >= min_common:
+                            answered = common_subsequence(answer, near) / len(answer) if answer else 1.0
+                            if answered >= min_answer:
+                                cosine = cosine_of(near, item, known)
+                                found.append((ids[text], known.item_ids[item], start - base, end - base, cosine, common, answered))
                 kinds = [pa.int64()] * 4 + [pa.float64()] * 3
                 columns = zip(*found) if found else [[]] * 7
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [f.split()[0] for f in RESULT.split(", ")])
 
         return rows.mapInArrow(run, RESULT)
 
-    parts = [leaks(prepare(rows, passages)) for passages in passage_blocks(benchmark, item_col, item_text_col)]
+    parts = [leaks(prepare(rows, passages, min_common)) for passages in passage_blocks(benchmark, item_col, item_text_col)]
     found = reduce(DataFrame.union, parts, session.createDataFrame([], RESULT))
     best = F.max(F.struct("common_share", "answer_share", "cosine", "start_word", "end_word")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(

@@ -121,6 +121,33 @@ def test_leaks_copied_into_many_documents(spark):
     assert found == {(i, 0) for i in range(0, 90, 3)} | {(i, i) for i in range(8) if i % 3}
 
 
+def test_reworded_leaks_of_a_full_block(spark):
+    draw = random.Random(10)
+    words = ["".join(draw.choices("bcdfglmnprst", k=3)) + draw.choice("aeiou") for _ in range(3000)]
+    # A few words make up much of every passage; the texts around them are of rarer ones.
+    prose = lambda n: draw.choices(words, [1 / (i + 3) for i in range(3000)], k=n)
+    items = [prose(draw.randrange(17, 60)) for _ in range(decontamination.BLOCK_PASSAGES)]
+
+    def reworded(item, share):
+        changed = set(draw.sample(range(len(item)), int(len(item) * (1 - share))))
+        return [draw.choice(words) if k in changed else w for k, w in enumerate(item)]
+
+    docs = [(i, " ".join(draw.choices(words, k=150) + reworded(item, (0.72, 0.8)[i % 2]) + draw.choices(words, k=150))) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(len(items))}
+
+
+def test_leaks_of_frequent_words_among_rare_ones(spark):
+    draw = random.Random(12)
+    fresh = lambda n: ["".join(draw.choices("bcdfglmnprst", k=7)) for _ in range(n)]
+    frequent = fresh(33)
+    docs = [(i, " ".join(fresh(80) + (frequent if i == 5 else draw.sample(frequent, 33)) + fresh(80))) for i in range(100)]
+    benchmark = spark.createDataFrame([(0, " ".join(frequent))] + [(i, " ".join(fresh(30))) for i in range(1, 9)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(5, 0)}
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(3, "http://a b/", "<p>é</p>\r\n\r\n"), (1, None, "<p>é</p>\r\n\r\n"), (2, "u", None), (4, "u", ""), (None, "u", "x"), (5, "u", "y" * 200_000)]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
