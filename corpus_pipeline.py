@@ -62,10 +62,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark passage."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    ids = saved(leaks.select("doc_id").distinct(), "leaked-documents")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """Drop every document that holds a benchmark passage.
+
+    Other texts under the same id, or without one, stay.
+    """
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"), by_text=True)
+    found = saved(leaks.select("doc_id", "text_hash").distinct(), "leaked-documents")
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    return docs.join(found, same, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ BLOCK_PASSAGES, BLOCK_CHARS = RANK, 1 << 20
 PIECE, SPREAD = 8, 2
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
-RESULT = "doc_id long, item_id long, start_word long, end_word long, cosine double, common_share double, answer_share double"
+RESULT = "doc_id long, text_hash long, item_id long, start_word long, end_word long, cosine double, common_share double, answer_share double"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -224,6 +224,7 @@ def cosine_of(window: list[int], item: int, block: Block) -> float:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, min_common: float = 0.7, min_answer: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+    by_text: bool = False,
 ) -> DataFrame:
     """One row per document and benchmark passage that it holds, exactly or reworded.
 
@@ -231,11 +232,13 @@ def find_leaks(
     where it was found, ``cosine``, and the shares of the passage and of its
     last sentence that occur in order, within about twice the passage's length. Case and punctuation do not count. Null
     and empty texts on either side match nothing, repeated passages count once,
-    and repeated documents give one row. An empty benchmark gives no rows.
+    and repeated documents give one row. An empty benchmark gives no rows. With
+    ``by_text``, different texts under one id have rows of their own, told apart
+    by ``text_hash``, the xxhash64 of the text.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    )
+    ).withColumn("text_hash", F.xxhash64("text"))
     session = docs.sparkSession
 
     def leaks(block: Block) -> DataFrame:
@@ -250,7 +253,7 @@ def find_leaks(
                 coded = [list(map(code, words_of(raw[a:b]), repeat(-1))) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 ends = np.r_[0, np.cumsum([len(c) for c in coded])]
                 words = np.fromiter(chain.from_iterable(coded), np.int64, ends[-1])
-                ids, found = part.column("doc_id").to_pylist(), []
+                ids, hashes, found = part.column("doc_id").to_pylist(), part.column("text_hash").to_pylist(), []
                 for text, item, windows in search(words, ends, known):
                     passage, answer, base = known.passages[item], known.answers[item], int(ends[text])
                     # What all windows together do not hold, none of them does.
@@ -263,9 +266,9 @@ def find_leaks(
                             answered = common_subsequence(answer, near) / len(answer) if answer else 1.0
                             if answered >= min_answer:
                                 cosine = cosine_of(near, item, known)
-                                found.append((ids[text], known.item_ids[item], start - base, end - base, cosine, common, answered))
-                kinds = [pa.int64()] * 4 + [pa.float64()] * 3
-                columns = zip(*found) if found else [[]] * 7
+                                found.append((ids[text], hashes[text], known.item_ids[item], start - base, end - base, cosine, common, answered))
+                kinds = [pa.int64()] * 5 + [pa.float64()] * 3
+                columns = zip(*found) if found else [[]] * 8
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [f.split()[0] for f in RESULT.split(", ")])
 
         return rows.mapInArrow(run, RESULT)
@@ -273,6 +276,7 @@ def find_leaks(
     parts = [leaks(prepare(rows, passages, min_common)) for passages in passage_blocks(benchmark, item_col, item_text_col)]
     found = reduce(DataFrame.union, parts, session.createDataFrame([], RESULT))
     best = F.max(F.struct("common_share", "answer_share", "cosine", "start_word", "end_word")).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", *(f"best.{c}" for c in ("start_word", "end_word", "cosine", "common_share", "answer_share"))
+    keys = ["doc_id", *(["text_hash"] if by_text else []), "item_id"]
+    return found.groupBy(*keys).agg(best).select(
+        *keys, *(f"best.{c}" for c in ("start_word", "end_word", "cosine", "common_share", "answer_share"))
     )

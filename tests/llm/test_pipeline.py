@@ -27,3 +27,14 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     assert {*range(12), 18, 19, None} <= left.keys() and not {12, 14, 15, 16, 17} & left.keys()
     assert left[18].text.endswith(passage) and passage not in left[19].text and left[19].n_chars == len(left[19].text)
     assert len(left[3].ids) > 100
+
+
+def test_a_leak_takes_only_its_own_text(spark, tmp_path):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("bcdfglmnprst", k=3)) + draw.choice("aeiou") for _ in range(2000)]
+    prose = lambda n: " ".join(draw.choices(words, k=n))
+    leak, clean = prose(30), [prose(90) for _ in range(4)]
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, clean[0]), (None, f"{clean[1]} {leak}"), (None, clean[1]), (7, clean[2]), (7, f"{leak} {clean[3]}"), (8, None)]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[3], rows[5]}
