@@ -75,6 +75,9 @@ LICENSES = (
     ("public-domain", "public domain", r"public domain"),
 )
 
+#: What every notice by SPDX id holds; the id itself need not hold the license's keyword.
+SPDX = "spdx-license-identifier"
+
 #: The forms in which a notice names a license, surest first: priority, confidence, pattern around the name.
 FORMS = (
     (5, 1.0, r"spdx-license-identifier: ?{label}(?:-only|-or-later)?"),
@@ -104,7 +107,7 @@ class Find(NamedTuple):
 def rules() -> list[Rule]:
     """Every form of every license, highest priority first, then in the order of the tables."""
     made = [
-        Rule(priority, confidence, label, tuple(keyword.split("|")), re.compile(form.format(label=re.escape(label), name=name)))
+        Rule(priority, confidence, label, (SPDX,) if SPDX in form else tuple(keyword.split("|")), re.compile(form.format(label=re.escape(label), name=name)))
         for priority, confidence, form in FORMS
         for label, keyword, name in LICENSES
     ]

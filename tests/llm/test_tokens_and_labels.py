@@ -68,6 +68,11 @@ def test_license_rules():
         assert [f.label for f in licenses.scan(text)] == ([label] if label else [])
 
 
+def test_every_license_is_found_by_its_spdx_id():
+    for label, *_ in licenses.LICENSES:
+        assert [f.label for f in licenses.scan(f"// spdx-license-identifier: {label}\n")] == [label]
+
+
 def test_base_phrases_match_word_by_word():
     draw = random.Random(5)
     parts = ["cc", "by", " ", "-", "\n", " all", "rights ", "reserved", "general public license", "é", "1", " cc by ", "_"]
