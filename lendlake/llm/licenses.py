@@ -1,7 +1,8 @@
 """License notices in texts, by ordered signature rules.
 
-Hundreds of regular expressions, written as one family of notice forms per
-license, each run only on texts that hold its keyword. Of overlapping finds the
+One family of notice forms per license, and signatures of license texts that do
+not name themselves, each run only on texts that hold its keyword. Notices may
+be wrapped over lines and comment markers. Of overlapping finds the
 rule of higher priority wins, and a find inside another's interval is dropped.
 Three base phrases are counted word by word beside the rules.
 """
@@ -35,10 +36,10 @@ LICENSES = (
     ("gpl-1.0", "gpl|general public", r"(?:gnu )?(?:general public licen[cs]e|gpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?1(?:\.0)?"),
     ("gpl-2.0", "gpl|general public", r"(?:gnu )?(?:general public licen[cs]e|gpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?2(?:\.0)?"),
     ("gpl-3.0", "gpl|general public", r"(?:gnu )?(?:general public licen[cs]e|gpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?3(?:\.0)?"),
-    ("lgpl-2.0", "lgpl|general public", r"(?:gnu )?(?:library general public licen[cs]e|lgpl),? ?(?:version |v\.? ?)?2(?:\.0)?"),
-    ("lgpl-2.1", "lgpl|general public", r"(?:gnu )?(?:lesser general public licen[cs]e|lgpl),? ?(?:version |v\.? ?)?2\.1"),
-    ("lgpl-3.0", "lgpl|general public", r"(?:gnu )?(?:lesser general public licen[cs]e|lgpl),? ?(?:version |v\.? ?)?3(?:\.0)?"),
-    ("agpl-3.0", "agpl|general public", r"(?:gnu )?(?:affero general public licen[cs]e|agpl),? ?(?:version |v\.? ?)?3(?:\.0)?"),
+    ("lgpl-2.0", "lgpl|general public", r"(?:gnu )?(?:library general public licen[cs]e|lgpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?2(?:\.0)?"),
+    ("lgpl-2.1", "lgpl|general public", r"(?:gnu )?(?:lesser general public licen[cs]e|lgpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?2\.1"),
+    ("lgpl-3.0", "lgpl|general public", r"(?:gnu )?(?:lesser general public licen[cs]e|lgpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?3(?:\.0)?"),
+    ("agpl-3.0", "agpl|general public", r"(?:gnu )?(?:affero general public licen[cs]e|agpl),?(?: as published by the free software foundation[;,]?(?: either)?)? ?(?:version |v\.? ?)?3(?:\.0)?"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e(?:,? version 1\.[123])?"),
     ("mpl-1.1", "mpl|mozilla", r"(?:mozilla public licen[cs]e|mpl),? ?(?:version |v\.? ?)?1\.1"),
     ("mpl-2.0", "mpl|mozilla", r"(?:mozilla public licen[cs]e|mpl),? ?(?:version |v\.? ?)?2(?:\.0)?"),
@@ -88,6 +89,33 @@ FORMS = (
 )
 
 
+BSD = r"redistribution and use in source and binary forms"
+#: Sentences of the license texts themselves: label, keyword, pattern. Of two that start alike the longer wins.
+TEXTS = (
+    ("mit", "hereby granted", r"permission is hereby granted, free of charge(?:, to any person obtaining a copy)?"),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("ofl-1.1", "font software", r"permission is hereby granted, free of charge, to any person obtaining a copy of the font software"),
+    ("0bsd", "hereby granted", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "hereby granted", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("postgresql", "written agreement", r"permission to use, copy, modify,? and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("bsd-2-clause", "redistribution", BSD),
+    ("bsd-3-clause", "redistribution", BSD + r"(?:(?!all advertising materials)[\s\S]){0,2000}?(?:neither the names? of|may not be used to endorse)"),
+    ("bsd-4-clause", "redistribution", BSD + r"[\s\S]{0,2000}?all advertising materials mentioning"),
+    ("zlib", "held liable", r"without any express or implied warranty. in no event will the authors? be held liable"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", r"you just do what the fuck you want to"),
+    ("cc0-1.0", "this deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("artistic-1.0", "verbatim", r"verbatim copies of the source form of the standard version of this package"),
+    ("artistic-2.0", "establishes", r"this license establishes the terms under which a given free software package may be copied"),
+    ("ruby", "verbatim", r"verbatim copies of the source form of the software without restriction"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("busl-1.1", "non-production", r"redistribute, and make non-production use of the licensed work"),
+    ("proprietary", "prohibited", r"unauthori[sz]ed copying of this file, via any medium,? is strictly prohibited"),
+)
+#: A gap between words: white space, and comment markers after it. It never gives back what it took.
+SPACED = r"\s[\s*#/;%!>|-]*+"
+
+
 class Rule(NamedTuple):
     priority: int
     confidence: float
@@ -103,14 +131,21 @@ class Find(NamedTuple):
     confidence: float
 
 
+def signature(pattern: str) -> re.Pattern:
+    """Compile a pattern in which every space stands for any gap."""
+    gaps = re.sub(r"\[ ([^\]]+)\]", lambda m: f"(?:[{m[1]}]| )", pattern)
+    return re.compile(gaps.replace(" ", f"(?:{SPACED})"))
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """Every form of every license, highest priority first, then in the order of the tables."""
     made = [
-        Rule(priority, confidence, label, (SPDX,) if SPDX in form else tuple(keyword.split("|")), re.compile(form.format(label=re.escape(label), name=name)))
+        Rule(priority, confidence, label, (SPDX,) if SPDX in form else tuple(keyword.split("|")), signature(form.format(label=re.escape(label), name=name)))
         for priority, confidence, form in FORMS
         for label, keyword, name in LICENSES
     ]
+    made += [Rule(4, 0.95, label, (keyword,), signature(pattern)) for label, keyword, pattern in TEXTS]
     return sorted(made, key=lambda rule: -rule.priority)
 
 
@@ -125,7 +160,7 @@ def scan(text: str) -> list[Find]:
 
     Among rules of one priority a longer find replaces those inside it.
     """
-    present = {k for k in keywords() if k in text}
+    present = {k for k in keywords() if all(word in text for word in k.split())}
     if not present:
         return []
     taken: list[tuple[int, Find]] = []

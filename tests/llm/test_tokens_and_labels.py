@@ -73,6 +73,20 @@ def test_every_license_is_found_by_its_spdx_id():
         assert [f.label for f in licenses.scan(f"// spdx-license-identifier: {label}\n")] == [label]
 
 
+def test_wrapped_notices_and_license_texts():
+    header = "under the terms of the gnu {}general public license as published by\n{} the free software foundation, either version {} of the license"
+    bsd = "redistribution and use in source and binary\n * forms, with or without modification, are permitted"
+    for text, label in {
+        header.format("", " *", "3"): "gpl-3.0", header.format("", "#", "2"): "gpl-2.0", header.format("lesser ", "//", "2.1"): "lgpl-2.1",
+        header.format("affero ", "", "3"): "agpl-3.0", "released into the public\n# domain": "public-domain",
+        "permission is hereby granted, free of charge": "mit", "permission is hereby\n// granted, free of charge, to any person obtaining a copy": "mit",
+        bsd: "bsd-2-clause", f"{bsd} ... neither the\n * name of the holder": "bsd-3-clause",
+        f"{bsd} ... all advertising materials mentioning features ... neither the name of": "bsd-4-clause",
+        "gpl" + " " * 50_000: None,
+    }.items():
+        assert [f.label for f in licenses.scan(text)] == ([label] if label else []), text[:200]
+
+
 def test_base_phrases_match_word_by_word():
     draw = random.Random(5)
     parts = ["cc", "by", " ", "-", "\n", " all", "rights ", "reserved", "general public license", "é", "1", " cc by ", "_"]
