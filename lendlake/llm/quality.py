@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-#: Phrases of menus, notices and sign-up prompts; a line holding one is not prose.
+#: Phrases of menus, notices and sign-up prompts; a line is not prose if they make up STOCK_PERCENT of it.
+STOCK_PERCENT = 20
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service", "click here",
     "read more", "sign up", "subscribe to", "enable javascript", "skip to content", "share this", "lorem ipsum",
@@ -34,8 +35,9 @@ def line_fails(line: Column, max_mark_percent: int, min_menu_items: int) -> Colu
     marks = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""))
     noisy = (marks > 2) & (marks * 100 > F.length(line) * max_mark_percent)
     menu = F.regexp_count(line, F.lit(r"\s[|»•·]\s|\s[|»•·]$")) >= min_menu_items - 1
-    stock = bound(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE)))
-    return noisy | menu | stock
+    held = lambda low: reduce(add, (F.when(F.contains(low, F.lit(p)), len(p)).otherwise(0) for p in BOILERPLATE))
+    stock = bound(F.lower(line), held)
+    return noisy | menu | ((stock > 0) & (stock * 100 >= F.length(F.trim(line)) * STOCK_PERCENT))
 
 
 def repeated_words(words: Column) -> Column:

@@ -39,6 +39,12 @@ def test_bad_lines_go_and_bad_documents_are_rejected(spark):
     assert found[12].clean_text == PROSE
 
 
+def test_a_stock_phrase_does_not_fail_a_long_line(spark):
+    text = f"{PROSE} They sign up for the course and read more. {PROSE[:200]}"
+    found = quality.quality_rules(spark.createDataFrame([(f"{text}\nSign up to read more",)], "text string")).first().quality
+    assert found.kept and found.clean_text == text
+
+
 def test_empty_table_and_existing_column(spark):
     rows = spark.createDataFrame([], "text string, quality int")
     assert quality.quality_rules(rows).collect() == []
