@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import (
-    chat, decontamination, language, licenses, quality, repeats, simhash, tokencount, warc, wordpieces,
+    chat, decontamination, language, licenses, negatives, quality, repeats, simhash, tokencount, warc, whitening,
+    wordpieces,
 )
 from lendlake.llm.common import packed, read_table
 
@@ -147,3 +148,27 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_records(index).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row per component."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = whitening.fit_whitening(vectors, components=32, steps=64, offset=1_000_000)
+    explained = F.array(*(F.lit(float(value / fit.variance)) for value in fit.values)).cast("array<double>")
+    rows = whitening.whiten(vectors, fit).select("row.vec_id", "deviation", F.posexplode("whitened").alias("pos", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained[F.col("pos")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh label is shifted, as a mislabelled row would be."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_hard_negatives(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
