@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import (
-    chat, decontamination, language, licenses, negatives, quality, repeats, simhash, tokencount, warc, whitening,
+    chat, decontamination, language, licenses, negatives, phrases, quality, repeats, simhash, tokencount, warc, whitening,
     wordpieces,
 )
 from lendlake.llm.common import packed, read_table
@@ -172,3 +172,12 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
     shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return negatives.mine_hard_negatives(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing 20-word sequences that occur earlier takes from every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return phrases.remove_phrases(docs, match=20).select(
+        F.col("rest.doc_id").alias("doc_id"), "n_words", removed.alias("n_removed"), _sha256(F.col("kept")).alias("kept_sha256")
+    )
