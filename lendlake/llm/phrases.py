@@ -31,6 +31,8 @@ from lendlake.llm.repeats import gram_hashes
 GRAM = 6
 #: Text of the documents that share automata.
 BUCKET_BYTES = 1 << 22
+#: Text streamed by one task.
+PARTITION_BYTES = 1 << 26
 #: Words compiled into one automaton, and the longest stretch of a passage among them.
 AUTOMATON_WORDS = 1 << 19
 PART_WORDS = 1 << 12
@@ -343,7 +345,7 @@ def remove_phrases(docs: DataFrame, match: int = 20, id_col: str = "doc_id", tex
         bucket("doc", "tie"), F.lit(True).alias("is_document"), "doc", "tie",
         F.lit(0).alias("start"), F.col("text").cast("binary").alias("content"), "rest",
     )
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
     together = passages.union(documents).repartition(parts, "bucket").sortWithinPartitions("bucket", "is_document")
     span = T.StructType().add("start", T.LongType()).add("end", T.LongType())
     schema = (

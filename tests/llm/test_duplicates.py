@@ -1,11 +1,12 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
 import random
+import re
 
 import numpy as np
 import xxhash
 
-from lendlake.llm import repeats, simhash
+from lendlake.llm import phrases, repeats, simhash
 from lendlake.llm.graph import connected_components
 from lendlake.llm.suffixes import permuted_prefixes, suffix_array
 
@@ -116,3 +117,49 @@ def test_repeats_with_odd_ids_and_columns(spark):
     assert found[5] == (5, 0) and found[1] == (0, 1) and found[2] == found[3]
     assert sum(n > 0 for n, _ in (found[2], found[4])) >= 1
     assert repeats.remove_repeats(docs.limit(0)).collect() == []
+
+
+def kept_words(docs, match):
+    """What is left of each document when every window of words is looked up among all earlier ones."""
+    seen, left = set(), {}
+    for doc_id, text in docs:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        covered = bytearray(len(words))
+        for at in range(len(words) - match + 1):
+            window = tuple(words[at : at + match])
+            if window in seen:
+                covered[at : at + match] = b"\1" * match
+            seen.add(window)
+        left[doc_id] = len(words), " ".join(w for w, c in zip(words, covered) if not c)
+    return left
+
+
+def test_repeated_phrases_match_brute_force(spark, monkeypatch):
+    draw = random.Random(8)
+    words = [*("".join(draw.choice("aeionrst") for _ in range(draw.randrange(1, 7))) for _ in range(300)), "é　x", " "]
+    prose = lambda n: [draw.choice(words) for _ in range(n)]
+    common, pool = prose(70), [prose(150) for _ in range(10)]
+    docs = []
+    for i in range(120):
+        text = draw.choice(pool)[draw.randrange(100) :] + common[: draw.randrange(70)] + prose(5)
+        text += draw.choice([[], ["la"] * 60, prose(7) * 9, ["tick", "tock"] * 30])
+        if draw.random() < 0.5:
+            text[draw.randrange(len(text))] = "changed"
+        docs.append((i, draw.choice([" ", "\n", " \t"]).join(text)))
+    docs += [(120, None), (121, ""), (122, " \n"), (123, " ".join(common[:19])), (124, " ".join(common[:20])), (125, " ".join(prose(9000) * 2))]
+    wanted = kept_words(docs, 20)
+    for bucket, part in ((phrases.BUCKET_BYTES, phrases.PART_WORDS), (5000, 64)):
+        monkeypatch.setattr(phrases, "BUCKET_BYTES", bucket)
+        monkeypatch.setattr(phrases, "PART_WORDS", part)
+        monkeypatch.setattr(phrases, "AUTOMATON_WORDS", part * 8)
+        found = phrases.remove_phrases(spark.createDataFrame(docs[::-1], "doc_id long, text string")).collect()
+        assert {r.rest.doc_id: (r.n_words, r.kept) for r in found} == wanted
+
+
+def test_repeated_phrases_with_odd_ids_and_columns(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, text, 1), (2, text, 2), (2, text, 3), (2, text + " more", 4), (1, "short", 5)]
+    found = {r.rest.kept: r for r in phrases.remove_phrases(spark.createDataFrame(rows, "doc_id long, text string, kept int")).collect()}
+    assert found[5].kept == "short" and found[1].kept == "" and found[2].kept == found[3].kept
+    assert sorted((found[2].kept, found[4].kept)) in (["", text + " more"], ["more", text])
+    assert phrases.remove_phrases(spark.createDataFrame([], "doc_id long, text string")).collect() == []
