@@ -1,51 +1,21 @@
-"""Small lookup tables turned into column expressions.
+"""Risk bands as a column expression.
 
-Status-code mappings and risk bands are a handful of rows whatever the size of
-the ledgers. They are read once with a hard row bound, then compiled into map
-lookups or CASE expressions that run inside whole-stage code generation, so no
-join or shuffle is needed to apply them.
+A price list has a handful of bands whatever the size of the ledgers. As a CASE
+expression they run inside whole-stage code generation, without a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-MAX_LOOKUP_ROWS = 10_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a lookup table, refusing one larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup table exceeds {max_rows} rows; join it instead")
-    return rows
-
-
-def code_map(status_codes: DataFrame, system: str) -> Column:
-    """Map literal from one source system's codes to the shared vocabulary."""
-    rows = bounded_rows(
-        status_codes.where(F.col("src_system") == system).select("code", "std_status").distinct()
-    )
-    mapping: dict[str, str] = {}
-    for row in rows:
-        if row.code is None:
-            continue
-        previous = mapping.setdefault(row.code, row.std_status)
-        if previous != row.std_status:
-            raise ValueError(f"code {row.code!r} of {system!r} maps to two statuses")
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    pairs = [F.lit(x) for kv in sorted(mapping.items()) for x in kv]
-    return F.create_map(*pairs)
+from collections.abc import Iterable
 
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 
-def map_code(code: Column, mapping: Column) -> Column:
-    """Shared status for ``code``; null when the code is null or unmapped."""
-    return F.try_element_at(mapping, code)
+#: More bands than this are joined instead (``operators.profiles.assign_tier``).
+MAX_CASE_BANDS = 64
 
 
-def tier_expression(bands: DataFrame, score: Column | str, unknown: str = "UNKNOWN") -> Column:
+def tier_expression(bands: Iterable[Row], score: Column | str, unknown: str = "UNKNOWN") -> Column:
     """CASE expression placing ``score`` in the band ``lo <= score < hi``.
 
     A null bound is open. Overlapping bands are rejected, so the order of the
@@ -53,9 +23,8 @@ def tier_expression(bands: DataFrame, score: Column | str, unknown: str = "UNKNO
     ``unknown``.
     """
     s = F.col(score) if isinstance(score, str) else score
-    rows = bounded_rows(bands.select("risk_tier", "lo", "hi"))
     spans = sorted(
-        ((r.lo, r.hi, r.risk_tier) for r in rows),
+        ((r.lo, r.hi, r.risk_tier) for r in bands),
         key=lambda t: (float("-inf") if t[0] is None else t[0]),
     )
     for (lo1, hi1, t1), (lo2, hi2, t2) in zip(spans, spans[1:]):

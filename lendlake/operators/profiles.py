@@ -8,13 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.lookup import tier_expression
+from lendlake.functions.lookup import MAX_CASE_BANDS, tier_expression
 from lendlake.functions.text import clean_code, clean_label
+from lendlake.operators.lookups import check_disjoint, interval_lookup
 
 
 def assign_tier(df: DataFrame, bands: DataFrame, score_col: str = "risk_score", out: str = "risk_tier") -> DataFrame:
-    """Add the risk-pricing tier of ``score_col`` (band ``lo <= s < hi``)."""
-    return df.withColumn(out, tier_expression(bands, score_col))
+    """Add the risk-pricing tier of ``score_col`` (band ``lo <= s < hi``).
+
+    A handful of bands becomes a CASE expression; more of them are joined by
+    score bucket. Either way a null or uncovered score is UNKNOWN, and
+    overlapping bands are an error.
+    """
+    few = bands.select("risk_tier", "lo", "hi").limit(MAX_CASE_BANDS + 1).collect()
+    if len(few) <= MAX_CASE_BANDS:
+        return df.withColumn(out, tier_expression(few, score_col))
+    check_disjoint(bands)
+    tiers = bands.select("lo", "hi", F.col("risk_tier").alias("_tier"))
+    found = interval_lookup(df, tiers, score_col, ["_tier"])
+    return found.withColumn(out, F.coalesce("_tier", F.lit("UNKNOWN"))).drop("_tier")
 
 
 def profile_dimension(borrowers: DataFrame, bands: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.functions import parse, presentation
-from lendlake.functions.lookup import code_map, map_code, tier_expression
+from lendlake.functions.lookup import tier_expression
 from lendlake.functions.text import clean_code, clean_label, descending_text
+from lendlake.operators.lookups import map_status
 
 
 def one_col(spark, values, dtype="string"):
@@ -39,30 +40,30 @@ def test_tier_bands_with_open_bounds(spark):
     )
     scores = one_col(spark, [Decimal("-5.00"), Decimal("0.00"), Decimal("2999.99"), Decimal("3000.00"),
                              Decimal("7000.00"), Decimal("99999.00"), None], "decimal(18,2)")
-    got = [r[0] for r in scores.select(tier_expression(bands, "v")).collect()]
+    got = [r[0] for r in scores.select(tier_expression(bands.collect(), "v")).collect()]
     assert got == ["D", "C", "C", "B", "A", "A", "UNKNOWN"]
 
 
 def test_tier_bands_gap_is_unknown_and_overlap_is_rejected(spark):
     gap = spark.createDataFrame([("C", 0, 10), ("B", 20, 30)], "risk_tier string, lo int, hi int")
-    got = [r[0] for r in one_col(spark, [15, 5, 25], "int").select(tier_expression(gap, "v")).collect()]
+    got = [r[0] for r in one_col(spark, [15, 5, 25], "int").select(tier_expression(gap.collect(), "v")).collect()]
     assert got == ["UNKNOWN", "C", "B"]
     overlap = spark.createDataFrame([("C", 0, 10), ("B", 5, 30)], "risk_tier string, lo int, hi int")
     with pytest.raises(ValueError):
-        tier_expression(overlap, "v")
+        tier_expression(overlap.collect(), "v")
 
 
-def test_code_map_ignores_copies_and_rejects_conflicts(spark):
+def test_status_map_ignores_copies_and_rejects_conflicts(spark):
     codes = spark.createDataFrame(
         [("core", "A", "APPROVED", "x"), ("core", "A", "APPROVED", "x"), ("mirror", "A", "PENDING", "y")],
         "src_system string, code string, std_status string, description string",
     )
     df = one_col(spark, ["A", "B", None])
-    got = [r[0] for r in df.select(map_code(F.col("v"), code_map(codes, "core"))).collect()]
-    assert got == ["APPROVED", None, None]
+    got = {r.v: r.std_status for r in map_status(df, F.col("v"), codes, "core").collect()}
+    assert got == {"A": "APPROVED", "B": None, None: None}
     bad = codes.unionByName(spark.createDataFrame([("core", "A", "REJECTED", "z")], codes.schema))
     with pytest.raises(ValueError):
-        code_map(bad, "core")
+        map_status(df, F.col("v"), bad, "core")
 
 
 def test_percent_text_rounds_half_up_exactly(spark):
