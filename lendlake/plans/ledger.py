@@ -10,16 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import clean_code, micros_between, wall_clock
+from lendlake.operators.current_table import CurrentTable
 from lendlake.operators.ledger import (
     current_credits,
     current_draws,
     draw_totals,
     ratio,
     with_draw_totals,
+    zero_money,
 )
 from lendlake.operators.relational import orphan_rows, outer_join, spread_join
 from lendlake.operators.stats import exact_quantiles, seconds_between
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, clean_sql, with_ctes
+from lendlake.schemas import TABLES
+from lendlake.session import run_folder
+from lendlake.sources.sinks import complete_snapshots, replace_table
 from lendlake.sources.tables import Extracts, read_table
 
 CREDIT_COLUMNS = [
@@ -432,15 +437,54 @@ def snapshot_extract(
     """Save the core credit ledger as of ``cutoff`` (exclusive; default: just
     after the latest change, so every row) partitioned by biz_date, and return the saved copy
     so every later comparison reads the same rows."""
-    from lendlake.session import run_folder
-
     credits = read_table(spark, data_dir, "credit_apps")
     if cutoff is None:
         cutoff = latest_value(credits, "updated_at") + dt.timedelta(microseconds=1)
     target = out_dir or run_folder(spark, "snapshot_extract")
-    snapshot_rows(credits, cutoff).write.mode("overwrite").partitionBy("biz_date").parquet(target)
-    saved = spark.read.parquet(target)
-    return saved.select(*[F.col(c).cast(credits.schema[c].dataType) for c in CREDIT_COLUMNS])
+    replace_table(snapshot_rows(credits, cutoff), target, ["biz_date"])
+    return spark.read.schema(credits.schema).parquet(target).select(*CREDIT_COLUMNS)
 
 
 SNAPSHOT_EXTRACT_SQL = "SELECT * FROM credit_apps WHERE updated_at IS NOT NULL"
+
+
+def credit_book(root: str, buckets: int = 64) -> CurrentTable:
+    """The stored table of current credits below ``root``."""
+    return CurrentTable(root, TABLES["credit_apps"], "app_id", lambda rows: current_credits(rows, clean=False), buckets)
+
+
+def credit_book_report(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, root: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Merge the credit rows up to ``day`` (default: the latest) into the stored
+    book of current credits, and report credits, limits and drawn amounts per
+    product and status from it.
+
+    A book that exists already only takes in the rows of the day itself. The book
+    is joined by app_id without a shuffle of its own.
+    """
+    x = Extracts(spark, data_dir)
+    day = day or latest_value(x.credit_apps, "biz_date")
+    book = credit_book(root or run_folder(spark, "credit_book"), buckets)
+    dated = F.col("biz_date")
+    if not complete_snapshots(spark, book.root, "merge"):
+        book.merge(x.credit_apps.where(dated < F.lit(day)))
+    book.merge(x.credit_apps.where(dated == F.lit(day)))
+    drawn = current_draws(x.draw_requests, day).where(F.col("status") == "SUCCESS").groupBy("app_id").agg(
+        F.sum("amount").alias("_drawn")
+    )
+    credits = book.read(spark).withColumn("status", clean_code("status"))
+    return credits.join(drawn, "app_id", "left").groupBy("product", "status").agg(
+        F.count("*").alias("credits"),
+        zero_money(F.sum("credit_limit").cast("decimal(28,2)")).alias("credit_limit"),
+        zero_money(F.sum("_drawn").cast("decimal(28,2)")).alias("drawn_amount"),
+    )
+
+
+CREDIT_BOOK_REPORT_SQL = with_ctes(
+    CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, where_draw="WHERE biz_date <= (SELECT max(biz_date) FROM credit_apps)"
+) + """
+, d AS (SELECT app_id, sum(amount) AS drawn FROM cd WHERE status = 'SUCCESS' GROUP BY app_id)
+SELECT product, status, count(*)::BIGINT AS credits, CAST(coalesce(sum(credit_limit), 0) AS DECIMAL(28,2)) AS credit_limit,
+       CAST(coalesce(sum(drawn), 0) AS DECIMAL(28,2)) AS drawn_amount
+FROM cc LEFT JOIN d ON cc.app_id = d.app_id GROUP BY ALL"""

@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.lookup import code_map, map_code
 from lendlake.functions.presentation import format_percent, percent_text
 from lendlake.functions.text import clean_code
 from lendlake.operators.funnel import stage_counts, stage_reach_times
 from lendlake.operators.ledger import current_credits, ratio
+from lendlake.operators.lookups import map_status
 from lendlake.operators.reconcile import compare_sides, pair_matrix
 from lendlake.operators.relational import orphan_rows
 from lendlake.plans import ingest, monitors, reconciliation
@@ -31,9 +31,9 @@ from lendlake.plans.reports import risk_report_sql, risk_report
 from lendlake.sources.sinks import (
     complete_snapshots,
     is_complete,
+    new_edition,
     read_snapshots,
     snapshot_path,
-    write_report,
     write_snapshot,
 )
 from lendlake.sources.tables import Extracts
@@ -77,11 +77,8 @@ def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = orphan_rows(x.draw_requests.select("draw_id", "app_id"), x.credit_apps, ["app_id"]).agg(
         F.count_distinct("draw_id").alias("violations")
     )
-    core = code_map(x.status_codes, "core")
-    status = clean_code("status")
-    unknown = current_credits(x.credit_apps, clean=False).agg(
-        F.count_if(F.coalesce(map_code(status, core).isNull(), F.lit(True))).alias("violations")
-    )
+    credits = map_status(current_credits(x.credit_apps), F.col("status"), x.status_codes, "core")
+    unknown = credits.agg(F.count_if(F.col("std_status").isNull()).alias("violations"))
     # Failure texts can be long; their digest tells repeats apart just as well.
     draws = x.draw_requests.withColumn("fail_reason", F.sha2("fail_reason", 256))
     repeated = draws.agg(F.count("*").alias("_n")).select(
@@ -242,20 +239,22 @@ def workbook_sheets(spark: SparkSession, data_dir: str, as_of: dt.date) -> dict[
 def daily_report_workbook(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, report_root: str | None = None
 ) -> DataFrame:
-    """Publish the day's report sheets together under ``as_of``, each with
+    """Publish the day's report sheets together as one edition, each with
     percentage text beside its rates, plus the computed display width of
-    every column of every sheet. A rerun for the same day replaces that day.
-    Returns the width table (sheet, column_name, width)."""
+    every column of every sheet (sheet ``column_widths``, which is returned). A
+    rerun publishes a new edition of the day; until it is complete, readers
+    (``read_edition``) keep the one before."""
     as_of = as_of or latest_value(Extracts(spark, data_dir).credit_apps, "biz_date")
     root = os.path.join(report_root or run_folder(spark, "reports"), "workbook")
     sheets = workbook_sheets(spark, data_dir, as_of)
-    widths = None
-    for name, path in zip(sheets, write_report(sheets, root, as_of.isoformat())):
-        stored = spark.read.parquet(path)
-        text = stored.select([F.col(c).cast("string").alias(c) for c in stored.columns])
-        w = column_width_profile(text, stored.columns).select(F.lit(name).alias("sheet"), "column_name", "width")
-        widths = w if widths is None else widths.unionByName(w)
-    return spark.read.parquet(write_snapshot(widths, os.path.join(root, "column_widths"), "as_of", as_of.isoformat()))
+    with new_edition(spark, root, as_of.isoformat()) as write:
+        widths = None
+        for name, sheet in sheets.items():
+            stored = write(name, sheet)
+            text = stored.select([F.col(c).cast("string").alias(c) for c in stored.columns])
+            w = column_width_profile(text, stored.columns).select(F.lit(name).alias("sheet"), "column_name", "width")
+            widths = w if widths is None else widths.unionByName(w)
+        return write("column_widths", widths)
 
 
 def daily_batch_run(

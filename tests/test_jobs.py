@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.plans import ingest, publishing
 from lendlake.schemas import CREDIT_APPS, DRAW_REQUESTS, STATUS_CODES, STATUS_CORE, STATUS_MIRROR, TABLES
-from lendlake.sources.sinks import complete_snapshots
+from lendlake.sources.sinks import complete_snapshots, read_edition
 from lendlake.sources.tables import read_table
 from tests.oracle import assert_same, duck, rows_of_spark
 
@@ -125,15 +125,15 @@ def test_workbook_publishes_every_sheet_with_percent_text_and_widths(spark, sf_t
     root = os.path.join(scratch, "workbook")
     sheets = {r.sheet for r in widths}
     assert sheets == {"risk_report", "status_pairs", "daily_totals", "price_monitor", "process_monitor"}
-    for sheet in sheets:
-        assert complete_snapshots(spark, os.path.join(root, sheet), "as_of") == [day.isoformat()]
-    risk = spark.read.parquet(os.path.join(root, "risk_report", f"as_of={day}"))
+    stored = read_edition(spark, root, day.isoformat())
+    assert set(stored) == sheets | {"column_widths"}
+    risk = stored["risk_report"]
     assert {"approval_rate_pct", "drawdown_rate_pct"} <= set(risk.columns)
-    totals = spark.read.parquet(os.path.join(root, "daily_totals", f"as_of={day}"))
+    totals = stored["daily_totals"]
     sides = [read_table(spark, sf_tiny, t).select("biz_date") for t in ("status_core", "status_mirror")]
     wanted = sides[0].union(sides[1]).where(F.col("biz_date") == F.lit(day)).distinct()
     assert totals.select("biz_date").collect() == wanted.collect()
-    process = spark.read.parquet(os.path.join(root, "process_monitor", f"as_of={day}"))
+    process = stored["process_monitor"]
     assert "step_rate_pct" in process.columns
     by_column = {(r.sheet, r.column_name): r.width for r in widths}
     assert by_column[("risk_report", "approval_rate_pct")] >= len("approval_rate_pct") + 2
