@@ -54,19 +54,15 @@ def draw_order() -> list[Column]:
     """Order of a draw's rows, current first: latest ``requested_at``, then
     later ``ingested_at``, then the smaller cleaned status. Repeated deliveries
     can still tie on all three while one copy lost a value; the remaining
-    keys prefer the copy with an amount, a merchant and a failure reason, and
-    then fix the order completely, so reruns always keep the same row.
-
-    The failure reason takes part through its md5 digest (``_fail_key``,
-    added by ``current_draws`` before the shuffle), so a multi-kilobyte text
-    never travels through the shuffle of a query that does not use it."""
+    columns, smallest first and nulls last, prefer the copy that has one and fix
+    the order completely, so reruns always keep the same row."""
     return [
         F.col("requested_at").desc(),
         F.col("ingested_at").desc(),
         F.col("status").asc(),
-        F.col("amount").desc_nulls_last(),
+        F.col("amount").asc_nulls_last(),
         F.col("merchant_id").asc_nulls_last(),
-        F.col("_fail_key").asc_nulls_last(),
+        F.col("fail_reason").asc_nulls_last(),
         F.col("app_id").asc_nulls_last(),
         F.col("borrower_id").asc_nulls_last(),
         F.col("term_months").asc_nulls_last(),
@@ -77,10 +73,8 @@ def draw_order() -> list[Column]:
 def current_draws(draw_requests: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """One row per draw_id, the first under ``draw_order``. The status is
     returned trimmed and upper-cased."""
-    cleaned = up_to(draw_requests, as_of).withColumns(
-        {"status": clean_code("status"), "_fail_key": F.md5(F.col("fail_reason"))}
-    )
-    return latest_per_key(cleaned, ["draw_id"], draw_order()).drop("_fail_key")
+    cleaned = up_to(draw_requests, as_of).withColumn("status", clean_code("status"))
+    return latest_per_key(cleaned, ["draw_id"], draw_order())
 
 
 def pending_as_one(status: Column) -> Column:

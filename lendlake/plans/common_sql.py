@@ -26,9 +26,8 @@ cc AS (
 )"""
 
 # Current draw: per draw_id the latest requested_at, then later ingested_at,
-# then the smaller cleaned status, then the copy with an amount, a merchant and
-# a failure reason (compared by its md5 digest), then fixed columns; status
-# trimmed and upper-cased.
+# then the smaller cleaned status, then the other columns, smallest first and
+# nulls last; status trimmed and upper-cased.
 CURRENT_DRAWS_SQL = f"""
 cd AS (
   SELECT * EXCLUDE (rn)
@@ -36,8 +35,8 @@ cd AS (
                fail_reason, merchant_id, requested_at, biz_date, ingested_at,
                row_number() OVER (PARTITION BY draw_id
                                   ORDER BY requested_at DESC, ingested_at DESC, {clean_sql('status')} ASC,
-                                           amount DESC NULLS LAST, merchant_id ASC NULLS LAST,
-                                           md5(fail_reason) ASC NULLS LAST, app_id ASC NULLS LAST,
+                                           amount ASC NULLS LAST, merchant_id ASC NULLS LAST,
+                                           fail_reason ASC NULLS LAST, app_id ASC NULLS LAST,
                                            borrower_id ASC NULLS LAST, term_months ASC NULLS LAST,
                                            biz_date ASC NULLS LAST) AS rn
         FROM draw_requests {{where}})

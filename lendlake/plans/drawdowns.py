@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import clean_code, micros_between, strip_space
+from lendlake.operators.bitmaps import id_bitmaps, merge_bitmaps, rolling_counts
 from lendlake.operators.ledger import (
+    current_credits,
     current_draws,
     draw_order,
     latest_per_key,
@@ -16,8 +18,10 @@ from lendlake.operators.ledger import (
     zero_money,
 )
 from lendlake.operators.sketches import heavy_hitters
-from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, clean_sql, trim_sql, with_ctes
+from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, clean_sql, trim_sql, with_ctes
 from lendlake.plans.ledger import daily_calendar_counts
+from lendlake.session import run_folder
+from lendlake.sources.sinks import replace_table
 from lendlake.sources.tables import Extracts
 
 
@@ -317,7 +321,7 @@ def drawn_amount_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     (from the rows that had arrived by the end of the next day) and as known
     now, with the change between the two."""
     draws = Extracts(spark, data_dir).draw_requests
-    rows = draws.withColumns({"status": clean_code("status"), "_fail_key": F.md5("fail_reason")})
+    rows = draws.withColumn("status", clean_code("status"))
     # A draw can only count for days on which one of its rows is a success.
     candidates = rows.where(_status_is("SUCCESS")).select("draw_id", F.col("biz_date").alias("_day")).distinct()
     known = rows.join(candidates, "draw_id").where(F.to_date("ingested_at") <= F.date_add("_day", 1))
@@ -352,7 +356,7 @@ DRAWN_AMOUNT_RESTATEMENTS_SQL = with_ctes(CURRENT_DRAWS_SQL) + f"""
 k AS (SELECT days.day, d.biz_date, {clean_sql('d.status')} AS status, d.amount,
              row_number() OVER (PARTITION BY days.day, d.draw_id
                                 ORDER BY requested_at DESC, ingested_at DESC, {clean_sql('d.status')} ASC,
-                                         amount DESC NULLS LAST, merchant_id ASC NULLS LAST) AS rn
+                                         amount ASC NULLS LAST, merchant_id ASC NULLS LAST) AS rn
       FROM days JOIN draw_requests d ON d.ingested_at < days.day + INTERVAL 2 DAY),
 a AS (SELECT day, count(*) AS n, sum(amount) AS amt FROM k
       WHERE rn = 1 AND status = 'SUCCESS' AND biz_date = day GROUP BY day),
@@ -361,3 +365,49 @@ SELECT days.day AS biz_date, coalesce(a.n, 0)::BIGINT AS first_draws, CAST(coale
        coalesce(b.n, 0)::BIGINT AS final_draws, CAST(coalesce(b.amt, 0) AS DECIMAL(28,2)) AS final_amount,
        CAST(coalesce(b.amt, 0) - coalesce(a.amt, 0) AS DECIMAL(29,2)) AS change
 FROM days LEFT JOIN a ON a.day = days.day LEFT JOIN b ON b.day = days.day"""
+
+
+def store_active_borrowers(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Store the borrowers with a successful draw per business day and product,
+    as bitmaps; any period or subtotal can be counted from them."""
+    x = Extracts(spark, data_dir)
+    # One row per credit line, borrower and day, so a busy line joins as few rows.
+    active = current_draws(x.draw_requests).where(_status_is("SUCCESS")).select("app_id", "borrower_id", "biz_date").distinct()
+    products = current_credits(x.credit_apps, clean=False).select("app_id", "product")
+    daily = id_bitmaps(active.join(products, "app_id", "left"), ["biz_date", "product"], "borrower_id")
+    replace_table(daily, path)
+    return spark.read.schema(daily.schema).parquet(path)
+
+
+def rolling_active_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact number of different borrowers who drew within the last 1, 7 and 30
+    days, for every day, per product and in total."""
+    stored = store_active_borrowers(spark, data_dir, out_dir or run_folder(spark, "active_borrowers"))
+    levels = F.explode(
+        F.array(
+            F.struct(F.col("product"), F.lit(False).alias("is_total")),
+            F.struct(F.lit(None).cast("string").alias("product"), F.lit(True).alias("is_total")),
+        )
+    ).alias("_level")
+    leveled = stored.select("biz_date", "bucket", "ids", levels).select("biz_date", "bucket", "ids", "_level.*")
+    bitmaps = merge_bitmaps(leveled, ["biz_date", "product", "is_total"])
+    first, last = (stored.agg(f("biz_date")).scalar() for f in (F.min, F.max))
+    periods = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
+    return rolling_counts(bitmaps, ["product", "is_total"], "biz_date", periods, first, last).select(
+        "biz_date", "product", "is_total", *periods
+    )
+
+
+ROLLING_ACTIVE_BORROWERS_SQL = with_ctes(CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL) + """
+, s AS (SELECT DISTINCT d.biz_date, cc.product, d.borrower_id FROM cd d LEFT JOIN cc ON d.app_id = cc.app_id
+        WHERE d.status = 'SUCCESS'),
+g AS (SELECT *, false AS is_total FROM s UNION ALL SELECT biz_date, NULL, borrower_id, true FROM s),
+days AS (SELECT CAST(unnest(generate_series(min(biz_date), max(biz_date), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+k AS (SELECT DISTINCT product, is_total FROM g)
+SELECT day AS biz_date, k.product, k.is_total,
+       count(DISTINCT borrower_id) FILTER (WHERE biz_date = day)::BIGINT AS active_1d,
+       count(DISTINCT borrower_id) FILTER (WHERE biz_date > day - 7)::BIGINT AS active_7d,
+       count(DISTINCT borrower_id)::BIGINT AS active_30d
+FROM days CROSS JOIN k LEFT JOIN g ON g.product IS NOT DISTINCT FROM k.product AND g.is_total = k.is_total
+                                  AND g.biz_date BETWEEN day - 29 AND day
+GROUP BY ALL"""

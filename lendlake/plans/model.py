@@ -16,8 +16,14 @@ are left unlabelled, because their window is not yet complete.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import datetime as dt
+import os
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +40,9 @@ from lendlake.operators.ledger import (
 )
 from lendlake.operators.profiles import profile_dimension
 from lendlake.plans.monitors import quote_changes
+from lendlake.plans.repayments import bills
 from lendlake.session import run_folder
+from lendlake.sources.sinks import replace_table
 from lendlake.sources.tables import Extracts
 
 CATEGORICAL = ["product", "segment", "channel"]
@@ -67,8 +75,8 @@ def _as_of_quotes(credits: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
-    """One row per approved, decided current credit with features and label.
+def credit_features(x: Extracts, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Profile, price and history features of the ``chosen`` current credits.
     Per-borrower history is computed per application day and carried across
     days, so a borrower with a very long history is not sorted in one task."""
     credits = current_credits(x.credit_apps)
@@ -86,17 +94,13 @@ def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
     credits = credits.withColumn(
         "rate_change", F.coalesce((F.col("annual_rate") - F.col("_prev_rate")).cast("double"), F.lit(0.0))
     )
-    approved = credits.where((F.col("status") == "APPROVED") & F.col("decided_at").isNotNull())
-    first = draw_totals(approved, current_draws(x.draw_requests)).select("app_id", "first_draw_at")
-    within = F.col("first_draw_at") <= F.col("decided_at") + F.make_interval(days=F.lit(horizon_days))
+    rows = chosen(credits)
     dims = profile_dimension(x.borrowers, x.risk_bands).select(
         "borrower_id", "city_tier", "segment", "channel", "risk_score"
     )
-    quotes = _as_of_quotes(approved, quote_changes(x.rate_quotes))
-    rows = approved.join(first, "app_id", "left").join(dims, "borrower_id", "left").join(quotes, "app_id", "left")
-    return rows.select(
+    quotes = _as_of_quotes(rows, quote_changes(x.rate_quotes))
+    return rows.join(dims, "borrower_id", "left").join(quotes, "app_id", "left").select(
         "app_id", "borrower_id", "product", "decided_at",
-        F.coalesce(within, F.lit(False)).cast("double").alias("label"),
         F.coalesce(F.col("segment"), F.lit("unknown")).alias("segment"),
         F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"),
         F.coalesce(F.col("annual_rate").cast("double"), F.lit(0.0)).alias("annual_rate"),
@@ -115,6 +119,18 @@ def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
     )
 
 
+def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
+    """One row per approved, decided current credit with features and label."""
+
+    def approved(credits: DataFrame) -> DataFrame:
+        return credits.where((F.col("status") == "APPROVED") & F.col("decided_at").isNotNull())
+
+    first = draw_totals(approved(current_credits(x.credit_apps)), current_draws(x.draw_requests))
+    within = F.col("first_draw_at") <= F.col("decided_at") + F.make_interval(days=F.lit(horizon_days))
+    rows = credit_features(x, approved).join(first.select("app_id", "first_draw_at"), "app_id", "left")
+    return rows.withColumn("label", F.coalesce(within, F.lit(False)).cast("double")).drop("first_draw_at")
+
+
 def _pipeline() -> Pipeline:
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
@@ -162,3 +178,79 @@ def draw_propensity_model(
         F.when(F.col("split") != "unlabelled", F.col("label")).alias("label"),
         "score",
     )
+
+
+FOLDS = 5
+
+
+def first_bill_outcomes(repayments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per credit whose first bill has been due for 30 days: did that bill stay
+    unpaid for so long? Of several bills on the first due date, one is enough."""
+    rows = bills(repayments)
+    first = rows.groupBy("app_id").agg(F.min("due_date").alias("due_date"))
+    on_time = F.coalesce(F.col("paid_on") < F.date_add("due_date", 30), F.lit(False))
+    outcomes = rows.join(first, ["app_id", "due_date"]).where(F.date_add("due_date", 30) <= F.lit(as_of))
+    return outcomes.groupBy("app_id").agg(F.max(~on_time).alias("defaulted"))
+
+
+def cross_scored(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``score``, each from a model trained on other borrowers.
+
+    All credits of a borrower share a fold, chosen by hash. A fold whose training
+    rows are all alike, or missing, scores everyone by their share of defaults.
+    """
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("borrower_id"), F.lit(FOLDS)))
+    scored = []
+    for fold in range(FOLDS):
+        train, held = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        share = train.agg(F.avg("label")).first()[0]
+        if share in (None, 0.0, 1.0):
+            scored.append(held.withColumn("score", F.lit(share or 0.0)))
+            continue
+        fitted = _pipeline().fit(train).transform(held).withColumn("score", vector_to_array("probability")[1])
+        scored.append(fitted.select(*held.columns, "score"))
+    return reduce(DataFrame.union, scored)
+
+
+def first_payment_default_model(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 6, 30), out_dir: str | None = None
+) -> DataFrame:
+    """Score drawn credits by the risk that their first bill stays unpaid for 30 days.
+
+    Every score comes from a model that saw no credit of the same borrower.
+    Below ``out_dir``, ``scores`` holds the result, ``quality`` the probability
+    per fold that a defaulted credit outscores another one, and ``model`` the
+    pipeline fitted on all rows, for new credits (``score_new_credits``).
+    """
+    x = Extracts(spark, data_dir)
+    root = out_dir or run_folder(spark, "first_payment_default")
+    outcomes = first_bill_outcomes(x.repayments, as_of)
+    rows = credit_features(x, lambda credits: credits.join(outcomes.select("app_id"), "app_id", "left_semi"))
+    rows = rows.join(outcomes, "app_id").withColumn("label", F.col("defaulted").cast("double"))
+    # Written once: every fold reads them.
+    features = os.path.join(root, "features")
+    replace_table(rows, features)
+    rows = spark.read.schema(rows.schema).parquet(features)
+    replace_table(cross_scored(rows), os.path.join(root, "scores"))
+    scores = spark.read.parquet(os.path.join(root, "scores"))
+
+    judge = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
+    counts = scores.groupBy("fold").agg(F.count("*").alias("credits"), F.count_if("defaulted").alias("defaults")).collect()
+    quality = [
+        (r.fold, r.credits, r.defaults, judge.evaluate(scores.where(F.col("fold") == r.fold)) if 0 < r.defaults < r.credits else None)
+        for r in counts
+    ]
+    schema = "fold long, credits long, defaults long, outscored double"
+    replace_table(spark.createDataFrame(quality, schema), os.path.join(root, "quality"))
+    if sum(r.defaults for r in counts):
+        _pipeline().fit(rows).write().overwrite().save(os.path.join(root, "model"))
+    return scores.select("app_id", "borrower_id", "defaulted", "score")
+
+
+def score_new_credits(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Default risk of the current credits without a bill, by the model saved below ``out_dir``."""
+    x = Extracts(spark, data_dir)
+    billed = x.repayments.select("app_id").distinct()
+    rows = credit_features(x, lambda credits: credits.join(billed, "app_id", "left_anti"))
+    scored = PipelineModel.load(os.path.join(out_dir, "model")).transform(rows)
+    return scored.select("app_id", "borrower_id", vector_to_array("probability")[1].alias("score"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import clean_code, micros_between, wall_clock
@@ -68,6 +68,79 @@ SELECT quote_id, borrower_id, product, quoted_at, annual_rate, prev_rate, CAST(c
        direction FROM qc"""
 
 
+def price_drift_monitor(
+    spark: SparkSession, data_dir: str, allowance: str = "0.0025", limit: str = "0.05"
+) -> DataFrame:
+    """Quotes at which a borrower's price for a product has drifted up by ``limit``.
+
+    The drift is a one-sided cumulative sum: each quote adds its rise less the
+    ``allowance``, and a negative sum starts again at 0. It equals the quote's
+    level, its rate less the allowance of all quotes before it, minus the lowest
+    level so far. Counts and lowest levels are taken per quote day and combined
+    across days, so a borrower with a very long history is never in one task.
+    """
+    keys, day = ["borrower_id", "product"], F.to_date("quoted_at").alias("_day")
+    step = F.lit(allowance).cast("decimal(9,6)")
+
+    def level(rate: str, index: Column) -> Column:
+        return (F.col(rate) - step * index).cast("decimal(28,6)")
+
+    def low(index: Column) -> Column:
+        # The least level, and the latest quote that has it: ``back`` is its index, negated.
+        return F.struct(
+            level("annual_rate", index).alias("level"), (-index).cast("bigint").alias("back"), F.col("annual_rate").alias("rate")
+        )
+
+    quotes = Extracts(spark, data_dir).rate_quotes.where(F.col("annual_rate").isNotNull())
+    inner = Window.partitionBy(*keys, "_day").orderBy("quoted_at", "quote_id")
+    rows = quotes.select("quote_id", *keys, "quoted_at", "annual_rate", day)
+    rows = rows.withColumn("_pos", (F.row_number().over(inner) - 1).cast("bigint"))
+    days = rows.groupBy(*keys, "_day").agg(
+        F.count("*").alias("_n"),
+        F.min(low(F.col("_pos"))).alias("_low"),
+        F.max_by("annual_rate", "_pos").alias("_last"),
+    )
+    across = Window.partitionBy(*keys).orderBy("_day")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0).cast("bigint")))
+    shifted = F.struct(
+        (F.col("_low.level") - step * F.col("_before")).cast("decimal(28,6)").alias("level"),
+        (F.col("_low.back") - F.col("_before")).alias("back"),
+        F.col("_low.rate").alias("rate"),
+    )
+    days = days.withColumn("_low", shifted).select(
+        *keys, "_day", "_before",
+        F.min("_low").over(before).alias("_low_before"),
+        F.lag(level("_last", F.col("_before") + F.col("_n") - 1)).over(across).alias("_last_level"),
+    )
+    index = F.col("_before") + F.col("_pos")
+    so_far = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.join(days, [*keys, "_day"]).withColumn("_low", F.least("_low_before", F.min(low(index)).over(so_far)))
+    rows = rows.withColumn("drift", (level("annual_rate", index) - F.col("_low.level")).cast("decimal(18,6)"))
+    previous = F.coalesce(F.lag("drift").over(inner), F.col("_last_level") - F.col("_low_before.level"))
+    threshold = F.lit(limit).cast("decimal(18,6)")
+    return rows.withColumn("_previous", previous).where((F.col("drift") >= threshold) & (F.col("_previous") < threshold)).select(
+        "quote_id", *keys, "quoted_at", "annual_rate",
+        F.col("_low.rate").alias("base_rate"), (index + F.col("_low.back")).alias("quotes"), "drift",
+    )
+
+
+PRICE_DRIFT_MONITOR_SQL = """
+WITH RECURSIVE q AS (
+  SELECT *, row_number() OVER (PARTITION BY borrower_id, product ORDER BY quoted_at, quote_id) AS n
+  FROM rate_quotes WHERE annual_rate IS NOT NULL),
+s AS (
+  SELECT q.*, CAST(0 AS DECIMAL(18,6)) AS drift, CAST(0 AS DECIMAL(18,6)) AS before, annual_rate AS base_rate,
+         0::BIGINT AS quotes FROM q WHERE n = 1
+  UNION ALL
+  SELECT q.*, CAST(greatest(s.drift + q.annual_rate - s.annual_rate - 0.0025, 0) AS DECIMAL(18,6)), s.drift,
+         CASE WHEN s.drift + q.annual_rate - s.annual_rate > 0.0025 THEN s.base_rate ELSE q.annual_rate END,
+         CASE WHEN s.drift + q.annual_rate - s.annual_rate > 0.0025 THEN s.quotes + 1 ELSE 0 END
+  FROM s JOIN q ON q.borrower_id = s.borrower_id AND q.product = s.product AND q.n = s.n + 1)
+SELECT quote_id, borrower_id, product, quoted_at, annual_rate, base_rate, quotes, drift
+FROM s WHERE drift >= 0.05 AND before < 0.05"""
+
+
 def price_increase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of quotes that raised the price and the mean rise, per
     product and quoting channel."""

@@ -9,33 +9,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.lookup import code_map, map_code
 from lendlake.functions.text import clean_code, wall_clock
-from lendlake.operators.reconcile import compare_sides, daily_totals, pair_matrix, side_summary, verdict_table
-from lendlake.operators.ledger import current_credits
+from lendlake.operators.digests import differing_ranges, digest_tree, key_range
+from lendlake.operators.ledger import current_credits, running_before
+from lendlake.operators.lookups import map_status
 from lendlake.operators.profiles import assign_tier, attach_profile
+from lendlake.operators.reconcile import compare_sides, daily_totals, pair_matrix, side_summary, verdict_table
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, TIERS_SQL, clean_sql, trim_sql, with_ctes
+from lendlake.session import run_folder
+from lendlake.sources.sinks import replace_table
 from lendlake.sources.tables import Extracts
 
 
-def status_a(status_codes: DataFrame) -> F.Column:
-    """System A status: trimmed, upper-cased, mapped through the 'core'
-    codes; an unmapped code keeps its cleaned text."""
-    cleaned = clean_code("status")
-    return F.coalesce(map_code(cleaned, code_map(status_codes, "core")), cleaned)
-
-
-def status_b(status_codes: DataFrame) -> F.Column:
-    """System B status: code trimmed, mapped through the 'mirror' codes; an
-    unmapped code keeps its trimmed text."""
-    cleaned = clean_code("status_code", upper=False)
-    return F.coalesce(map_code(cleaned, code_map(status_codes, "mirror")), cleaned)
+def with_shared_status(
+    core: DataFrame, mirror: DataFrame, status_codes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``std_status``. System A's status is trimmed, upper-cased
+    and mapped through the 'core' codes, system B's code is trimmed and mapped
+    through the 'mirror' codes; an unmapped one keeps its cleaned text."""
+    text_a, text_b = clean_code("status"), clean_code("status_code", upper=False)
+    a = map_status(core, text_a, status_codes, "core").withColumn("std_status", F.coalesce("std_status", text_a))
+    b = map_status(mirror, text_b, status_codes, "mirror").withColumn("std_status", F.coalesce("std_status", text_b))
+    return a, b
 
 
 def summaries(core: DataFrame, mirror: DataFrame, status_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    a = side_summary(core, "app_id", status_a(status_codes), "amount", "a")
-    b = side_summary(mirror, "app_id", status_b(status_codes), "amount", "b")
-    return a, b
+    a, b = with_shared_status(core, mirror, status_codes)
+    status = F.col("std_status")
+    return side_summary(a, "app_id", status, "amount", "a"), side_summary(b, "app_id", status, "amount", "b")
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +64,6 @@ def status_reconciliation_job(
     totals and the status pair matrix are written next to each other, and
     the stored verdict table is returned.
     """
-    from lendlake.session import run_folder
-
     x = Extracts(spark, data_dir)
     target = out_dir or run_folder(spark, "status_reconciliation")
     core, mirror = x.status_core, x.status_mirror
@@ -118,6 +117,42 @@ vt AS (SELECT app_id, verdict, status_a, status_b, amount_a, amount_b, rows_a, r
 STATUS_RECONCILIATION_JOB_SQL = VERDICTS_SQL + "SELECT * FROM vt"
 
 
+def reconcile_changed_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The verdict of every key, joining only the key ranges that differ.
+
+    Each side's digest tree is written first, so that the next comparison can
+    start from it. Where the digests of a range agree, both sides hold the same
+    rows and one of them settles its verdicts.
+    """
+    x = Extracts(spark, data_dir)
+    root = out_dir or run_folder(spark, "digest_trees")
+    sides = with_shared_status(x.status_core, x.status_mirror, x.status_codes)
+    trees = []
+    for name, side in zip("ab", sides):
+        replace_table(digest_tree(side, "app_id", ["std_status", "amount"]), os.path.join(root, name))
+        trees.append(spark.read.parquet(os.path.join(root, name)))
+    replace_table(differing_ranges(*trees), os.path.join(root, "differing"))
+    differing = spark.read.schema("leaf long").parquet(os.path.join(root, "differing"))
+
+    keyed = [side.withColumn("leaf", key_range("app_id")) for side in sides]
+    opened = [side.join(differing, "leaf", "left_semi").unionByName(side.where("leaf is null")) for side in keyed]
+    status = F.col("std_status")
+    joined = verdict_table(*(side_summary(rows, "app_id", status, "amount", s) for rows, s in zip(opened, "ab")))
+    same = side_summary(
+        keyed[0].where("leaf is not null").join(differing, "leaf", "left_anti"), "app_id", status, "amount", "a"
+    )
+    return joined.union(
+        same.select(
+            "app_id", F.when(F.col("rows_a") > 1, "DUPLICATE_KEY").otherwise("MATCH").alias("verdict"),
+            "status_a", F.col("status_a").alias("status_b"), "amount_a", F.col("amount_a").alias("amount_b"),
+            "rows_a", F.col("rows_a").alias("rows_b"),
+        )
+    )
+
+
+RECONCILE_CHANGED_RANGES_SQL = STATUS_RECONCILIATION_JOB_SQL
+
+
 def missing_keys_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys one status system holds and the other lacks, in both directions."""
     x = Extracts(spark, data_dir)
@@ -141,6 +176,53 @@ UNION ALL
 SELECT app_id, 'B', n::BIGINT, d FROM b WHERE app_id NOT IN (SELECT app_id FROM a)"""
 
 
+def loose_records(side: DataFrame, other: DataFrame) -> DataFrame:
+    """Records of ``side`` that ``other`` cannot know by key, numbered within their
+    day and amount by app_id, nulls last.
+
+    A row without a key counts by itself, a key that ``other`` lacks once per
+    day and amount. Numbers are counted per range of keys and carried across
+    ranges, so a very common day and amount is not sorted in one task.
+    """
+    known = other.select("app_id").distinct()
+    keyed = side.where(F.col("app_id").isNotNull()).select("app_id", "biz_date", "amount").distinct()
+    lost = keyed.join(known, "app_id", "left_anti").withColumn("_part", F.floor(F.col("app_id") / 4096))
+    # Rows without a key are interchangeable; any deal keeps them apart.
+    blank = side.where(F.col("app_id").isNull()).select(
+        "app_id", "biz_date", "amount", F.pmod(F.xxhash64(*side.columns), F.lit(256)).alias("_part")
+    )
+    chunk = F.struct(F.col("app_id").isNull(), F.col("_part"))
+    rows = lost.union(blank)
+    return running_before(rows, ["biz_date", "amount"], ["app_id"], chunk, {"_place": F.lit(1)}).drop("_part")
+
+
+def unmatched_key_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the records that each status system holds without a key the other
+    knows, one to one by day and exact amount, to find credits booked under
+    lost or different keys. Records left over keep their side's verdict."""
+    x = Extracts(spark, data_dir)
+    a = loose_records(x.status_core, x.status_mirror).withColumnRenamed("app_id", "app_id_a")
+    b = loose_records(x.status_mirror, x.status_core).withColumnRenamed("app_id", "app_id_b")
+    pairs = a.withColumn("_a", F.lit(1)).join(b.withColumn("_b", F.lit(1)), ["biz_date", "amount", "_place"], "full")
+    verdict = F.when(F.col("_b").isNull(), "ONLY_A").when(F.col("_a").isNull(), "ONLY_B").otherwise("PAIRED")
+    return pairs.select("biz_date", "amount", verdict.alias("verdict"), "app_id_a", "app_id_b")
+
+
+UNMATCHED_KEY_PAIRING_SQL = """
+WITH a AS (SELECT app_id, biz_date, amount FROM status_core WHERE app_id IS NULL
+           UNION ALL SELECT DISTINCT app_id, biz_date, amount FROM status_core
+           WHERE app_id NOT IN (SELECT app_id FROM status_mirror WHERE app_id IS NOT NULL)),
+b AS (SELECT app_id, biz_date, amount FROM status_mirror WHERE app_id IS NULL
+      UNION ALL SELECT DISTINCT app_id, biz_date, amount FROM status_mirror
+      WHERE app_id NOT IN (SELECT app_id FROM status_core WHERE app_id IS NOT NULL)),
+ra AS (SELECT *, row_number() OVER (PARTITION BY biz_date, amount ORDER BY app_id NULLS LAST) AS n FROM a),
+rb AS (SELECT *, row_number() OVER (PARTITION BY biz_date, amount ORDER BY app_id NULLS LAST) AS n FROM b)
+SELECT coalesce(ra.biz_date, rb.biz_date) AS biz_date, coalesce(ra.amount, rb.amount) AS amount,
+       CASE WHEN rb.n IS NULL THEN 'ONLY_A' WHEN ra.n IS NULL THEN 'ONLY_B' ELSE 'PAIRED' END AS verdict,
+       ra.app_id AS app_id_a, rb.app_id AS app_id_b
+FROM ra FULL JOIN rb ON ra.biz_date = rb.biz_date AND ra.amount = rb.amount AND ra.n = rb.n"""
+
+
 def status_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciled keys per verdict and pair of statuses."""
     return pair_matrix(reconcile_verdicts(spark, data_dir))

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from lendlake.functions.text import clean_code
 from lendlake.operators.ledger import current_credits, current_draws, ratio, zero_money
 from lendlake.operators.profiles import assign_tier, attach_profile
+from lendlake.operators.queues import match_queues
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, TIERS_SQL, clean_sql, with_ctes
 from lendlake.plans.ledger import latest_value
-from lendlake.session import run_folder
-from lendlake.sources.sinks import write_snapshot
+from lendlake.session import run_folder, shared_dir
+from lendlake.sources.sinks import replace_table, write_snapshot
 from lendlake.sources.tables import Extracts
 
 
@@ -204,3 +205,132 @@ k AS (SELECT c.product, coalesce(t.risk_tier, 'UNKNOWN') AS risk_tier, coalesce(
 g AS (SELECT product, risk_tier, bucket, count(*)::BIGINT AS credits, CAST(sum(bal) AS DECIMAL(28,2)) AS balance,
              CAST(sum(overdue) AS DECIMAL(28,2)) AS overdue_principal FROM k WHERE bal > 0 GROUP BY ALL)
 SELECT *, balance::DOUBLE / (sum(balance) OVER (PARTITION BY product, risk_tier))::DOUBLE AS balance_share FROM g"""
+
+
+def repayment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every repaid cent of a credit to its successful draws, oldest
+    first. What a draw still owes has no repayment_id; what was paid beyond all
+    draws has no draw_id."""
+    x = Extracts(spark, data_dir)
+    draws = current_draws(x.draw_requests).where((F.col("status") == "SUCCESS") & (F.col("amount") > 0))
+    paid = (clean_code("status") == "PAID") & F.col("paid_at").isNotNull() & (F.col("principal") > 0)
+    return match_queues(
+        draws, x.repayments.distinct().where(paid), ["app_id"],
+        ("draw_id", "requested_at", "amount"), ("repayment_id", "paid_at", "principal"),
+    )
+
+
+REPAYMENT_ALLOCATION_SQL = with_ctes(CURRENT_DRAWS_SQL) + f"""
+, d AS (SELECT app_id, draw_id, amount, sum(amount) OVER (PARTITION BY app_id ORDER BY requested_at, draw_id) AS d_end
+        FROM cd WHERE status = 'SUCCESS' AND amount > 0),
+p AS (SELECT app_id, repayment_id, principal,
+             sum(principal) OVER (PARTITION BY app_id ORDER BY paid_at, repayment_id ROWS UNBOUNDED PRECEDING) AS p_end
+      FROM (SELECT DISTINCT * FROM repayments)
+      WHERE {clean_sql('status')} = 'PAID' AND paid_at IS NOT NULL AND principal > 0),
+dt AS (SELECT app_id, sum(amount) AS total FROM d GROUP BY 1), pt AS (SELECT app_id, sum(principal) AS total FROM p GROUP BY 1)
+SELECT d.app_id, draw_id, repayment_id,
+       CAST(least(d_end, p_end) - greatest(d_end - amount, p_end - principal) AS DECIMAL(18,2)) AS amount
+FROM d JOIN p ON d.app_id = p.app_id AND d_end > p_end - principal AND p_end > d_end - amount
+UNION ALL SELECT d.app_id, draw_id, NULL, CAST(least(amount, d_end - coalesce(total, 0)) AS DECIMAL(18,2))
+FROM d LEFT JOIN pt ON d.app_id = pt.app_id WHERE d_end > coalesce(total, 0)
+UNION ALL SELECT p.app_id, NULL, repayment_id, CAST(least(principal, p_end - coalesce(total, 0)) AS DECIMAL(18,2))
+FROM p LEFT JOIN dt ON p.app_id = dt.app_id WHERE p_end > coalesce(total, 0)"""
+
+
+def pricing_tier_backtest(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Does the price of each product and risk tier cover its credit losses?
+    Bills count once they have been due for 30 days; what has not been paid by
+    ``as_of`` is lost. Bills without a credit are left out."""
+    x = Extracts(spark, data_dir)
+    day = F.lit(as_of)
+    received = F.coalesce(F.col("paid_on") <= day, F.lit(False))
+    # One row per credit, so a line with very many bills joins as one.
+    billed = bills(x.repayments).where(F.date_add("due_date", 30) <= day).groupBy("app_id").agg(
+        F.sum("principal").alias("_due"),
+        F.sum(F.when(received, F.col("interest"))).alias("_interest"),
+        F.sum(F.when(~received, F.col("principal"))).alias("_lost"),
+    )
+    credits = current_credits(x.credit_apps, clean=False).select("app_id", "borrower_id", "product", "annual_rate")
+    tiered = assign_tier(x.borrowers.select("borrower_id", "risk_score"), x.risk_bands)
+    rows = attach_profile(credits.join(billed, "app_id"), tiered, [], tier_col="risk_tier")
+    money = {"principal_due": "_due", "interest_received": "_interest", "principal_lost": "_lost"}
+    out = rows.groupBy("product", "risk_tier").agg(
+        F.count("*").alias("credits"),
+        F.avg(F.col("annual_rate").cast("double")).alias("mean_rate"),
+        *[zero_money(F.sum(c).cast("decimal(28,2)")).alias(name) for name, c in money.items()],
+    )
+    return out.withColumns(
+        {
+            "loss_rate": ratio(F.col("principal_lost"), F.col("principal_due")),
+            "margin": F.col("interest_received") - F.col("principal_lost"),
+        }
+    )
+
+
+PRICING_TIER_BACKTEST_SQL = with_ctes(CURRENT_CREDITS_SQL, TIERS_SQL) + f"""
+, b AS (SELECT *, coalesce({clean_sql('status')} = 'PAID' AND CAST(paid_at AS DATE) <= DATE '2026-06-30', false) AS received
+        FROM (SELECT DISTINCT * FROM repayments) WHERE due_date + 30 <= DATE '2026-06-30'),
+c AS (SELECT app_id, borrower_id, product, annual_rate FROM cc WHERE app_id IN (SELECT app_id FROM b)),
+r AS (SELECT c.product, coalesce(t.risk_tier, 'UNKNOWN') AS risk_tier, count(*)::BIGINT AS credits,
+             avg(annual_rate::DOUBLE) AS mean_rate
+      FROM c LEFT JOIN tiers t ON c.borrower_id = t.borrower_id GROUP BY ALL),
+m AS (SELECT c.product, coalesce(t.risk_tier, 'UNKNOWN') AS risk_tier,
+             CAST(coalesce(sum(principal), 0) AS DECIMAL(28,2)) AS principal_due,
+             CAST(coalesce(sum(interest) FILTER (WHERE received), 0) AS DECIMAL(28,2)) AS interest_received,
+             CAST(coalesce(sum(principal) FILTER (WHERE NOT received), 0) AS DECIMAL(28,2)) AS principal_lost
+      FROM b JOIN c ON b.app_id = c.app_id LEFT JOIN tiers t ON c.borrower_id = t.borrower_id GROUP BY ALL)
+SELECT r.*, principal_due, interest_received, principal_lost,
+       principal_lost::DOUBLE / nullif(principal_due, 0)::DOUBLE AS loss_rate,
+       CAST(interest_received - principal_lost AS DECIMAL(29,2)) AS margin
+FROM r JOIN m ON r.product IS NOT DISTINCT FROM m.product AND r.risk_tier = m.risk_tier"""
+
+
+def asset_rollforward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The outstanding principal of each product day by day: opening balance,
+    drawn, repaid and closing balance, stored as a table that a rerun replaces."""
+    x = Extracts(spark, data_dir)
+    zero = F.lit(0).cast("decimal(28,2)")
+    draws = current_draws(x.draw_requests).where(F.col("status") == "SUCCESS")
+    paid = bills(x.repayments).where(F.col("paid_on").isNotNull())
+    # One row per credit and day before the join, so a busy credit line is spread over its days.
+    moves = (
+        draws.select("app_id", "biz_date", F.col("amount").alias("_drawn"), zero.alias("_repaid"))
+        .union(paid.select("app_id", F.col("paid_on"), zero, "principal"))
+        .groupBy("app_id", "biz_date").agg(F.sum("_drawn").alias("_drawn"), F.sum("_repaid").alias("_repaid"))
+    )
+    products = current_credits(x.credit_apps, clean=False).select("app_id", "product")
+    daily = moves.join(products, "app_id", "left").groupBy("product", "biz_date").agg(
+        zero_money(F.sum("_drawn").cast("decimal(28,2)")).alias("drawn"),
+        zero_money(F.sum("_repaid").cast("decimal(28,2)")).alias("repaid"),
+    )
+    shared_dir(spark)
+    daily = daily.checkpoint(eager=True)
+    first, last = (daily.agg(f("biz_date")).scalar() for f in (F.min, F.max))
+    grid = daily.select("product").distinct().select(F.col("product").alias("_p"), F.explode(F.sequence(first, last)).alias("_d"))
+    rows = grid.join(daily, F.col("_p").eqNullSafe(F.col("product")) & (F.col("_d") == F.col("biz_date")), "left")
+    so_far = Window.partitionBy("_p").orderBy("_d")
+    change = F.coalesce("drawn", zero) - F.coalesce("repaid", zero)
+    closing = F.sum(change).over(so_far).cast("decimal(28,2)")
+    table = rows.select(
+        F.col("_p").alias("product"), F.col("_d").alias("biz_date"),
+        (closing - change).cast("decimal(28,2)").alias("opening"),
+        zero_money(F.col("drawn")).alias("drawn"), zero_money(F.col("repaid")).alias("repaid"), closing.alias("closing"),
+    )
+    path = out_dir or run_folder(spark, "asset_rollforward")
+    replace_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+ASSET_ROLLFORWARD_SQL = with_ctes(CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL) + f"""
+, m AS (SELECT app_id, biz_date AS day, amount AS drawn, 0 AS repaid FROM cd WHERE status = 'SUCCESS'
+        UNION ALL SELECT app_id, CAST(paid_at AS DATE), 0, principal FROM (SELECT DISTINCT * FROM repayments)
+        WHERE {clean_sql('status')} = 'PAID' AND paid_at IS NOT NULL),
+p AS (SELECT cc.product, m.* FROM m LEFT JOIN cc ON m.app_id = cc.app_id),
+g AS (SELECT k.product, d.day FROM (SELECT DISTINCT product FROM p) k,
+             (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM p) d),
+s AS (SELECT g.product, g.day, coalesce(sum(drawn), 0) AS drawn, coalesce(sum(repaid), 0) AS repaid
+      FROM g LEFT JOIN p ON g.product IS NOT DISTINCT FROM p.product AND g.day = p.day GROUP BY ALL),
+t AS (SELECT *, sum(drawn - repaid) OVER (PARTITION BY product ORDER BY day) AS closing FROM s)
+SELECT product, day AS biz_date, CAST(closing - drawn + repaid AS DECIMAL(28,2)) AS opening,
+       CAST(drawn AS DECIMAL(28,2)) AS drawn, CAST(repaid AS DECIMAL(28,2)) AS repaid,
+       CAST(closing AS DECIMAL(28,2)) AS closing FROM t"""

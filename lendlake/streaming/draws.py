@@ -35,12 +35,10 @@ STATE_COLUMNS = [
     "draw_id", "app_id", "borrower_id", "amount", "term_months", "status", "requested_at", "biz_date",
     "ingested_at",
 ]
-ORDER_ONLY_COLUMNS = ["merchant_id", "_fail_key"]
+ORDER_ONLY_COLUMNS = ["merchant_id", "fail_reason"]
 STATE_SCHEMA = T.StructType([DRAW_REQUESTS[c] for c in STATE_COLUMNS])
 CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType(), False), *STATE_SCHEMA.fields])
-STORED_SCHEMA = T.StructType(
-    [DRAW_REQUESTS[c] for c in STATE_COLUMNS + ["merchant_id"]] + [T.StructField("_fail_key", T.StringType(), True)]
-)
+STORED_SCHEMA = T.StructType([DRAW_REQUESTS[c] for c in STATE_COLUMNS + ORDER_ONLY_COLUMNS])
 
 
 class _Smaller:
@@ -70,15 +68,13 @@ class _Smaller:
 def _order(row: dict) -> tuple:
     """Sort key of a candidate current row, larger first, matching the batch
     order of draws: later requested_at, later ingested_at, smaller status
-    (null first), then larger amount and smaller merchant, failure-reason
-    digest, app, borrower, term and day (nulls last)."""
-    amount = row["amount"]
+    (null first), then smaller amount, merchant, failure reason, app, borrower,
+    term and day (nulls last)."""
     return (
         row["requested_at"],
         row["ingested_at"],
         _Smaller(row["status"], True),
-        (amount is not None, amount if amount is not None else 0),
-        *[_Smaller(row.get(c), False) for c in ("merchant_id", "_fail_key", "app_id", "borrower_id",
+        *[_Smaller(row.get(c), False) for c in ("amount", "merchant_id", "fail_reason", "app_id", "borrower_id",
                                                  "term_months", "biz_date")],
     )
 
@@ -121,8 +117,7 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 def current_row_changes(rows: DataFrame) -> DataFrame:
     """Stream of (sign, row) changes of each draw's current row."""
     cleaned = rows.select(
-        *[clean_code(c).alias(c) if c == "status" else F.col(c) for c in STATE_COLUMNS + ["merchant_id"]],
-        F.md5(F.col("fail_reason")).alias("_fail_key"),
+        *[clean_code(c).alias(c) if c == "status" else F.col(c) for c in STATE_COLUMNS + ORDER_ONLY_COLUMNS]
     )
     return cleaned.groupBy("draw_id").applyInPandasWithState(
         _advance, CHANGE_SCHEMA, STORED_SCHEMA, "update", GroupStateTimeout.NoTimeout
@@ -140,9 +135,9 @@ def current_rows(rows: DataFrame) -> DataFrame:
         "requested_at",
         "ingested_at",
         descending_text("status"),
-        "amount",
+        (-F.col("amount")).alias("_amount"),
         descending_text("merchant_id", null_wins=False),
-        descending_text(F.md5(F.col("fail_reason")), null_wins=False),
+        descending_text("fail_reason", null_wins=False),
         (-F.col("app_id")).alias("_app"),
         (-F.col("borrower_id")).alias("_borrower"),
         (-F.col("term_months")).alias("_term"),

@@ -7,7 +7,18 @@ import random
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from lendlake.plans.model import CATEGORICAL, NUMERIC, fit_and_score
+from lendlake.plans.model import (
+    CATEGORICAL, NUMERIC, cross_scored, first_payment_default_model, fit_and_score, score_new_credits,
+)
+from tests.oracle import duck
+
+FIRST_BILL_OUTCOMES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM repayments), f AS (SELECT app_id, min(due_date) AS due FROM b GROUP BY 1),
+c AS (SELECT app_id, borrower_id FROM credit_apps QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY version DESC) = 1)
+SELECT b.app_id, any_value(c.borrower_id),
+       bool_or(NOT coalesce(upper(trim(b.status)) = 'PAID' AND CAST(b.paid_at AS DATE) < f.due + 30, false))
+FROM b JOIN f ON b.app_id = f.app_id AND b.due_date = f.due JOIN c ON c.app_id = b.app_id
+WHERE f.due + 30 <= DATE '2026-06-30' GROUP BY b.app_id"""
 
 
 def test_time_split_model_finds_a_planted_signal(spark):
@@ -36,3 +47,26 @@ def test_time_split_model_finds_a_planted_signal(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(holdout)
     assert auc > 0.85
     assert scored.where(F.col("score").isNull()).count() == 0
+
+
+def test_first_payment_default_scores_and_saved_model(spark, sf_small, tmp_path):
+    found = first_payment_default_model(spark, sf_small, out_dir=str(tmp_path))
+    rows = found.toPandas()
+    wanted = duck(sf_small).sql(FIRST_BILL_OUTCOMES_SQL).fetchall()
+    assert sorted(zip(rows.app_id, rows.borrower_id, rows.defaulted)) == sorted(wanted)
+    assert rows.score.between(0, 1).all()
+    bad, good = rows.score[rows.defaulted].values, rows.score[~rows.defaulted].values
+    outscored = (bad[:, None] > good).mean() + (bad[:, None] == good).mean() / 2
+    assert len(bad) >= 30 and outscored > 0.6
+    folds = spark.read.parquet(str(tmp_path / "scores")).groupBy("borrower_id").agg(F.count_distinct("fold").alias("n"))
+    assert folds.agg(F.max("n")).first()[0] == 1
+    assert spark.read.parquet(str(tmp_path / "quality")).agg(F.sum("credits")).first()[0] == len(rows)
+    new = score_new_credits(spark, sf_small, str(tmp_path))
+    assert new.count() > 0 and new.where(~F.col("score").between(0, 1)).isEmpty()
+
+
+def test_few_or_no_outcomes_still_score(spark):
+    schema = ", ".join(["borrower_id long", "label double", *[f"{c} string" for c in CATEGORICAL], *[f"{c} double" for c in NUMERIC]])
+    alike = [(i, 0.0, "A", "b", "c", *[1.0] * len(NUMERIC)) for i in range(4)]
+    assert {r.score for r in cross_scored(spark.createDataFrame(alike, schema)).collect()} == {0.0}
+    assert cross_scored(spark.createDataFrame([], schema)).collect() == []
