@@ -16,10 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.llm.common import packed, saved, text_slices
 from lendlake.llm.suffixes import permuted_prefixes, suffix_array
@@ -363,3 +365,20 @@ def remove_repeats(docs: DataFrame, match: int = 100, id_col: str = "doc_id", te
     joined = rows.join(spans, ["doc", "tie"], "left").select("rest", "text", "spans")
     rest = joined.schema["rest"].dataType.simpleString()
     return joined.mapInArrow(run, f"rest {rest}, removed array<struct<start:long,end:long>>, kept binary")
+
+
+@F.pandas_udf(T.StringType())
+def readable(kept: pd.Series, removed: pd.Series) -> pd.Series:
+    """The kept bytes as text, without the characters that a cut went through.
+
+    Only the broken bytes next to a cut go; everything else stays as it was.
+    """
+
+    def text(raw: bytes, spans: list[dict[str, int]]) -> str:
+        edges, gone = [0], 0
+        for span in spans:
+            edges.append(span["start"] - gone)
+            gone += span["end"] - span["start"]
+        return "".join(raw[a:b].decode("utf-8", "ignore") for a, b in zip(edges, [*edges[1:], len(raw)]))
+
+    return pd.Series([text(raw, spans) for raw, spans in zip(kept, removed)], dtype=object)

@@ -163,3 +163,17 @@ def test_repeated_phrases_with_odd_ids_and_columns(spark):
     assert found[5].kept == "short" and found[1].kept == "" and found[2].kept == found[3].kept
     assert sorted((found[2].kept, found[4].kept)) in (["", text + " more"], ["more", text])
     assert phrases.remove_phrases(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_cut_texts_lose_broken_characters_only(spark):
+    # Made-up text: replacement characters of its own, and characters of three bytes that a cut can go through.
+    repeated = "".join(chr(0x4E00 + i) for i in range(60))
+    texts = ["� one " + repeated, "a�b" + chr(0x4E00 + 61) + repeated[1:] + "�", "�"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.remove_repeats(docs, match=100)
+    kept = {r.doc_id: r.text for r in found.select("rest.doc_id", repeats.readable("kept", "removed").alias("text")).collect()}
+    assert kept == {0: texts[0], 1: "a�b" + chr(0x4E00 + 61) + "�", 2: "�"}
+    # The bytes of two cut characters don't join into another one.
+    raw = "é".encode()[:1] + "ü".encode()[1:]
+    rows = spark.createDataFrame([(bytearray(raw), [(1, 5)]), (bytearray(b"ok"), [])], "kept binary, removed array<struct<start:long,end:long>>")
+    assert [r[0] for r in rows.select(repeats.readable("kept", "removed")).collect()] == ["", "ok"]
