@@ -53,11 +53,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier; documents left without text go.
 
-    A character that a cut goes through is dropped.
+    A character that a cut goes through is dropped. A null text is empty, so its document goes too.
     """
     found = repeats.remove_repeats(docs, match=100)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    rows = found.select(_with_text(docs, F.col("rest"), text).alias("row")).select("row.*")
+    found = found.select("rest", repeats.readable("kept", "removed").alias("text"))
+    rows = found.select(_with_text(docs, F.col("rest"), F.col("text")).alias("row")).select("row.*")
     return rows.where(F.trim("text") != "").select(*docs.columns)
 
 
