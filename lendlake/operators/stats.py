@@ -25,12 +25,47 @@ from lendlake.functions.text import micros_between
 from lendlake.session import shared_dir
 
 
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Rows (``_n``) per group and distinct value, null included.
+
+    Several aggregates read them; a reliable checkpoint in the shared folder
+    computes the input once and cuts its lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_n")).checkpoint(eager=True)
+
+
+def distribution(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group: ``rows``, ``values`` (not null), ``mean``, ``largest`` and exact quantiles, from one pass over ``df``."""
+    counted = value_counts(df, group_cols, value_col)
+    v, n = F.col(value_col), F.col("_n")
+    values = F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0).cast("bigint"))
+    base = counted.groupBy(*group_cols).agg(
+        F.sum(n).alias("rows"), values.alias("values"), F.max(v).alias("largest"),
+        F.try_divide(F.sum(v.cast("double") * n), F.nullif(values, F.lit(0)).cast("double")).alias("mean"),
+    )
+    return base.join(quantiles_of_counts(counted, group_cols, value_col, percents), list(group_cols), "left")
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     percents: Mapping[str, int],
     buckets: int = 256,
+) -> DataFrame:
+    """``quantiles_of_counts`` of plain rows."""
+    return quantiles_of_counts(value_counts(df, group_cols, value_col), group_cols, value_col, percents, buckets)
+
+
+def quantiles_of_counts(
+    counted: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    percents: Mapping[str, int],
+    buckets: int = 256,
 ) -> DataFrame:
     """Per group, for each ``name -> X``: the smallest value ``w`` such that at
     least X% of the group's non-null values are ``<= w``.
@@ -41,12 +76,7 @@ def exact_quantiles(
     """
     g = list(group_cols)
     v = F.col(value_col)
-    counted = df.where(v.isNotNull()).groupBy(*g, value_col).agg(F.count("*").alias("_n"))
-    # The counts feed four branches below; a reliable checkpoint in the shared
-    # folder computes the input once and cuts its lineage.
-    shared_dir(df.sparkSession)
-    counted = counted.checkpoint(eager=True)
-
+    counted = counted.where(v.isNotNull())
     cut_points = [i / buckets for i in range(1, buckets)]
     totals = [F.sum("_n").alias("_total")]
     if cut_points:

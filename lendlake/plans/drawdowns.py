@@ -20,7 +20,7 @@ from lendlake.operators.ledger import (
 from lendlake.operators.sketches import heavy_hitters
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, clean_sql, trim_sql, with_ctes
 from lendlake.plans.ledger import daily_calendar_counts
-from lendlake.session import run_folder
+from lendlake.session import run_folder, shared_dir
 from lendlake.sources.sinks import replace_table
 from lendlake.sources.tables import Extracts
 
@@ -272,8 +272,8 @@ def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     largest, and the Herfindahl index (sum of squared shares). Draws without a
     merchant are not merchant volume and are left out.
 
-    Amounts are summed per (month, merchant) first, so the ranking window
-    sees one row per merchant, never individual draws.
+    Amounts are summed per (month, merchant) once. The ranking keeps the largest
+    few of each task before it brings a month together.
     """
     draws = current_draws(Extracts(spark, data_dir).draw_requests).where(
         _status_is("SUCCESS") & F.col("merchant_id").isNotNull()
@@ -281,16 +281,19 @@ def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     per = draws.groupBy(F.trunc("biz_date", "month").alias("month"), "merchant_id").agg(
         zero_money(F.sum("amount")).alias("_amount")
     )
+    shared_dir(spark)
+    per = per.checkpoint(eager=True)
     w = Window.partitionBy("month").orderBy(F.col("_amount").desc(), F.col("merchant_id").asc())
-    ranked = per.withColumn("_rank", F.row_number().over(w))
-    out = ranked.groupBy("month").agg(
+    top = per.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= TOP_MERCHANTS).groupBy("month").agg(
+        F.min_by("merchant_id", "_rank").alias("top_merchant"),
+        F.max("_amount").alias("_top1"),
+        F.sum("_amount").alias("_topn"),
+    )
+    out = per.groupBy("month").agg(
         F.count("*").alias("merchants"),
         F.sum("_amount").alias("drawn_amount"),
-        F.min_by("merchant_id", "_rank").alias("top_merchant"),
-        F.sum(F.when(F.col("_rank") == 1, F.col("_amount"))).alias("_top1"),
-        F.sum(F.when(F.col("_rank") <= TOP_MERCHANTS, F.col("_amount"))).alias("_topn"),
         F.sum(F.col("_amount").cast("double") * F.col("_amount").cast("double")).alias("_sq"),
-    )
+    ).join(top, "month")
     total = F.col("drawn_amount").cast("double")
     return out.select(
         "month",

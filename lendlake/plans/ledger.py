@@ -20,7 +20,7 @@ from lendlake.operators.ledger import (
     zero_money,
 )
 from lendlake.operators.relational import orphan_rows, outer_join, spread_join
-from lendlake.operators.stats import exact_quantiles, seconds_between
+from lendlake.operators.stats import distribution, seconds_between
 from lendlake.plans.common_sql import CURRENT_CREDITS_SQL, CURRENT_DRAWS_SQL, clean_sql, with_ctes
 from lendlake.schemas import TABLES
 from lendlake.session import run_folder
@@ -268,14 +268,11 @@ def days_to_first_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     credits = _first_success_after_decision(Extracts(spark, data_dir)).withColumn(
         "wait_days", seconds_between("decided_at", "first_draw_at") / F.lit(86400.0)
     )
-    base = credits.groupBy("product").agg(
-        F.count("*").alias("approved"),
-        F.count("first_draw_at").alias("drawn"),
-        F.avg("wait_days").alias("mean_days"),
-    )
-    qs = exact_quantiles(credits, ["product"], "wait_days", {"p50_days": 50, "p90_days": 90})
-    return base.join(qs, "product", "left").select(
-        "product", "approved", "drawn", "mean_days", "p50_days", "p90_days"
+    # A drawn credit was decided, so it always has a wait.
+    waits = distribution(credits, ["product"], "wait_days", {"p50_days": 50, "p90_days": 90})
+    return waits.select(
+        "product", F.col("rows").alias("approved"), F.col("values").alias("drawn"), F.col("mean").alias("mean_days"),
+        "p50_days", "p90_days",
     )
 
 
@@ -403,13 +400,10 @@ def decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         "product",
         seconds_between("applied_at", "decided_at").alias("latency"),
     )
-    base = rows.groupBy("biz_date", "product").agg(
-        F.count("*").alias("decisions"),
-        F.avg("latency").alias("mean_seconds"),
-        F.max("latency").alias("max_seconds"),
+    return distribution(rows, ["biz_date", "product"], "latency", {"p50_seconds": 50}).select(
+        "biz_date", "product", F.col("rows").alias("decisions"), F.col("mean").alias("mean_seconds"),
+        F.col("largest").alias("max_seconds"), "p50_seconds",
     )
-    qs = exact_quantiles(rows, ["biz_date", "product"], "latency", {"p50_seconds": 50})
-    return base.join(qs, ["biz_date", "product"], "left")
 
 
 DECISION_LATENCY_SQL = with_ctes(CURRENT_CREDITS_SQL) + f"""

@@ -7,6 +7,7 @@ before the application and its direction) and the history (earlier
 applications and approvals of the borrower, and the rate change since the
 borrower's previous application). Every history feature uses only events
 before the credit's own application, so no label leaks into the features.
+Visits to the mobile client count up to the decision.
 
 The split is by decision time: credits decided in the earliest share of the
 period train a logistic regression (Spark ML, distributed), the rest are held
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,7 +30,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import wall_clock
+from lendlake.functions.text import clean_label, wall_clock
 from lendlake.operators.ledger import (
     carry_forward,
     current_credits,
@@ -75,6 +76,40 @@ def _as_of_quotes(credits: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+#: Screens where borrowers prepare a draw.
+DRAW_SCREENS = ["limit", "repayment_plan", "bank_card"]
+VISITS = ["visits_7", "visits_30", "draw_visits_30", "minutes_30"]
+
+
+def recent_visits(credits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per credit, its borrower's visits to the mobile client in the 7 and 30 days
+    before the decision, those to screens where draws are prepared, and their minutes.
+
+    Visits are summed up along each borrower's time line, day by day, so one who
+    logs in by script is not sorted in one task; a period is a difference of sums.
+    """
+    ago = F.explode(F.array(*[F.lit(n) for n in (0, 7, 30)])).alias("_ago")
+    marks = credits.select("borrower_id", "app_id", "decided_at", ago).select(
+        "borrower_id", (F.col("decided_at") - F.make_interval(days=F.col("_ago"))).alias("_t"), F.lit(0).alias("_kind"),
+        F.col("app_id").alias("_id"), "_ago", *[F.lit(0).cast("double").alias(c) for c in ("visits", "draw_visits", "minutes")],
+    )
+    wanted = F.coalesce(clean_label("screen").isin(DRAW_SCREENS), F.lit(False))
+    visits = sessions.distinct().select(
+        "borrower_id", F.col("started_at").alias("_t"), F.lit(1).alias("_kind"), F.col("session_id").alias("_id"),
+        F.lit(None).cast("int").alias("_ago"), F.lit(1.0).alias("visits"), wanted.cast("double").alias("draw_visits"),
+        (F.coalesce(F.col("seconds"), F.lit(0)) / 60).alias("minutes"),
+    )
+    sums = {f"_{c}": F.col(c) for c in ("visits", "draw_visits", "minutes")}
+    line = running_before(marks.union(visits), ["borrower_id"], ["_t", "_kind", "_id"], F.to_date("_t"), sums)
+    until = {n: {c: F.max(F.when(F.col("_ago") == n, F.col(c))) for c in sums} for n in (0, 7, 30)}
+    return line.where(F.col("_kind") == 0).groupBy(F.col("_id").alias("app_id")).agg(
+        (until[0]["_visits"] - until[7]["_visits"]).alias("visits_7"),
+        (until[0]["_visits"] - until[30]["_visits"]).alias("visits_30"),
+        (until[0]["_draw_visits"] - until[30]["_draw_visits"]).alias("draw_visits_30"),
+        (until[0]["_minutes"] - until[30]["_minutes"]).alias("minutes_30"),
+    )
+
+
 def credit_features(x: Extracts, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Profile, price and history features of the ``chosen`` current credits.
     Per-borrower history is computed per application day and carried across
@@ -127,21 +162,24 @@ def propensity_features(x: Extracts, horizon_days: int = 30) -> DataFrame:
 
     first = draw_totals(approved(current_credits(x.credit_apps)), current_draws(x.draw_requests))
     within = F.col("first_draw_at") <= F.col("decided_at") + F.make_interval(days=F.lit(horizon_days))
-    rows = credit_features(x, approved).join(first.select("app_id", "first_draw_at"), "app_id", "left")
+    visits = recent_visits(approved(current_credits(x.credit_apps)), x.client_sessions)
+    rows = credit_features(x, approved).join(first.select("app_id", "first_draw_at"), "app_id", "left").join(visits, "app_id")
     return rows.withColumn("label", F.coalesce(within, F.lit(False)).cast("double")).drop("first_draw_at")
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(numeric: Sequence[str] = NUMERIC) -> Pipeline:
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
     )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
-    assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_oh" for c in CATEGORICAL]], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numeric, *[f"{c}_oh" for c in CATEGORICAL]], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def fit_and_score(rows: DataFrame, train_share: float, labelled_until) -> DataFrame:
+def fit_and_score(
+    rows: DataFrame, train_share: float, labelled_until: dt.datetime, numeric: Sequence[str] = NUMERIC
+) -> DataFrame:
     """Train on the earliest ``train_share`` of ``rows`` by decision time and
     score every row. Rows decided after the training cut are held out. Rows
     whose label window ends after ``labelled_until`` are unlabelled and do
@@ -153,7 +191,7 @@ def fit_and_score(rows: DataFrame, train_share: float, labelled_until) -> DataFr
         .when(F.col("decided_at") <= wall_clock(cut), F.lit("train"))
         .otherwise(F.lit("holdout")),
     )
-    fitted = _pipeline().fit(rows.where(F.col("split") == "train"))
+    fitted = _pipeline(numeric).fit(rows.where(F.col("split") == "train"))
     return fitted.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
 
@@ -172,7 +210,7 @@ def draw_propensity_model(
     rows.write.mode("overwrite").parquet(features)
     rows = spark.read.parquet(features)
     last_draw = x.draw_requests.agg(F.max("requested_at")).first()[0]
-    scored = fit_and_score(rows, train_share, last_draw)
+    scored = fit_and_score(rows, train_share, last_draw, [*NUMERIC, *VISITS])
     return scored.select(
         "app_id", "borrower_id", "product", "decided_at", "split",
         F.when(F.col("split") != "unlabelled", F.col("label")).alias("label"),

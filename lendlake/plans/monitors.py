@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.text import clean_code, micros_between, wall_clock
 from lendlake.operators.funnel import STAGES, last_stage_reached, reach_column, stage_counts, stage_reach_times
 from lendlake.operators.ledger import current_credits, current_draws, latest_per_key, previous_in_order, ratio
-from lendlake.operators.stats import exact_quantiles, most_frequent, seconds_between
+from lendlake.operators.paths import frequent_paths
+from lendlake.operators.stats import distribution, most_frequent, seconds_between
 from lendlake.plans.common_sql import CURRENT_DRAWS_SQL, clean_sql, with_ctes
 from lendlake.plans.ledger import latest_value
 from lendlake.sources.sinks import write_snapshot
@@ -170,12 +171,11 @@ def draws_within(quotes: DataFrame, draws: DataFrame, days: int) -> DataFrame:
     """Quotes flagged ``converted`` when the borrower has a draw with
     quoted_at < requested_at <= quoted_at + ``days`` days.
 
-    A range join done as an equi-join on day buckets: draws are first reduced
-    to their earliest and latest time per borrower and day (a partial
-    aggregation, so a borrower with very many draws becomes one row per
-    day), and each quote probes the ``days + 1`` calendar days its window
-    touches. No quote is paired with individual draws. ``days`` must be at
-    least 1, so the first and last probed days differ.
+    Draws are first reduced to their earliest and latest time per borrower and
+    day (a partial aggregation, so a borrower with very many draws becomes one
+    row per day). A quote then needs two times only: the last draw of its own day
+    and the first draw of a later one. ``days`` must be at least 1, so a later
+    draw on the quote's own day is always within reach.
     """
     if days < 1:
         raise ValueError("days must be at least 1")
@@ -183,19 +183,15 @@ def draws_within(quotes: DataFrame, draws: DataFrame, days: int) -> DataFrame:
         F.min("requested_at").alias("_first"), F.max("requested_at").alias("_last")
     )
     end = F.col("quoted_at") + F.make_interval(days=F.lit(days))
-    probes = quotes.select(
-        "*",
-        F.explode(F.sequence(F.to_date("quoted_at"), F.to_date(end))).alias("_day"),
+    dated = quotes.withColumn("_day", F.to_date("quoted_at"))
+    later = Window.partitionBy("borrower_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    times = dated.select("borrower_id", "_day").distinct().join(per_day, ["borrower_id", "_day"], "full").select(
+        "borrower_id", "_day", "_last", F.last("_first", ignorenulls=True).over(later).alias("_next")
     )
-    start_day, end_day = F.to_date("quoted_at"), F.to_date(end)
-    inside = (
-        F.when(F.col("_day") == start_day, F.col("_last") > F.col("quoted_at"))
-        .when(F.col("_day") == end_day, F.col("_first") <= end)
-        .otherwise(F.col("_first").isNotNull())
+    converted = F.coalesce(F.col("_last") > F.col("quoted_at"), F.lit(False)) | F.coalesce(F.col("_next") <= end, F.lit(False))
+    return dated.join(times, ["borrower_id", "_day"], "left").withColumn("converted", converted).select(
+        *quotes.columns, "converted"
     )
-    hit = probes.join(per_day, ["borrower_id", "_day"], "left").select("quote_id", inside.alias("_hit"))
-    flags = hit.groupBy("quote_id").agg(F.max(F.coalesce(F.col("_hit"), F.lit(False))).alias("converted"))
-    return quotes.join(flags, "quote_id")
 
 
 def price_change_draw_response(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -329,9 +325,9 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reach.select(F.trunc(reach_column(STAGES[0]), "month").alias("month"), waits.alias("_w")).select(
         "month", "_w.step", "_w.wait"
     ).where(F.col("wait").isNotNull())
-    base = rows.groupBy("month", "step").agg(F.count("*").alias("cases"), F.avg("wait").alias("mean_seconds"))
-    qs = exact_quantiles(rows, ["month", "step"], "wait", {"p50_seconds": 50, "p90_seconds": 90})
-    return base.join(qs, ["month", "step"], "left")
+    return distribution(rows, ["month", "step"], "wait", {"p50_seconds": 50, "p90_seconds": 90}).select(
+        "month", "step", F.col("rows").alias("cases"), F.col("mean").alias("mean_seconds"), "p50_seconds", "p90_seconds"
+    )
 
 
 STAGE_DURATIONS_SQL = with_ctes(_REACH_SQL) + """
@@ -445,3 +441,20 @@ SELECT channel, week, 'APPLY' AS stage, a::BIGINT AS cases, NULL::DOUBLE AS step
 UNION ALL SELECT channel, week, 'REVIEW', r, r::DOUBLE / nullif(a, 0) FROM c
 UNION ALL SELECT channel, week, 'APPROVE', p, p::DOUBLE / nullif(r, 0) FROM c
 UNION ALL SELECT channel, week, 'DRAW', d, d::DOUBLE / nullif(p, 0) FROM c"""
+
+
+def frequent_process_paths(spark: SparkSession, data_dir: str, min_share: str = "0.01") -> DataFrame:
+    """Stage sequences that at least ``min_share`` of all credit cases contain,
+    errors and returns included, to see where the process takes detours."""
+    events = Extracts(spark, data_dir).flow_events.withColumn("stage", clean_code("stage"))
+    return frequent_paths(events, "app_id", "stage", ["event_at", "event_id"], min_share)
+
+
+FREQUENT_PROCESS_PATHS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT app_id, event_id, {clean_sql('stage')} AS stage, event_at FROM flow_events),
+c AS (SELECT app_id, stage, row_number() OVER (PARTITION BY app_id ORDER BY event_at, event_id, stage) AS n FROM e),
+s AS (SELECT app_id, [stage] AS path, n FROM c
+      UNION ALL SELECT s.app_id, list_append(s.path, c.stage), c.n FROM s JOIN c ON c.app_id = s.app_id AND c.n > s.n)
+SELECT path, count(DISTINCT app_id)::BIGINT AS cases,
+       count(DISTINCT app_id)::DOUBLE / (SELECT count(DISTINCT app_id) FROM e) AS share
+FROM s GROUP BY path HAVING count(DISTINCT app_id) * 100 >= (SELECT count(DISTINCT app_id) FROM e)"""

@@ -148,6 +148,15 @@ REPAYMENTS = _schema(
     ("status", T.StringType()),
 )
 
+CLIENT_SESSIONS = _schema(
+    ("session_id", T.LongType()),
+    ("borrower_id", T.LongType()),
+    ("started_at", TS),
+    ("seconds", T.IntegerType()),
+    ("screen", T.StringType()),
+    ("device", T.StringType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "borrowers": BORROWERS,
     "credit_apps": CREDIT_APPS,
@@ -162,4 +171,5 @@ TABLES: dict[str, T.StructType] = {
     "legacy_credits": LEGACY_CREDITS,
     "migrated_credits": MIGRATED_CREDITS,
     "repayments": REPAYMENTS,
+    "client_sessions": CLIENT_SESSIONS,
 }

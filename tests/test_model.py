@@ -8,7 +8,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from lendlake.plans.model import (
-    CATEGORICAL, NUMERIC, cross_scored, first_payment_default_model, fit_and_score, score_new_credits,
+    CATEGORICAL, NUMERIC, cross_scored, draw_propensity_model, first_payment_default_model, fit_and_score, recent_visits,
+    score_new_credits,
 )
 from tests.oracle import duck
 
@@ -65,6 +66,22 @@ def test_first_payment_default_scores_and_saved_model(spark, sf_small, tmp_path)
     assert new.count() > 0 and new.where(~F.col("score").between(0, 1)).isEmpty()
 
 
+def test_visits_before_the_decision(spark):
+    at = lambda day, hour=12: dt.datetime(2026, 3, day, hour)
+    credits = spark.createDataFrame([(1, 7, at(31)), (2, 7, at(10)), (3, 8, at(5))], "app_id long, borrower_id long, decided_at timestamp_ntz")
+    # Made-up visits: one at the moment of the decision, one repeated row, one without a length.
+    visits = [(1, 7, at(31), 600, "limit"), (2, 7, at(30), 60, " LIMIT"), (2, 7, at(30), 60, " LIMIT"), (3, 7, at(24, 11), 120, "home"),
+              (4, 7, at(24, 13), None, None), (5, 7, at(1, 11), 60, "help"), (6, 7, at(1, 13), 60, "bank_card"), (7, 9, at(1), 60, "home")]
+    sessions = spark.createDataFrame([(*v, "ios") for v in visits], "session_id long, borrower_id long, started_at timestamp_ntz, seconds int, screen string, device string")
+    found = {r.app_id: (r.visits_7, r.visits_30, r.draw_visits_30, r.minutes_30) for r in recent_visits(credits, sessions).collect()}
+    assert found == {1: (2, 4, 2, 4), 2: (0, 2, 1, 2), 3: (0, 0, 0, 0)}
+
+
+def test_propensity_scores_tell_drawn_credits_apart(spark, sf_small):
+    held = draw_propensity_model(spark, sf_small).where("split = 'holdout'")
+    assert BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held) > 0.6
+
+
 def test_few_or_no_outcomes_still_score(spark):
     schema = ", ".join(["borrower_id long", "label double", *[f"{c} string" for c in CATEGORICAL], *[f"{c} double" for c in NUMERIC]])
     alike = [(i, 0.0, "A", "b", "c", *[1.0] * len(NUMERIC)) for i in range(4)]
