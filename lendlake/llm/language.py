@@ -9,12 +9,12 @@ not to be trusted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,9 @@ from lendlake.llm.common import text_slices
 BUCKETS = 1 << 13
 WIDTH = 16
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Everything but letters and the marks on them; numerals such as a half are no letters.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+|(?<![\p{L}\p{M}])\p{M}+")
+BATCH = 64
 
 
 @dataclass
@@ -83,10 +85,11 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, sample_rows: int = 4000, epochs: int = 12, seed: int = 7, precision: float = 0.98) -> Model:
+def train(labelled: DataFrame, sample_rows: int = 4000, steps: int = 600, seed: int = 7, precision: float = 0.98) -> Model:
     """Fit on the ``text`` and ``lang`` of at most ``sample_rows`` rows, chosen by a hash of the text.
 
-    Every fifth sampled row only calibrates. Without labelled rows the model
+    However few the rows, about ``steps`` batches are learned from. Every fifth
+    sampled row only calibrates. Without labelled rows the model
     knows no language and predicts ``und``.
     """
     row, bucket, share, names = sample_features(labelled.where("text is not null and lang is not null"), sample_rows)
@@ -108,11 +111,12 @@ def train(labelled: DataFrame, sample_rows: int = 4000, epochs: int = 12, seed:
     everyone = np.arange(len(names))
     kept_out = everyone[everyone % 5 == 4]
     learn = everyone[everyone % 5 != 4]
+    epochs = -(-steps * BATCH // len(learn))
     for epoch in range(epochs):
         rate = 20.0 * (1 - epoch / epochs)
         order = random.permutation(learn)
-        for i in range(0, len(order), 64):
-            batch = order[i : i + 64]
+        for i in range(0, len(order), BATCH):
+            batch = order[i : i + BATCH]
             x = dense(batch)
             hidden = x @ embed
             error = softmax(hidden @ weight + bias)

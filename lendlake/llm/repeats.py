@@ -16,12 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendlake.llm.common import packed, saved, text_slices
 from lendlake.llm.suffixes import permuted_prefixes, suffix_array
@@ -325,12 +323,15 @@ def repeated_spans(rows: DataFrame, match: int) -> DataFrame:
     return _later(pieces, first, match).union(_later(halves, first_halves, match)).union(shards)
 
 
-def remove_repeats(docs: DataFrame, match: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, match: int = 100, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False
+) -> DataFrame:
     """Cut every byte that a ``match``-byte string covers which also starts earlier in the corpus.
 
     Returns one row per input row: ``rest`` (a struct of the input's other
     columns), ``removed`` (array of maximal ``start``, ``end`` byte spans) and
-    ``kept`` (the remaining UTF-8 bytes, which may end inside a character).
+    ``kept`` (the remaining UTF-8 bytes, which may end inside a character; with
+    ``as_text`` a string without the characters that a cut went through).
     A null text is empty. Rows with a null id come last; different texts under
     one id are ordered by a hash; fully repeated rows count as one document and
     get the same result. Matches never cross documents.
@@ -356,29 +357,14 @@ def remove_repeats(docs: DataFrame, match: int = 100, id_col: str = "doc_id", te
                     else:
                         merged.append(span)
                 edges = [0, *(x for s in merged for x in (s["start"], s["end"])), stop - begin]
-                kept.append(b"".join(raw[begin + a : begin + b] for a, b in zip(edges[::2], edges[1::2])))
+                parts = [raw[begin + a : begin + b] for a, b in zip(edges[::2], edges[1::2])]
+                # Part by part, so the bytes of two cut characters don't join into another one.
+                kept.append("".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts))
                 removed.append(merged)
             yield pa.RecordBatch.from_arrays(
-                [part.column("rest"), pa.array(removed, shape), pa.array(kept, pa.binary())], ["rest", "removed", "kept"]
+                [part.column("rest"), pa.array(removed, shape), pa.array(kept, pa.string() if as_text else pa.binary())], ["rest", "removed", "kept"]
             )
 
     joined = rows.join(spans, ["doc", "tie"], "left").select("rest", "text", "spans")
     rest = joined.schema["rest"].dataType.simpleString()
-    return joined.mapInArrow(run, f"rest {rest}, removed array<struct<start:long,end:long>>, kept binary")
-
-
-@F.pandas_udf(T.StringType())
-def readable(kept: pd.Series, removed: pd.Series) -> pd.Series:
-    """The kept bytes as text, without the characters that a cut went through.
-
-    Only the broken bytes next to a cut go; everything else stays as it was.
-    """
-
-    def text(raw: bytes, spans: list[dict[str, int]]) -> str:
-        edges, gone = [0], 0
-        for span in spans:
-            edges.append(span["start"] - gone)
-            gone += span["end"] - span["start"]
-        return "".join(raw[a:b].decode("utf-8", "ignore") for a, b in zip(edges, [*edges[1:], len(raw)]))
-
-    return pd.Series([text(raw, spans) for raw, spans in zip(kept, removed)], dtype=object)
+    return joined.mapInArrow(run, f"rest {rest}, removed array<struct<start:long,end:long>>, kept {'string' if as_text else 'binary'}")

@@ -170,10 +170,10 @@ def test_cut_texts_lose_broken_characters_only(spark):
     repeated = "".join(chr(0x4E00 + i) for i in range(60))
     texts = ["� one " + repeated, "a�b" + chr(0x4E00 + 61) + repeated[1:] + "�", "�"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = repeats.remove_repeats(docs, match=100)
-    kept = {r.doc_id: r.text for r in found.select("rest.doc_id", repeats.readable("kept", "removed").alias("text")).collect()}
+    kept = {r.rest.doc_id: r.kept for r in repeats.remove_repeats(docs, match=100, as_text=True).collect()}
     assert kept == {0: texts[0], 1: "a�b" + chr(0x4E00 + 61) + "�", 2: "�"}
-    # The bytes of two cut characters don't join into another one.
-    raw = "é".encode()[:1] + "ü".encode()[1:]
-    rows = spark.createDataFrame([(bytearray(raw), [(1, 5)]), (bytearray(b"ok"), [])], "kept binary, removed array<struct<start:long,end:long>>")
-    assert [r[0] for r in rows.select(repeats.readable("kept", "removed")).collect()] == ["", "ok"]
+    # The first byte of é and the last one of ü stay; they don't join into another character.
+    shared = "".join(map(str, range(100, 140)))
+    docs = spark.createDataFrame([(0, f"©{shared}ö"), (1, f"é{shared}ü")], "doc_id long, text string")
+    kept = {r.rest.doc_id: r.kept for r in repeats.remove_repeats(docs, match=100, as_text=True).collect()}
+    assert kept == {0: f"©{shared}ö", 1: ""}

@@ -184,3 +184,15 @@ def test_archives_give_back_every_page(spark):
 def test_neighbouring_records_share_a_read():
     entries = [("a", 0, 10), ("a", 10, 5), ("a", 1 << 20, 5), ("b", 0, 1)]
     assert [len(r) for r in warc.byte_ranges(entries)] == [2, 1, 1]
+
+
+def test_numerals_are_no_letters_and_few_rows_suffice(spark):
+    # Made-up languages that differ in their letters.
+    draw = random.Random(3)
+    word = lambda letters: "".join(draw.choices(letters, k=5))
+    rows = [(" ".join(word(letters) for _ in range(9)), lang) for lang, letters in (("aa", "abcde"), ("bb", "bcdef"), ("cc", "acdfg")) for _ in range(12)]
+    model = language.train(spark.createDataFrame(rows[::2], "text string, lang string"))
+    held = language.predict(spark.createDataFrame(rows[1::2], "text string, lang string"), model).collect()
+    assert sum(r.lang == r.lang_pred for r in held) >= 16
+    odd = spark.createDataFrame([("½ ²",), ("Ⅷ ①",), ("\u0301 7_",), ("e\u0301a b",)], "text string")
+    assert [r.lang_pred == "und" for r in language.predict(odd, model).collect()] == [True, True, True, False]
