@@ -55,9 +55,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     A character that a cut goes through is dropped. A null text is empty, so its document goes too.
     """
-    found = repeats.remove_repeats(docs, match=100)
-    found = found.select("rest", repeats.readable("kept", "removed").alias("text"))
-    rows = found.select(_with_text(docs, F.col("rest"), F.col("text")).alias("row")).select("row.*")
+    found = repeats.remove_repeats(docs, match=100, as_text=True)
+    rows = found.select(_with_text(docs, F.col("rest"), F.col("kept")).alias("row")).select("row.*")
     return rows.where(F.trim("text") != "").select(*docs.columns)
 
 
