@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.presentation import format_percent, percent_text
-from lendlake.functions.text import clean_code
 from lendlake.operators.funnel import stage_counts, stage_reach_times
 from lendlake.operators.ledger import current_credits, ratio
 from lendlake.operators.lookups import map_status
@@ -27,7 +26,7 @@ from lendlake.plans.quality import validation_summary
 from lendlake.plans.ledger import latest_value
 from lendlake.plans.profiles import column_width_profile
 from lendlake.plans.reconciliation import VERDICTS_SQL
-from lendlake.plans.reports import risk_report_sql, risk_report
+from lendlake.plans.reports import risk_report, risk_report_sql, whitelist_conversion
 from lendlake.sources.sinks import (
     complete_snapshots,
     is_complete,
@@ -288,13 +287,17 @@ def daily_batch_run(
     steps.append(("publication_gate", "passed" if not failed else "failed: " + ",".join(failed), int(violations)))
     if failed:
         steps.append(("daily_risk_report", "withheld", 0))
-        steps.append(("monitors", "withheld", 0))
+        steps.extend((name, "withheld", 0) for name in ("monitors", "whitelist_conversion"))
     else:
         published = spark.read.parquet(snapshot_path(os.path.join(reports, "daily_risk_report"), "as_of", day.isoformat()))
         steps.append(("daily_risk_report", "published", published.count()))
         price = monitors.price_increase_monitor(spark, data_dir, day, os.path.join(reports, "price_monitor"))
         process = monitors.process_monitor(spark, data_dir, day, os.path.join(reports, "process_monitor"))
         steps.append(("monitors", "published", price.count() + process.count()))
+        lists = write_snapshot(
+            whitelist_conversion(spark, data_dir), os.path.join(reports, "whitelist_conversion"), "as_of", day.isoformat()
+        )
+        steps.append(("whitelist_conversion", "published", spark.read.parquet(lists).count()))
     return spark.createDataFrame(steps, "step string, outcome string, rows bigint").withColumn(
         "business_day", F.lit(day)
     )

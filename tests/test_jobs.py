@@ -103,6 +103,22 @@ def test_gate_publishes_only_when_every_check_passes(spark, scratch):
     assert complete_snapshots(spark, os.path.join(scratch, "bad", "daily_risk_report"), "as_of") == []
 
 
+def test_daily_batch_publishes_a_clean_day(spark, scratch):
+    day = dt.date(2026, 3, 2)
+    at = dt.datetime.combine(day, dt.time(9))
+    data, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    more = {
+        "rate_quotes": [(1, 11, "CASHLINE", Decimal("0.100000"), at, "app")],
+        "flow_events": [(1, 1, 11, "APPLY", "n1", at, at, None, None)],
+        "target_lists": [(11, "WL_REPEAT", day, None)],
+    }
+    write_tables(spark, data, clean_tables(day) | more)
+    log = {r.step: (r.outcome, r.rows) for r in publishing.daily_batch_run(spark, data, day, out).collect()}
+    assert log["publication_gate"] == ("passed", 0) and log["daily_risk_report"] == ("published", 1)
+    assert log["monitors"] == ("published", 5) and log["whitelist_conversion"] == ("published", 1)
+    assert complete_snapshots(spark, os.path.join(out, "reports", "whitelist_conversion"), "as_of") == [day.isoformat()]
+
+
 def test_daily_batch_withholds_on_the_seeded_faults(spark, sf_tiny, scratch):
     log = {r.step: r.outcome for r in publishing.daily_batch_run(spark, sf_tiny, None, scratch).collect()}
     assert log["publication_gate"].startswith("failed")
