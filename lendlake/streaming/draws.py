@@ -3,23 +3,21 @@
 Drawdown rows arrive in ingestion order; a draw's current row is the one
 with the latest ``requested_at`` seen so far (ties: later ``ingested_at``,
 then the smaller cleaned status). ``current_rows`` keeps that row per draw in
-the streaming state store with a JVM aggregation. The daily totals also need
-the row a new one replaces, so ``current_row_changes`` keeps the current row
-in a pandas state function and emits the replaced row (sign -1) and the new
-one (sign +1). Exact repeats and older rows change nothing, so the final
-state does not depend on arrival order or batch boundaries.
+the streaming state store. The daily totals also need the row a new one
+replaces, so ``current_row_changes`` keeps the different rows of each draw (a
+few status changes) and emits the replaced row (sign -1) and the new one
+(sign +1). Both are JVM aggregations. Exact repeats and older rows change
+nothing, so the final state does not depend on arrival order or batch
+boundaries.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lendlake.functions.text import clean_code, descending_text
 from lendlake.schemas import DRAW_REQUESTS
@@ -35,115 +33,66 @@ STATE_COLUMNS = [
     "draw_id", "app_id", "borrower_id", "amount", "term_months", "status", "requested_at", "biz_date",
     "ingested_at",
 ]
-ORDER_ONLY_COLUMNS = ["merchant_id", "fail_reason"]
 STATE_SCHEMA = T.StructType([DRAW_REQUESTS[c] for c in STATE_COLUMNS])
-CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType(), False), *STATE_SCHEMA.fields])
-STORED_SCHEMA = T.StructType([DRAW_REQUESTS[c] for c in STATE_COLUMNS + ORDER_ONLY_COLUMNS])
 
 
-class _Smaller:
-    """Wraps a value so that a smaller value compares as larger; None is the
-    largest when ``none_wins`` and the smallest otherwise."""
-
-    __slots__ = ("value", "none_wins")
-
-    def __init__(self, value, none_wins: bool):
-        self.value, self.none_wins = value, none_wins
-
-    def _key(self):
-        if self.value is None:
-            return (1,) if self.none_wins else (-1,)
-        return (0, self.value)
-
-    def __lt__(self, other):
-        a, b = self._key(), other._key()
-        if a[0] != 0 or b[0] != 0:
-            return a[0] < b[0]
-        return a[1] > b[1]
-
-    def __eq__(self, other):
-        return self._key() == other._key()
-
-
-def _order(row: dict) -> tuple:
-    """Sort key of a candidate current row, larger first, matching the batch
-    order of draws: later requested_at, later ingested_at, smaller status
-    (null first), then smaller amount, merchant, failure reason, app, borrower,
-    term and day (nulls last)."""
-    return (
-        row["requested_at"],
-        row["ingested_at"],
-        _Smaller(row["status"], True),
-        *[_Smaller(row.get(c), False) for c in ("amount", "merchant_id", "fail_reason", "app_id", "borrower_id",
-                                                 "term_months", "biz_date")],
-    )
-
-
-def _beats(new: dict, cur: dict) -> bool:
-    return _order(cur) < _order(new)
-
-
-def _plain(value):
-    """A pandas/numpy scalar as the plain Python value the state store takes."""
-    if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    columns = STATE_COLUMNS + ORDER_ONLY_COLUMNS
-    best = None
-    for pdf in batches:
-        for rec in pdf[columns].itertuples(index=False):
-            row = {c: _plain(v) for c, v in zip(columns, rec)}
-            if best is None or _beats(row, best):
-                best = row
-    signs, out = [1], [best]
-    if state.exists:
-        cur = dict(zip(columns, state.get))
-        if not _beats(best, cur):
-            return
-        signs, out = [-1, 1], [cur, best]
-    state.update(tuple(best[c] for c in columns))
-    frame = pd.DataFrame([{c: r[c] for c in STATE_COLUMNS} for r in out], columns=STATE_COLUMNS)
-    frame.insert(0, "sign", signs)
-    yield frame
+def _draw_order() -> list[Column]:
+    """Order key of a draw's rows with cleaned status: its maximum is the first
+    row of the batch draw order (columns where smaller wins are negated or
+    reversed)."""
+    return [
+        F.col("requested_at"),
+        F.col("ingested_at"),
+        descending_text("status").alias("_status"),
+        (-F.col("amount")).alias("_amount"),
+        descending_text("merchant_id", null_wins=False).alias("_merchant"),
+        descending_text("fail_reason", null_wins=False).alias("_reason"),
+        (-F.col("app_id")).alias("_app"),
+        (-F.col("borrower_id")).alias("_borrower"),
+        (-F.col("term_months")).alias("_term"),
+        (-F.unix_date("biz_date")).alias("_day"),
+    ]
 
 
 def current_row_changes(rows: DataFrame) -> DataFrame:
-    """Stream of (sign, row) changes of each draw's current row."""
-    cleaned = rows.select(
-        *[clean_code(c).alias(c) if c == "status" else F.col(c) for c in STATE_COLUMNS + ORDER_ONLY_COLUMNS]
-    )
-    return cleaned.groupBy("draw_id").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, STORED_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    """Stream of (sign, row) changes of each draw's current row.
+
+    Every row is kept with the time of its micro-batch, which a replayed batch
+    keeps. Without the rows of the running batch, the largest is the row that
+    was current before; of equal rows the one that came first is the largest,
+    so a repeat is no change."""
+    batch = -F.unix_micros(F.current_timestamp())
+    seen = F.collect_set(F.struct(*_draw_order(), "_batch", "status"))
+    cleaned = rows.withColumn("status", clean_code("status")).withColumn("_batch", batch)
+    draws = cleaned.groupBy("draw_id").agg(seen.alias("_seen"))
+    latest = draws.select(
+        "draw_id",
+        F.array_max("_seen").alias("_new"),
+        F.array_max(F.filter("_seen", lambda r: r["_batch"] != batch)).alias("_old"),
+    ).where(F.col("_new._batch") == batch)
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("row")),
+                     F.struct(F.lit(1).alias("sign"), F.col("_new").alias("row")))
+    changes = latest.select("draw_id", F.inline(signed)).where("row is not null")
+    return changes.select(
+        "sign",
+        "draw_id",
+        (-F.col("row._app")).alias("app_id"),
+        (-F.col("row._borrower")).alias("borrower_id"),
+        (-F.col("row._amount")).alias("amount"),
+        (-F.col("row._term")).alias("term_months"),
+        "row.status",
+        "row.requested_at",
+        F.date_from_unix_date(-F.col("row._day")).alias("biz_date"),
+        "row.ingested_at",
     )
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """Streaming aggregation keeping each draw's current row in the state
-    store, entirely inside the JVM: ``max_by`` over an order key built so
-    that its maximum is the first row of the batch draw order (columns where
-    smaller wins are negated or reversed). In update mode every micro-batch
-    emits the current row of each draw it touched."""
+    store, entirely inside the JVM. In update mode every micro-batch emits the
+    current row of each draw it touched."""
     cleaned = rows.withColumn("status", clean_code("status"))
-    order = F.struct(
-        "requested_at",
-        "ingested_at",
-        descending_text("status"),
-        (-F.col("amount")).alias("_amount"),
-        descending_text("merchant_id", null_wins=False),
-        descending_text("fail_reason", null_wins=False),
-        (-F.col("app_id")).alias("_app"),
-        (-F.col("borrower_id")).alias("_borrower"),
-        (-F.col("term_months")).alias("_term"),
-        (-F.unix_date("biz_date")).alias("_day"),
-    )
-    latest = F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "draw_id"]), order)
+    latest = F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "draw_id"]), F.struct(*_draw_order()))
     return cleaned.groupBy("draw_id").agg(latest.alias("_row")).select("draw_id", "_row.*")
 
 
@@ -183,33 +132,37 @@ def stream_daily_draw_totals(
 ) -> DataFrame:
     """Running per-day totals of current draws, updated after each batch.
 
-    Each batch's day deltas are logged under its batch id, then the updated
-    totals of the days it touched are emitted beside them. The running total
-    of a day is the sum of its logged deltas.
+    Each batch adds its day deltas to the totals that the batch before it left
+    and stores the sums under its own batch id, so a replayed batch adds nothing
+    twice and no batch reads more than one row a day. The totals of the days it
+    touched are emitted beside them.
     """
-    deltas_root = os.path.join(work_dir, "deltas")
+    totals_root = os.path.join(work_dir, "totals")
     emitted_root = os.path.join(work_dir, "updated_totals")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch_log_writer(deltas_root)(day_deltas(batch), batch_id)
-        log = spark.read.option("basePath", deltas_root).parquet(deltas_root)
-        touched = spark.read.parquet(os.path.join(deltas_root, f"batch_id={batch_id}")).select("biz_date")
-        updated = sum_deltas(log.join(touched, "biz_date", "left_semi"))
-        updated.write.mode("overwrite").parquet(os.path.join(emitted_root, f"batch_id={batch_id}"))
+        days = day_deltas(batch).withColumn("touched", F.lit(True))
+        if batch_id:
+            before = spark.read.parquet(os.path.join(totals_root, f"batch_id={batch_id - 1}"))
+            days = days.unionByName(before.withColumn("touched", F.lit(False)))
+        batch_log_writer(totals_root)(sum_deltas(days), batch_id)
+        totals = spark.read.parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
+        batch_log_writer(emitted_root, lambda t: t.where("touched and requests > 0").drop("touched"))(totals, batch_id)
 
     changes = current_row_changes(read_landing(spark, source_dir, DRAW_REQUESTS, files_per_batch))
     run_until_caught_up(changes, sink, os.path.join(work_dir, "checkpoint"))
-    log = read_batch_log(spark, deltas_root)
+    log = read_batch_log(spark, totals_root)
     if log is None:
         return spark.createDataFrame([], "biz_date date, requests bigint, successes bigint, drawn_amount decimal(28,2)")
-    return sum_deltas(log)
+    last = log.agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") == last).where("requests > 0").drop("batch_id", "touched")
 
 
-def sum_deltas(log: DataFrame) -> DataFrame:
-    """Day totals from logged deltas; days left with no current draw vanish."""
-    totals = log.groupBy("biz_date").agg(
+def sum_deltas(days: DataFrame) -> DataFrame:
+    """Day totals from earlier totals and new deltas, and whether a delta touched the day."""
+    return days.groupBy("biz_date").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("successes").cast("bigint").alias("successes"),
         F.coalesce(F.sum("drawn_amount"), F.lit(0)).cast("decimal(28,2)").alias("drawn_amount"),
+        F.bool_or("touched").alias("touched"),
     )
-    return totals.where(F.col("requests") > 0)

@@ -73,6 +73,29 @@ def test_daily_totals_move_draws_between_days_without_double_counting(spark, scr
     assert day1[T0.date()] == (2, 2)
 
 
+def test_each_batch_emits_the_totals_of_the_days_it_changed(spark, scratch, capsys):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    # after the usual files: a repeat of the current row of "b", then a newer one in which "b" has failed
+    files = [[], *DRAW_FILES, [DRAW_FILES[0][1]], [draw("b", "FAILED", T0 + H, T0 + 50 * H)]]
+    for i, rows in enumerate(files):
+        land(spark, landing, f"f{i}", rows, DRAW_REQUESTS)
+        draws.stream_daily_draw_totals(spark, landing, work, files_per_batch=1)
+    day, before, after = T0.date(), (T0 - 48 * H).date(), (T0 + 30 * H).date()
+    emitted = {}
+    for r in spark.read.parquet(os.path.join(work, "updated_totals")).collect():
+        emitted.setdefault(r.batch_id, {})[r.biz_date] = (r.requests, r.successes, r.drawn_amount)
+    ten, none = Decimal("10.00"), Decimal("0.00")
+    assert emitted == {
+        1: {day: (2, 1, ten)},
+        2: {day: (1, 1, ten), before: (1, 0, none), after: (1, 1, ten)},
+        3: {day: (2, 2, ten)},
+        5: {day: (2, 1, none)},
+    }
+    draws.current_row_changes(spark.createDataFrame(DRAW_FILES[0], DRAW_REQUESTS)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Pandas" not in plan  # a Python call a draw would take milliseconds each
+
+
 def event(event_id, stage, at, ingested):
     return (event_id, 1, 7, stage, "gw-a1", at, ingested, None, None)
 
