@@ -3,7 +3,9 @@
 import random
 from itertools import combinations
 
-from lendlake.operators.dependencies import breaking_rows, find_dependencies, find_keys
+from lendlake.operators.dependencies import (
+    breaking_rows, find_dependencies, find_keys, possible_dependencies, possible_keys,
+)
 from lendlake.operators.paths import frequent_paths
 
 
@@ -48,3 +50,18 @@ def test_keys_and_dependencies(spark):
     assert ("a", "b") not in find_keys(twice, names, 2) and find_keys(twice, names, 2, 0.01)["a", "b"] == 1
     assert breaking_rows(twice, ["a", "b"]).count() == 2
     assert find_keys(frame.limit(0), names) == {} == find_dependencies(frame.limit(0), names)
+
+
+def test_only_sets_near_a_find_are_counted(spark):
+    # One row an item and day; an item has one owner, but for 20 rows.
+    frame = spark.range(40_000).selectExpr(
+        "id div 2 AS item", "id % 2 AS day", "IF(id < 40 AND id % 2 = 0, -1, id div 40) AS owner", "id % 10 AS region"
+    )
+    names = frame.columns
+    sets = [(a,) for a in names] + list(combinations(names, 2))
+    assert possible_keys(frame, sets, 40_000) == [("item", "day"), ("item", "region")]
+    pairs = [((a,), b) for a in names for b in names if a != b]
+    near = possible_dependencies(frame, pairs, 400)
+    assert (("item",), "owner") in near and not {(("item",), "day"), (("owner",), "item"), (("day",), "owner")} & {*near}
+    assert find_keys(frame, names, 2) == {("item", "day"): 0, ("item", "region"): 0}
+    assert find_dependencies(frame, names, 1, 0.01) == {(("item",), "owner"): 20, (("region",), "day"): 0}
